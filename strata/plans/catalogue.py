@@ -365,12 +365,12 @@ def landed_game_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     walked = flags.join(complete.select("run_id", "end_page"), "run_id").where(
         (F.col("page_no") >= 1) & (F.col("page_no") <= F.col("end_page"))
     )
-    offsets = page_offsets(walked.select("run_id", "page_no", "n"), ["run_id"])
+    offsets = page_offsets(walked.select("run_id", "page_no", "page_id", "n"), ["run_id"])
     offsets = offsets.join(game_runs, "run_id").where(
         F.col("max_records").isNull() | (F.col("offset") < F.col("max_records"))
     )
     records = page_records(
-        run_pages, offsets.select("run_id", "page_no", "offset", "max_records", "started_at", "finished_at"), "$.results", ["run_id"]
+        run_pages, offsets.select("run_id", "page_no", "page_id", "offset", "max_records", "started_at", "finished_at"), "results", ["run_id"]
     )
     records = records.where(F.col("max_records").isNull() | (F.col("seq") <= F.col("max_records")))
     return records.select(

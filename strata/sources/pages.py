@@ -25,7 +25,7 @@ from strata.operators.ordering import prefix_sum
 
 
 def page_flags(pages: DataFrame, records_path: str, next_path: str, keys: list[str]) -> DataFrame:
-    """One row per page, body dropped: ``*keys, page_no, good, last, n``.
+    """One row per page, body dropped: ``*keys, page_no, page_id, good, last, n``.
 
     ``good``: status 200 and a JSON-object body. ``last``: good and the next
     link is absent or null. ``n``: number of records (0 when the array is absent).
@@ -43,7 +43,7 @@ def page_flags(pages: DataFrame, records_path: str, next_path: str, keys: list[s
         (good & J.is_absent_or_null(F.col("_strata_v"), next_path)).alias("last"),
         F.when(good, F.coalesce(F.size(J.elements(F.col("_strata_v"), records_path)), F.lit(0))).otherwise(F.lit(0)).alias("n"),
     )
-    return first_per_key(flags, [*keys, "page_no"], ["page_id"], keep=["good", "last", "n"])
+    return first_per_key(flags, [*keys, "page_no"], ["page_id"], keep=["page_id", "good", "last", "n"])
 
 
 def walk_bounds(flags: DataFrame, runs: DataFrame) -> DataFrame:
@@ -74,27 +74,29 @@ def page_offsets(flags: DataFrame, keys: list[str]) -> DataFrame:
     """
     totals = prefix_sum(flags, [*keys, "page_no"], "n", "_strata_before")
     starts = totals.groupBy(*keys).agg(F.min("_strata_before").alias("_strata_start"))
+    carried = [c for c in flags.columns if c not in (*keys, "page_no", "n")]
     return totals.join(starts, keys, "left").select(
-        *keys, "page_no", "n", (F.col("_strata_before") - F.col("_strata_start")).alias("offset")
+        *keys, "page_no", *carried, "n", (F.col("_strata_before") - F.col("_strata_start")).alias("offset")
     )
 
 
-def page_records(pages: DataFrame, chosen: DataFrame, records_path: str, keys: list[str]) -> DataFrame:
+def page_records(pages: DataFrame, chosen: DataFrame, records_field: str, keys: list[str]) -> DataFrame:
     """Explode the records of the chosen pages.
 
-    ``chosen`` has ``*keys, page_no, offset`` (plus any extra columns, carried
-    along). Output: those columns plus ``pos`` (1-based index in the page),
-    ``seq`` (offset + pos) and ``record`` (the record as JSON text).
+    ``chosen`` has ``*keys, page_no, page_id, offset`` (plus any extra columns,
+    carried along); bodies are fetched by the unique ``page_id``. Output: the
+    chosen columns plus ``pos`` (1-based index in the page), ``seq`` (offset +
+    pos) and ``record``, the record's JSON text as landed (numbers keep their
+    written form, e.g. ``5.0``).
     """
-    body = pages.select(*keys, "page_id", "page_no", "body")
-    body = first_per_key(body, [*keys, "page_no"], ["page_id"], keep=["body"])
-    joined = chosen.join(body, [*keys, "page_no"], "inner")
-    extra = [c for c in chosen.columns if c not in (*keys, "page_no")]
+    joined = chosen.join(pages.select("page_id", "body"), "page_id", "inner")
+    extra = [c for c in chosen.columns if c not in (*keys, "page_no", "page_id")]
+    records = F.from_json(F.col("body"), f"STRUCT<`{records_field}`: ARRAY<STRING>>").getField(records_field)
     exploded = joined.select(
         *keys,
         "page_no",
         *extra,
-        F.posexplode(J.elements(J.parse(F.col("body")), records_path)).alias("_strata_p", "_strata_e"),
+        F.posexplode(records).alias("_strata_p", "record"),
     )
     return exploded.select(
         *keys,
@@ -102,5 +104,5 @@ def page_records(pages: DataFrame, chosen: DataFrame, records_path: str, keys: l
         *extra,
         (F.col("_strata_p") + 1).cast("int").alias("pos"),
         (F.col("offset") + F.col("_strata_p") + 1).cast("long").alias("seq"),
-        F.to_json(F.col("_strata_e")).alias("record"),
+        "record",
     )
