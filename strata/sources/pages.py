@@ -106,3 +106,29 @@ def page_records(pages: DataFrame, chosen: DataFrame, records_field: str, keys:
         (F.col("offset") + F.col("_strata_p") + 1).cast("long").alias("seq"),
         "record",
     )
+
+
+def walk_decided(flags: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Runs whose walk can no longer change as more pages arrive: ``run_id, decided``.
+
+    A walk is decided when it reached a last page through good pages, or when
+    the page at its first gap has arrived and failed. A gap where no page has
+    arrived yet may still be filled by a late page, so it is not decided.
+    """
+    failed = flags.where(~F.col("good")).select("run_id", F.col("page_no").alias("first_gap"), F.lit(True).alias("_strata_failed"))
+    joined = bounds.join(failed, ["run_id", "first_gap"], "left")
+    complete = F.col("end_page").isNotNull() & (F.col("end_page") < F.col("first_gap"))
+    return joined.select("run_id", (complete | F.coalesce(F.col("_strata_failed"), F.lit(False))).alias("decided"))
+
+
+def in_order_prefix(runs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The runs, in (started_at, run_id) order, up to but not including the first
+    undecided one: later runs must wait for it. ``runs`` is one row per run
+    (a small table), so the ordering window is cheap."""
+    from pyspark.sql import Window
+
+    flagged = runs.select("run_id", "started_at").join(decided, "run_id", "left").withColumn(
+        "_strata_blocked", F.when(F.coalesce(F.col("decided"), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
+    )
+    w = Window.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    return flagged.withColumn("_strata_b", F.sum("_strata_blocked").over(w)).where(F.col("_strata_b") == 0).select("run_id")

@@ -2,10 +2,10 @@
 
 Plain Parquet, JSON and CSV folders have no transactions, so publication uses
 Spark's file commit protocol: a job's files become visible together when the
-job commits, and the ``_SUCCESS`` marker is written last. Snapshots that
-readers must never see half-written go to a fresh versioned folder; readers
-pick the newest version that carries the marker (:func:`latest_version`), so
-a failed or stopped write is simply ignored. Old versions are kept; removing
+job commits. Snapshots that readers must never see half-written go to a fresh
+versioned folder, followed by a one-row commit record; readers follow only
+commit records (:func:`latest_version`), so a failed or stopped write is
+simply ignored. Old versions are kept; removing
 them is a retention decision left to the operator.
 """
 
@@ -43,43 +43,57 @@ def new_version_name(now: datetime | None = None) -> str:
     return f"v={t}-{uuid.uuid4().hex[:8]}"
 
 
+COMMIT_SCHEMA = "version STRING, path STRING, committed_at TIMESTAMP"
+
+
+def record_commit(spark: SparkSession, folder: str, row: tuple, schema: str) -> None:
+    """Write a one-row commit record. Its part file appears only when the
+    write job commits, so a record is either wholly there or absent."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("error").parquet(folder)
+
+
+def read_commits(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """All commit records under ``folder`` (any depth), or None when there are none yet."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def publish_snapshot(df: DataFrame, root: str, fmt: str = "parquet", skip_empty: bool = True) -> str | None:
     """Write ``df`` as a new version under ``root`` and return its path.
 
-    Readers keep seeing the previous version until this job commits. With
+    The data goes to ``root/data/<version>``; afterwards a commit record is
+    written to ``root/commits/<version>``. Readers only follow commit records,
+    so they keep seeing the previous version until both writes are done. With
     ``skip_empty`` an empty frame writes nothing and the previous snapshot stays.
     """
     if skip_empty and df.isEmpty():
         return None
-    path = f"{root.rstrip('/')}/{new_version_name()}"
+    version = new_version_name()
+    path = f"{root.rstrip('/')}/data/{version}"
     writer = df.write.mode("error").format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", False)
     writer.save(path)
+    record_commit(
+        df.sparkSession,
+        f"{root.rstrip('/')}/commits/{version}",
+        (version, path, datetime.now(timezone.utc)),
+        COMMIT_SCHEMA,
+    )
     return path
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version under ``root`` (or None).
-
-    Lists commit markers with the ``binaryFile`` source, so no file system
-    client is needed and an uncommitted version is never chosen.
-    """
-    try:
-        markers = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "_SUCCESS")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select("path")
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    versions = markers.select(F.regexp_extract("path", r"^(.*/v=[^/]+)/_SUCCESS$", 1).alias("v")).where(F.col("v") != "")
-    row = versions.agg(F.max("v")).first()
-    return row[0] if row else None
+    """Path of the newest committed version under ``root`` (or None)."""
+    commits = read_commits(spark, f"{root.rstrip('/')}/commits", COMMIT_SCHEMA)
+    if commits is None:
+        return None
+    row = commits.orderBy(F.col("version").desc()).select("path").first()
+    return row["path"] if row else None
 
 
 def read_snapshot(spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
