@@ -10,7 +10,7 @@ the wrong type" can be told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.util import as_col
@@ -23,6 +23,20 @@ def parse(text) -> Column:
     return F.try_parse_json(as_col(text))
 
 
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """``df`` plus column ``name``: the VARIANT parse of column ``text``, computed
+    once per row.
+
+    Spark's optimizer copies deterministic expressions into pushed-down and
+    inferred filters (a join's "key is not null", an explode's "array not
+    empty"), which would parse the same text several times. A value produced
+    by a generator cannot be copied below it, so every later filter and
+    projection reads the one parsed value.
+    """
+    one = F.array(F.struct(F.try_parse_json(F.col(text)).alias(name)))
+    return df.select("*", F.inline_outer(one))
+
+
 def is_object(text, parsed) -> Column:
     """True when ``text`` is valid JSON whose top-level value is an object."""
     return as_col(parsed).isNotNull() & F.coalesce(as_col(text).rlike(_OBJECT_START), F.lit(False))

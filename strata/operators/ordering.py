@@ -6,6 +6,7 @@ row into one task. The operators here reach the same numbers in parallel:
 * :func:`dense_index` range-partitions the rows by the ordering, numbers rows
   inside each partition, and adds the row counts of all earlier partitions
   (a table with one row per partition, so always small enough to broadcast).
+  The tagged rows are checkpointed once so both uses see the same split.
 * :func:`prefix_sum` does the same for a weighted running total.
 * :func:`rank_descending` counts rows per distinct score (map-side combined),
   turns the counts into "rows with a strictly higher score" with
@@ -44,28 +45,40 @@ def _partition_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
     return totals.select(_PART, F.coalesce(F.sum(_W).over(before), F.lit(0)).cast("long").alias(_OFF))
 
 
+def _ranged(df: DataFrame, cols: list[Column], partitions: int) -> DataFrame:
+    """Range-partition and sort by ``cols``, tag each row with its partition and
+    position in it, and checkpoint the result.
+
+    The range partitioner samples its bounds per plan (the sample is seeded by
+    the RDD id), so two plans over the same input can split it differently.
+    Materialising the tagged rows once, in the session's checkpoint folder,
+    guarantees that partition sizes and row positions come from the same split,
+    and survives the loss of an executor.
+    """
+    ranged = df.repartitionByRange(partitions, *cols).sortWithinPartitions(*cols)
+    tagged = ranged.withColumn("_strata_mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_strata_mid", 33).alias(_PART),
+        F.col("_strata_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias(_POS),
+    ).drop("_strata_mid")
+    return tagged.checkpoint(eager=True)
+
+
 def dense_index(
     df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... following ``order``.
 
     ``order`` should identify rows uniquely; rows that tie get distinct but
-    arbitrary numbers. Runs as one range shuffle plus a broadcast of one row per
-    partition.
+    arbitrary numbers. Runs as one range shuffle, one checkpoint, and a
+    broadcast of one row per partition.
     """
     cols = [as_col(c) for c in order]
-    n = _num_partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_strata_mid", mid).select(
-        "*",
-        F.shiftright("_strata_mid", 33).alias(_PART),
-        F.col("_strata_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias(_POS),
-    )
+    tagged = _ranged(df, cols, _num_partitions(df, partitions))
     offsets = _partition_offsets(tagged, F.lit(1))
     out = tagged.join(F.broadcast(offsets), _PART, "left")
     return out.withColumn(name, (F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_POS) + 1).cast("long")).drop(
-        _PART, _POS, _OFF, "_strata_mid"
+        _PART, _POS, _OFF
     )
 
 
@@ -82,14 +95,13 @@ def prefix_sum(
     """
     cols = [as_col(c) for c in order]
     w = as_col(weight)
-    n = _num_partitions(df, partitions)
-    tagged = df.repartitionByRange(n, *cols).withColumn(_PART, F.spark_partition_id())
+    tagged = _ranged(df, cols, _num_partitions(df, partitions))
     offsets = _partition_offsets(tagged, w)
-    within = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_strata_local", F.coalesce(F.sum(w).over(within), F.lit(0)))
     out = local.join(F.broadcast(offsets), _PART, "left")
     return out.withColumn(name, (F.coalesce(F.col(_OFF), F.lit(0)) + F.col("_strata_local")).cast("long")).drop(
-        _PART, _OFF, "_strata_local"
+        _PART, _POS, _OFF, "_strata_local"
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import json as J
 from strata.functions.dates import parse_iso_date
-from strata.operators.dedupe import first_per_key, last_per_key
+from strata.operators.dedupe import first_per_key, last_per_key, rows_where
 from strata.operators.keys import assign_ids, max_or_zero, new_keys, upsert
 from strata.operators.measures import equal_width_histogram
 from strata.operators.ordering import number_by, rank_descending
@@ -64,12 +64,12 @@ def parse_game_rows(bronze: DataFrame) -> DataFrame:
     when the key is absent; ``released`` accepts yyyy-MM-dd and yyyyMMdd dates.
     """
     v = F.col("_strata_v")
-    parsed = bronze.select(
-        F.col("id").alias("bronze_id"),
-        F.col("api_id").alias("bronze_api_id"),
-        "ingested_at",
+    parsed = J.with_parsed(
+        bronze.select(
+            F.col("id").alias("bronze_id"), F.col("api_id").alias("bronze_api_id"), "ingested_at", "raw_json"
+        ),
         "raw_json",
-        J.parse(F.col("raw_json")).alias("_strata_v"),
+        "_strata_v",
     )
     has_object = J.is_object(F.col("raw_json"), v)
     integer_id = J.is_integer(v, "$.id")
@@ -96,30 +96,38 @@ def parse_game_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def game_json_quarantine(bronze: DataFrame) -> DataFrame:
-    """Bronze game rows the silver load rejects: ``id, api_id, reason``."""
-    typed = parse_game_rows(bronze)
-    return typed.where(F.col("reason").isNotNull()).select(
+def game_json_quarantine(bronze: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Bronze game rows the silver load rejects: ``id, api_id, reason``.
+
+    ``typed`` may pass rows already typed by :func:`parse_game_rows`."""
+    typed = (typed if typed is not None else parse_game_rows(bronze)).select(
         F.col("bronze_id").alias("id"), F.col("bronze_api_id").alias("api_id"), "reason"
     )
+    return rows_where(typed, F.col("reason").isNotNull(), ["id", "api_id", "reason"])
 
 
-def first_accepted_games(bronze: DataFrame) -> DataFrame:
+def first_accepted_games(bronze: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Accepted rows, one per JSON id: the one with the smallest bronze id."""
-    accepted = parse_game_rows(bronze).where(F.col("reason").isNull())
+    typed = typed if typed is not None else parse_game_rows(bronze)
     return first_per_key(
-        accepted, ["api_id"], ["bronze_id"], keep=["bronze_id", "name", "rating", "ratings_count", "released"]
+        typed,
+        ["api_id"],
+        ["bronze_id"],
+        keep=["bronze_id", "name", "rating", "ratings_count", "released"],
+        where=F.col("reason").isNull(),
     )
 
 
-def games_silver_upsert(bronze: DataFrame, silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def games_silver_upsert(
+    bronze: DataFrame, silver: DataFrame, as_of: datetime | None = None, typed: DataFrame | None = None
+) -> DataFrame:
     """Upsert typed bronze games into silver by API id.
 
     Existing keys keep their surrogate id and take the new values (nulls
     included); new keys get ids continuing from the largest silver id in order
     of their kept bronze id; silver keys absent from bronze are unchanged.
     """
-    kept = first_accepted_games(bronze).withColumn("updated_at", as_of_literal(as_of))
+    kept = first_accepted_games(bronze, typed).withColumn("updated_at", as_of_literal(as_of))
     merged = upsert(
         silver,
         kept,
@@ -150,13 +158,14 @@ def replay_silver_upserts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     its id when its first batch is applied, so new ids follow (first batch,
     kept bronze id). Rows without a batch time form the last batch.
     """
-    accepted = parse_game_rows(bronze).where(F.col("reason").isNull())
+    typed = parse_game_rows(bronze)
     batch_null = F.col("ingested_at").isNull().alias("batch_null")
     per_batch = first_per_key(
-        accepted.withColumn("batch_null", batch_null),
+        typed.withColumn("batch_null", batch_null),
         ["api_id", "batch_null", "ingested_at"],
         ["bronze_id"],
         keep=["bronze_id", "name", "rating", "ratings_count", "released"],
+        where=F.col("reason").isNull(),
     )
     latest = last_per_key(
         per_batch,
@@ -187,7 +196,7 @@ def replay_silver_upserts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def _typed_dimension(bronze: DataFrame) -> DataFrame:
     """Genres or platforms: accepted rows typed as ``bronze_id, api_id, name, slug``."""
     v = F.col("_strata_v")
-    parsed = bronze.select(F.col("id").alias("bronze_id"), "raw_json", J.parse(F.col("raw_json")).alias("_strata_v"))
+    parsed = J.with_parsed(bronze.select(F.col("id").alias("bronze_id"), "raw_json"), "raw_json", "_strata_v")
     ok = J.is_object(F.col("raw_json"), v) & J.is_integer(v, "$.id") & ~J.is_null_value(v, "$.name")
     return parsed.where(ok).select(
         "bronze_id",
@@ -204,20 +213,23 @@ def dimension_silver(bronze: DataFrame) -> DataFrame:
     return assign_ids(kept, ["bronze_id"], "id").select("id", "api_id", "name", "slug")
 
 
-def _platform_pairs(bronze: DataFrame) -> DataFrame:
+def _platform_pairs(bronze: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """(game_api_id, platform_api_id) for every platform element of every bronze
     row that is a JSON object with an integer id; repeats kept."""
-    typed = parse_game_rows(bronze).where(F.col("integer_id"))
-    elems = typed.select(F.col("api_id").alias("game_api_id"), F.explode("_strata_platforms").alias("_strata_e"))
+    typed = typed if typed is not None else parse_game_rows(bronze)
+    # The platform array is null unless the row has an integer id. An outer
+    # explode filtered on its output keeps the optimizer from pushing an
+    # inferred "array not empty" filter below the JSON parse (parsing twice).
+    elems = typed.select(F.col("api_id").alias("game_api_id"), F.explode_outer("_strata_platforms").alias("_strata_e"))
     return elems.select(
         "game_api_id", J.integer_or_null(F.col("_strata_e"), "$.platform.id").alias("platform_api_id")
     ).where(F.col("platform_api_id").isNotNull())
 
 
-def game_platform_bridge(bronze: DataFrame) -> DataFrame:
+def game_platform_bridge(bronze: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Distinct game-platform pairs over all bronze rows, repeats and changed
     versions included."""
-    return _platform_pairs(bronze).distinct()
+    return _platform_pairs(bronze, typed).distinct()
 
 
 def approx_games_per_platform(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -231,9 +243,13 @@ def approx_games_per_platform(bronze: DataFrame, rsd: float = 0.01) -> DataFrame
 def catalogue_parquet_export(bronze: DataFrame) -> DataFrame:
     """Stateless typed export of games: one row per JSON id (any one of its rows,
     here the first landed), name null when absent, no surrogate ids."""
-    typed = parse_game_rows(bronze).where(F.col("integer_id"))
+    typed = parse_game_rows(bronze)
     kept = first_per_key(
-        typed, ["api_id"], ["bronze_id"], keep=["name_or_null", "rating", "ratings_count", "released"]
+        typed,
+        ["api_id"],
+        ["bronze_id"],
+        keep=["name_or_null", "rating", "ratings_count", "released"],
+        where=F.col("integer_id"),
     )
     return kept.select(
         F.col("api_id").alias("id"), F.col("name_or_null").alias("name"), "rating", "ratings_count", "released"
@@ -243,7 +259,7 @@ def catalogue_parquet_export(bronze: DataFrame) -> DataFrame:
 def dimension_parquet_export(bronze: DataFrame) -> DataFrame:
     """Stateless typed export of genres or platforms: ``id, name, slug``, one row per JSON id."""
     v = F.col("_strata_v")
-    parsed = bronze.select(F.col("id").alias("bronze_id"), "raw_json", J.parse(F.col("raw_json")).alias("_strata_v"))
+    parsed = J.with_parsed(bronze.select(F.col("id").alias("bronze_id"), "raw_json"), "raw_json", "_strata_v")
     ok = parsed.where(J.is_object(F.col("raw_json"), v) & J.is_integer(v, "$.id")).select(
         "bronze_id",
         J.get(v, "$.id", "bigint").alias("id"),
@@ -343,6 +359,11 @@ def silver_constraint_report(bronze: DataFrame) -> DataFrame:
 # Landing
 
 
+def game_runs(runs: DataFrame) -> DataFrame:
+    """Finished games runs: ``run_id, started_at, finished_at, max_records``."""
+    return _game_runs(runs)
+
+
 def _game_runs(runs: DataFrame) -> DataFrame:
     return runs.where((F.col("dataset") == "games") & F.col("finished_at").isNotNull()).select(
         "run_id", "started_at", "finished_at", "max_records"
@@ -373,13 +394,14 @@ def landed_game_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
         run_pages, offsets.select("run_id", "page_no", "page_id", "offset", "max_records", "started_at", "finished_at"), "results", ["run_id"]
     )
     records = records.where(F.col("max_records").isNull() | (F.col("seq") <= F.col("max_records")))
+    records = J.with_parsed(records, "record", "_strata_r")
     return records.select(
         "run_id",
         "started_at",
         "finished_at",
         "page_no",
         "pos",
-        J.integer_or_null(J.parse(F.col("record")), "$.id").alias("game_id"),
+        J.integer_or_null(F.col("_strata_r"), "$.id").alias("game_id"),
         "record",
     )
 
@@ -403,25 +425,36 @@ def append_new_games(pages: DataFrame, runs: DataFrame, bronze: DataFrame, as_of
     )
 
 
-def replay_bronze_landing(pages: DataFrame, runs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Bronze rows appended when runs land one at a time in (started_at, run_id)
-    order, each run skipping ids stored before it.
+def land_in_run_order(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Bronze rows appended when the landed runs go one at a time in
+    (started_at, run_id) order, each skipping ids stored before it.
 
-    Equivalent to the loop: a game id not in bronze is appended, with all its
+    Equivalent to the loop: a game id not stored yet is appended, with all its
     repeats, by the first run (in run order) that carries it, and by no later
-    run. The first run per id is an aggregate, so a hot id costs one row per task.
+    run. The first run per id is an aggregate, so a hot id costs one row per
+    task. Ids continue from the largest stored id. Output adds ``run_id``.
     """
-    batch = landed_game_records(pages, runs).where(F.col("game_id").isNotNull())
-    fresh = new_keys(batch, bronze, "game_id", "api_id")
+    batch = landed.where(F.col("game_id").isNotNull())
+    fresh = new_keys(batch, stored, "game_id", "api_id")
     run_key = F.struct(F.col("started_at"), F.col("run_id"))
     first = fresh.groupBy("game_id").agg(F.min(run_key).alias("_strata_first"))
     owned = fresh.join(first, "game_id").where(run_key == F.col("_strata_first"))
-    numbered = assign_ids(owned, ["started_at", "run_id", "page_no", "pos"], "id", max_or_zero(bronze, "id"))
+    numbered = assign_ids(owned, ["started_at", "run_id", "page_no", "pos"], "id", max_or_zero(stored, "id"))
     return numbered.select(
-        "id", F.col("game_id").alias("api_id"), F.col("record").alias("raw_json"), F.col("finished_at").alias("ingested_at")
+        "id",
+        F.col("game_id").alias("api_id"),
+        F.col("record").alias("raw_json"),
+        F.col("finished_at").alias("ingested_at"),
+        "run_id",
     )
 
 
+def replay_bronze_landing(pages: DataFrame, runs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Bronze rows appended when runs land one at a time in (started_at, run_id)
+    order, each run skipping ids stored before it."""
+    return land_in_run_order(landed_game_records(pages, runs), bronze).drop("run_id")
+
+
 def landing_report(pages: DataFrame, runs: DataFrame, bronze: DataFrame) -> DataFrame:
     """Inserted and skipped record counts of one batch landing."""
     batch = landed_game_records(pages, runs)

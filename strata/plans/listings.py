@@ -161,7 +161,9 @@ def flatten_records(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS)
     ``attributes_agegroup``); keys outside the configured fields are dropped.
     """
     carry = [c for c in records.columns if c != "record"]
-    parsed = records.select(*carry, F.from_json("record", RECORD_SCHEMA).alias("_strata_r"))
+    # Parsed through a generator so that no pushed-down filter re-parses the text.
+    one = F.array(F.struct(F.from_json("record", RECORD_SCHEMA).alias("_strata_r")))
+    parsed = records.select(*carry, F.inline_outer(one))
     flat = normalize_names(flatten(parsed.select(*carry, "_strata_r.*")))
     return cast_columns(keep_fields(flat, [*carry, *fields]), FIELD_TYPES)
 
@@ -241,14 +243,14 @@ def latest_raw_snapshot(records: DataFrame) -> DataFrame:
     """Records of the latest run (by started_at, run_id) that has any:
     ``seq, id, record``."""
     latest = records.agg(F.max(F.struct("started_at", "run_id")).alias("k")).scalar()
-    chosen = records.where(F.struct("started_at", "run_id") == latest)
-    return chosen.select("seq", J.get(J.parse(F.col("record")), "$.id", "string").alias("id"), "record")
+    chosen = J.with_parsed(records.where(F.struct("started_at", "run_id") == latest), "record", "_strata_r")
+    return chosen.select("seq", J.get(F.col("_strata_r"), "$.id", "string").alias("id"), "record")
 
 
 def approx_listings_per_age_group(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct listing ids per raw ``attributes.ageGroup`` over live records."""
-    v = J.parse(F.col("record"))
-    live = records.where(F.col("source") == LIVE_SOURCE).select(
+    v = F.col("_strata_r")
+    live = J.with_parsed(records.where(F.col("source") == LIVE_SOURCE), "record", "_strata_r").select(
         J.get(v, "$.attributes.ageGroup", "string").alias("age_group"), J.get(v, "$.id", "string").alias("id")
     )
     return live.groupBy("age_group").agg(F.approx_count_distinct("id", rsd).cast("long").alias("listings"))

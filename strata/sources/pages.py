@@ -32,8 +32,7 @@ def page_flags(pages: DataFrame, records_path: str, next_path: str, keys: list[s
     A page landed twice (same ``page_id``) counts once; when a page number
     was landed twice, the first landed copy wins.
     """
-    v = J.parse(F.col("body"))
-    parsed = pages.select(*keys, "page_id", "page_no", "status", "body").withColumn("_strata_v", v)
+    parsed = J.with_parsed(pages.select(*keys, "page_id", "page_no", "status", "body"), "body", "_strata_v")
     good = (F.col("status") == 200) & J.is_object(F.col("body"), F.col("_strata_v"))
     flags = parsed.select(
         *keys,
@@ -96,9 +95,11 @@ def page_records(pages: DataFrame, chosen: DataFrame, records_field: str, keys:
         *keys,
         "page_no",
         *extra,
-        F.posexplode(records).alias("_strata_p", "record"),
+        F.posexplode_outer(records).alias("_strata_p", "record"),
     )
-    return exploded.select(
+    # Outer explode plus a filter on its output: no inferred filter is pushed
+    # below the body parse, so each body is parsed once.
+    return exploded.where(F.col("_strata_p").isNotNull()).select(
         *keys,
         "page_no",
         *extra,

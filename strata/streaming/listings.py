@@ -1,10 +1,10 @@
 """Maintain the gold listings while listing pages and run records arrive as streams.
 
 Runs are applied in (started_at, run_id) order once finished and decided (see
-:mod:`strata.streaming.landing`). Applying a run replaces gold rows by id with
-the run's first record per id and publishes a new gold snapshot, then writes
-a commit record for the run; on restart committed runs are skipped, and a run
-whose snapshot was published but not committed is re-applied, which gives
+:mod:`strata.streaming.landing`). Applying runs replaces gold rows by id with
+each run's first record per id and publishes a new gold snapshot, then writes
+an application record per run; on restart applied runs are skipped, and runs
+whose snapshot was published but not recorded are re-applied, which gives
 the same rows.
 """
 
@@ -15,11 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.dedupe import first_per_key
 from strata.operators.keys import replace_rows
-from strata.plans.listings import LISTING_FIELDS, flatten_records, listing_run_records
+from strata.plans.listings import LISTING_FIELDS, listing_run_records, listings_gold
 from strata.sources.pages import in_order_prefix, page_flags, walk_bounds, walk_decided
-from strata.sources.sinks import publish_snapshot, read_commits, read_snapshot, record_commit, scratch_folder
+from strata.sources.sinks import publish_snapshot, read_commits, read_snapshot, scratch_folder
 from strata.streaming.landing import staged_pages, staged_runs
 from strata.streaming.sources import stage, table_stream
 
@@ -59,20 +58,25 @@ def current_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_runs(spark: SparkSession, pages: DataFrame, runs: DataFrame, ready: DataFrame, root: str) -> None:
-    """Apply the ready runs not applied yet, one at a time, in run order."""
-    order = [
-        r["run_id"]
-        for r in runs.join(ready, "run_id", "left_semi").select("run_id", "started_at").orderBy("started_at", "run_id").collect()
-    ]
+    """Apply the ready runs not applied yet, as one commit.
+
+    Replacing whole rows by id run after run leaves, per id, the first record
+    of the last run carrying it, so a batch of consecutive runs can be applied
+    at once with the same result. The new gold snapshot is published first,
+    then one application record per run (in a single write).
+    """
     done = _applied(spark, root)
-    for run_id in order:
-        if run_id in done:
-            continue
-        records = listing_run_records(pages, runs.where(F.col("run_id") == run_id))
-        rows = first_per_key(flatten_records(records), ["id"], ["seq"], keep=LISTING_FIELDS).select(*LISTING_FIELDS)
-        if not rows.isEmpty():
-            publish_snapshot(replace_rows(current_gold(spark, root), rows, "id").select(*LISTING_FIELDS), f"{root}/gold")
-        record_commit(spark, f"{root}/applied/run_id={run_id}-{uuid.uuid4().hex[:8]}", (run_id,), "run_id BIGINT")
+    pending = runs.join(ready, "run_id", "left_semi").select("run_id").collect()
+    pending_ids = [r["run_id"] for r in pending if r["run_id"] not in done]
+    if not pending_ids:
+        return
+    records = listing_run_records(pages, runs.where(F.col("run_id").isin(pending_ids)))
+    rows = listings_gold(records).select(*LISTING_FIELDS)
+    if not rows.isEmpty():
+        publish_snapshot(replace_rows(current_gold(spark, root), rows, "id").select(*LISTING_FIELDS), f"{root}/gold")
+    spark.createDataFrame([(r,) for r in pending_ids], "run_id BIGINT").coalesce(1).write.mode("error").parquet(
+        f"{root}/applied/batch={uuid.uuid4().hex}"
+    )
 
 
 def stream_listings_replace(spark: SparkSession, base: str, root: str) -> DataFrame:
