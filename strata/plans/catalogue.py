@@ -417,7 +417,12 @@ def append_new_games(pages: DataFrame, runs: DataFrame, bronze: DataFrame, as_of
     All runs form one batch in arrival order; repeats inside the batch are all
     appended. Ids continue from the largest bronze id.
     """
-    batch = landed_game_records(pages, runs).where(F.col("game_id").isNotNull())
+    return append_landed(landed_game_records(pages, runs), bronze, as_of)
+
+
+def append_landed(landed: DataFrame, bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """:func:`append_new_games` over records already taken from the pages."""
+    batch = landed.where(F.col("game_id").isNotNull())
     fresh = new_keys(batch, bronze, "game_id", "api_id")
     numbered = assign_ids(fresh, ["started_at", "run_id", "page_no", "pos"], "id", max_or_zero(bronze, "id"))
     return numbered.select(

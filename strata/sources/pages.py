@@ -10,18 +10,17 @@ gathers a whole run into one task, however large a run is:
 * the first gap of a run is the smallest page number p >= 1 that is not a good
   page: ``p = 1`` or ``p = q + 1`` for a good page q (an anti join), minimum per run;
 * the end of a run is the smallest good page number without a "next";
-* record positions within a run come from a global running total of page
-  sizes ordered by (run, page), minus the run's starting total.
+* record positions within a run come from a two-level running total of page
+  sizes (per bucket of pages, then inside each bucket).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import json as J
 from strata.operators.dedupe import first_per_key
-from strata.operators.ordering import prefix_sum
 
 
 def page_flags(pages: DataFrame, records_path: str, next_path: str, keys: list[str]) -> DataFrame:
@@ -65,17 +64,29 @@ def walk_bounds(flags: DataFrame, runs: DataFrame) -> DataFrame:
     return runs.select("run_id").join(first_gap, "run_id", "left").join(ends, "run_id", "left")
 
 
-def page_offsets(flags: DataFrame, keys: list[str]) -> DataFrame:
+# Pages per bucket in the two-level running total of page sizes.
+PAGE_BUCKET = 1024
+
+
+def page_offsets(flags: DataFrame, keys: list[str], bucket: int = PAGE_BUCKET) -> DataFrame:
     """Records before each page within its group of ``keys``, in page order.
 
-    Uses one global running total over (keys, page_no), then subtracts each
-    group's starting total, so no window is partitioned by the group.
+    A two-level running total: pages are grouped in buckets of ``bucket``
+    consecutive page numbers; a window over the bucket totals of a group (one
+    row per bucket) gives each bucket's start, and a window inside each
+    (group, bucket) gives the rest. No window holds more than ``bucket`` pages
+    or one row per bucket, however many pages a run has.
     """
-    totals = prefix_sum(flags, [*keys, "page_no"], "n", "_strata_before")
-    starts = totals.groupBy(*keys).agg(F.min("_strata_before").alias("_strata_start"))
+    b = F.floor(F.col("page_no") / F.lit(bucket)).alias("_strata_bucket")
+    pages = flags.select("*", b)
+    totals = pages.groupBy(*keys, "_strata_bucket").agg(F.sum("n").alias("_strata_bn"))
+    runs_before = Window.partitionBy(*keys).orderBy("_strata_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_strata_bucket", F.coalesce(F.sum("_strata_bn").over(runs_before), F.lit(0)).alias("_strata_start"))
+    in_bucket = Window.partitionBy(*keys, "_strata_bucket").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    local = pages.withColumn("_strata_local", F.coalesce(F.sum("n").over(in_bucket), F.lit(0)))
     carried = [c for c in flags.columns if c not in (*keys, "page_no", "n")]
-    return totals.join(starts, keys, "left").select(
-        *keys, "page_no", *carried, "n", (F.col("_strata_before") - F.col("_strata_start")).alias("offset")
+    return local.join(starts, [*keys, "_strata_bucket"], "left").select(
+        *keys, "page_no", *carried, "n", (F.col("_strata_start") + F.col("_strata_local")).cast("long").alias("offset")
     )
 
 
@@ -126,8 +137,6 @@ def in_order_prefix(runs: DataFrame, decided: DataFrame) -> DataFrame:
     """The runs, in (started_at, run_id) order, up to but not including the first
     undecided one: later runs must wait for it. ``runs`` is one row per run
     (a small table), so the ordering window is cheap."""
-    from pyspark.sql import Window
-
     flagged = runs.select("run_id", "started_at").join(decided, "run_id", "left").withColumn(
         "_strata_blocked", F.when(F.coalesce(F.col("decided"), F.lit(False)), F.lit(0)).otherwise(F.lit(1))
     )
