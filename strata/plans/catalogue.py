@@ -26,7 +26,7 @@ from strata.operators.measures import equal_width_histogram
 from strata.operators.ordering import number_by, rank_descending
 from strata.operators.quality import constraint_report, key_tests
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
-from strata.sources.tables import read_table, row_counts
+from strata.sources.tables import read_json_table, read_table, row_counts
 
 DEFAULT_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -474,8 +474,12 @@ def landing_report(pages: DataFrame, runs: DataFrame, bronze: DataFrame) -> Data
 # Queries over a folder of tables
 
 
+# The large table of raw JSON rows; its scan is spread for parsing.
+JSON_TABLES = {"bronze_games"}
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
+    return read_json_table(spark, base, name) if name in JSON_TABLES else read_table(spark, base, name)
 
 
 def q_game_json_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -570,4 +574,4 @@ def q_approx_distinct_games_per_platform(spark: SparkSession, base: str) -> Data
 
 def q_layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
     names = ["bronze_games", "bronze_genres", "bronze_platforms", "silver_games", "game_pages"]
-    return row_counts({n: _t(spark, base, n) for n in names})
+    return row_counts({n: read_table(spark, base, n) for n in names})
