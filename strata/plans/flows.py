@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.matrix import cell_intensity, densify, label_list, pair_counts, pair_grid, to_wide, zero_diagonal
 from strata.operators.sampling import oversample
+from strata.sources.sinks import scratch_folder, write_csv, write_parquet
 from strata.sources.tables import read_table
 
 # The zone that draws the most inbound trips, and the share of its trips that
@@ -65,8 +66,6 @@ def flow_matrix_build(trips: DataFrame, zones: DataFrame, out_dir: str | None =
     cleaned trips as Parquet and the wide matrix as CSV (header, origin first)."""
     long = od_matrix_long(trips, zones)
     if out_dir is not None:
-        from strata.sources.sinks import write_csv, write_parquet
-
         write_parquet(trips_silver(trips), f"{out_dir.rstrip('/')}/silver_trips")
         write_csv(to_wide(long, zone_names(zones), "trips"), f"{out_dir.rstrip('/')}/od_matrix_csv")
     return long
@@ -97,4 +96,4 @@ def q_hub_trip_oversample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_flow_matrix_build(spark: SparkSession, base: str) -> DataFrame:
-    return flow_matrix_build(_t(spark, base, "trips"), _t(spark, base, "zones"))
+    return flow_matrix_build(_t(spark, base, "trips"), _t(spark, base, "zones"), scratch_folder(spark, "flows"))

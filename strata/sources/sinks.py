@@ -62,13 +62,21 @@ def read_commits(spark: SparkSession, folder: str, schema: str) -> DataFrame | N
         raise
 
 
-def publish_snapshot(df: DataFrame, root: str, fmt: str = "parquet", skip_empty: bool = True) -> str | None:
+def publish_snapshot(
+    df: DataFrame,
+    root: str,
+    fmt: str = "parquet",
+    skip_empty: bool = True,
+    partition_by: list[str] | None = None,
+) -> str | None:
     """Write ``df`` as a new version under ``root`` and return its path.
 
     The data goes to ``root/data/<version>``; afterwards a commit record is
     written to ``root/commits/<version>``. Readers only follow commit records,
     so they keep seeing the previous version until both writes are done. With
     ``skip_empty`` an empty frame writes nothing and the previous snapshot stays.
+    ``fmt="text"`` writes one line per row of a single string column, which is
+    how JSON Lines that are already JSON text are published unchanged.
     """
     if skip_empty and df.isEmpty():
         return None
@@ -77,6 +85,8 @@ def publish_snapshot(df: DataFrame, root: str, fmt: str = "parquet", skip_empty:
     writer = df.write.mode("error").format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", False)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
     record_commit(
         df.sparkSession,
