@@ -82,3 +82,9 @@ def get(parsed, path: str, data_type: str) -> Column:
 def elements(parsed, path: str) -> Column:
     """The array at ``path`` as ``array<variant>``; null when absent or not an array."""
     return F.try_variant_get(as_col(parsed), path, "array<variant>")
+
+
+def default_if_absent(parsed, path: str, data_type: str, default) -> Column:
+    """The value at ``path``, or ``default`` when the key is absent; an explicit
+    JSON ``null`` stays null."""
+    return F.when(has_key(parsed, path), get(parsed, path, data_type)).otherwise(F.lit(default))

@@ -140,6 +140,15 @@ def flag_rates(df: DataFrame, flags: Sequence[tuple[str, str]], label_name: str
     )
 
 
+def value_range(df: DataFrame, column: str, empty_low: float, empty_high: float) -> DataFrame:
+    """One row ``lo, hi``: the minimum and maximum of a column, or the given
+    defaults when it has no values."""
+    return df.agg(
+        F.coalesce(F.min(column).cast("double"), F.lit(float(empty_low))).alias("lo"),
+        F.coalesce(F.max(column).cast("double"), F.lit(float(empty_high))).alias("hi"),
+    )
+
+
 def _bin_lower(lo: Column, width: Column, b: Column) -> Column:
     return lo + (b - 1) * width
 
@@ -159,10 +168,7 @@ def equal_width_histogram(
     the range is [empty_low, empty_high].
     """
     values = df.select(F.col(column).cast("double").alias("_strata_v")).where(F.col("_strata_v").isNotNull())
-    stats = values.agg(F.min("_strata_v").alias("lo"), F.max("_strata_v").alias("hi")).select(
-        F.coalesce("lo", F.lit(float(empty_low))).alias("lo"),
-        F.coalesce("hi", F.lit(float(empty_high))).alias("hi"),
-    )
+    stats = value_range(values, "_strata_v", empty_low, empty_high)
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
     width = (hi - lo) / F.lit(float(bins))

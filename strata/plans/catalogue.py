@@ -85,7 +85,7 @@ def parse_game_rows(bronze: DataFrame) -> DataFrame:
         "ingested_at",
         reason.alias("reason"),
         F.when(has_object & integer_id, J.get(v, "$.id", "bigint")).alias("api_id"),
-        F.when(has_object, F.when(J.has_key(v, "$.name"), J.get(v, "$.name", "string")).otherwise(F.lit(""))).alias("name"),
+        F.when(has_object, J.default_if_absent(v, "$.name", "string", "")).alias("name"),
         J.get(v, "$.name", "string").alias("name_or_null"),
         J.get(v, "$.rating", "double").alias("rating"),
         J.get(v, "$.ratings_count", "int").alias("ratings_count"),
@@ -201,7 +201,7 @@ def _typed_dimension(bronze: DataFrame) -> DataFrame:
     return parsed.where(ok).select(
         "bronze_id",
         J.get(v, "$.id", "bigint").alias("api_id"),
-        F.when(J.has_key(v, "$.name"), J.get(v, "$.name", "string")).otherwise(F.lit("")).alias("name"),
+        J.default_if_absent(v, "$.name", "string", "").alias("name"),
         J.get(v, "$.slug", "string").alias("slug"),
     )
 

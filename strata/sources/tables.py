@@ -41,6 +41,20 @@ def read_tables(spark: SparkSession, base: str, names: Sequence[str]) -> dict[st
     return {n: read_table(spark, base, n) for n in names}
 
 
+def read_json_array_file(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Records of files that each hold one JSON array of objects (a fallback
+    set or a saved API response); scales with the number of files."""
+    reader = spark.read.option("multiLine", True)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of a catalog database, one lazy scan each, keyed by name."""
+    return {t.name: spark.table(f"`{database}`.`{t.name}`") for t in spark.catalog.listTables(database)}
+
+
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, columns, rows`` for each table; counting is distributed,
     the column count comes from the schema."""

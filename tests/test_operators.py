@@ -153,3 +153,23 @@ def test_oversample_is_repeatable_and_exact(spark):
     assert Counter(map(tuple, out1)) == Counter(map(tuple, out2))
     extra = Counter(map(tuple, out1)) - Counter(rows)
     assert all(k[1] == "Hub" for k in extra) and all(extra[k] <= Counter(rows)[k] for k in extra)
+
+
+def test_read_json_array_file_and_catalog_tables(spark, scratch):
+    import json as _json
+    import os as _os
+    import uuid as _uuid
+
+    from strata.sources.tables import catalog_tables, read_json_array_file
+
+    folder = _os.path.join(scratch, f"arr-{_uuid.uuid4().hex[:6]}")
+    _os.makedirs(folder)
+    # A made-up fallback file: one JSON array of listing records.
+    with open(_os.path.join(folder, "fallback.json"), "w") as fh:
+        _json.dump([{"id": "1", "attributes": {"name": "a"}}, {"id": "2", "attributes": None}], fh, indent=2)
+    rows = read_json_array_file(spark, folder, "id STRING, attributes STRUCT<name: STRING>").orderBy("id").collect()
+    assert [(r["id"], r["attributes"]["name"] if r["attributes"] else None) for r in rows] == [("1", "a"), ("2", None)]
+    db = f"inv_{_uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{_os.path.join(scratch, db)}'")
+    spark.sql(f"CREATE TABLE {db}.t1 (a INT) USING parquet")
+    assert set(catalog_tables(spark, db)) == {"t1"}
