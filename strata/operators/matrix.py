@@ -22,7 +22,10 @@ def label_list(labels: DataFrame, column: str, max_labels: int = MAX_LABELS) ->
     handed to every task has a proven bound.
     """
     arr = F.array_sort(F.collect_set(F.col(column)))
-    return labels.where(F.col(column).isNotNull()).agg(arr.alias("labels")).select(
+    # At most max_labels + 1 distinct labels ever reach the set, so the check
+    # below fails fast instead of gathering an oversized list first.
+    bounded = labels.where(F.col(column).isNotNull()).select(column).distinct().limit(max_labels + 1)
+    return bounded.agg(arr.alias("labels")).select(
         F.when(
             F.size("labels") > max_labels,
             F.raise_error(F.lit(f"label list exceeds {max_labels} entries")),

@@ -2,8 +2,8 @@
 
 Every measure groups first (partial aggregation on the map side) and only then
 computes totals, so the work that touches raw rows is one shuffle of
-pre-aggregated counts. Totals are scalar subqueries or windows over the small
-aggregated table, never a join of every row against a total.
+pre-aggregated counts. Totals are windows over the aggregated table (one row
+per group) or scalar subqueries, never a join of every row against a total.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ def group_share(df: DataFrame, group: str | Column, measure: str) -> DataFrame:
     counts = df.select(g.alias("_strata_g")).where(F.col("_strata_g").isNotNull()).groupBy("_strata_g").agg(
         F.count(F.lit(1)).alias("count")
     )
-    total = counts.agg(F.sum("count")).scalar()
+    # The total is a window over the aggregated table, which has one row per
+    # group (the size of the result itself), so the input is read only once.
+    every_group = Window.partitionBy()
     return counts.select(
         F.lit(measure).alias("measure"),
         F.col("_strata_g").cast("string").alias("value"),
         F.col("count").cast("long").alias("count"),
-        (F.col("count").cast("double") * 100.0 / total).alias("percentage"),
+        (F.col("count").cast("double") * 100.0 / F.sum("count").over(every_group)).alias("percentage"),
     )
 
 
