@@ -91,7 +91,14 @@ def stream_listings_replace(spark: SparkSession, base: str, root: str) -> DataFr
         runs = staged_runs(spark, runs_path, runs_schema)
         apply_runs(spark, pages, runs, ready_listing_runs(pages, runs, final=False), root)
 
-    stage(table_stream(spark, base, "animal_pages"), pages_path, f"{root}/checkpoints/animal_pages", apply_ready).awaitTermination()
+    stage(
+        table_stream(spark, base, "animal_pages"),
+        pages_path,
+        f"{root}/checkpoints/animal_pages",
+        apply_ready,
+        key="page_id",
+        partition_by=["run_id"],
+    ).awaitTermination()
     pages = staged_pages(spark, pages_path, pages_schema)
     runs = staged_runs(spark, runs_path, runs_schema)
     apply_runs(spark, pages, runs, ready_listing_runs(pages, runs, final=True), root)
