@@ -109,16 +109,20 @@ def domain_counts(
     df: DataFrame, column: str, domain: Sequence[str], value_name: str, count_name: str
 ) -> DataFrame:
     """Counts in a fixed category order, zero-filled; values outside the domain
-    are not counted. Output: ``position, value_name, count_name``."""
-    spark = df.sparkSession
-    grid = spark.createDataFrame(
-        [(i + 1, v) for i, v in enumerate(domain)], f"position INT, {value_name} STRING"
-    )
-    counts = value_counts(df, column, value_name, count_name)
-    return (
-        grid.join(F.broadcast(counts), value_name, "left")
-        .select("position", value_name, F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
-    )
+    (and nulls) are not counted. Output: ``position, value_name, count_name``;
+    no rows when the input is empty.
+
+    One pass: rows are counted per distinct value, every count row is paired
+    with each domain entry (a fixed, short list), and the pairs are summed per
+    entry. An empty input has no count rows, hence no output rows.
+    """
+    counts = df.groupBy(F.col(column).alias("_strata_v")).agg(F.count(F.lit(1)).alias("_strata_n"))
+    entries = F.array(*[F.struct(F.lit(i + 1).alias("p"), F.lit(v).alias("v")) for i, v in enumerate(domain)])
+    paired = counts.select("_strata_v", "_strata_n", F.explode(entries).alias("_strata_d"))
+    hit = F.when(F.col("_strata_v") == F.col("_strata_d.v"), F.col("_strata_n")).otherwise(F.lit(0))
+    return paired.groupBy(
+        F.col("_strata_d.p").cast("int").alias("position"), F.col("_strata_d.v").alias(value_name)
+    ).agg(F.sum(hit).cast("long").alias(count_name))
 
 
 def flag_rates(df: DataFrame, flags: Sequence[tuple[str, str]], label_name: str = "flag") -> DataFrame:

@@ -211,9 +211,7 @@ def listing_kpis(gold: DataFrame) -> DataFrame:
 
 
 def age_group_counts(gold: DataFrame) -> DataFrame:
-    counts = domain_counts(gold, "attributes_agegroup", AGE_GROUP_ORDER, "age_group", "cats")
-    rows = gold.agg(F.count(F.lit(1))).scalar()
-    return counts.where(rows > 0)
+    return domain_counts(gold, "attributes_agegroup", AGE_GROUP_ORDER, "age_group", "cats")
 
 
 def sex_split(gold: DataFrame) -> DataFrame:

@@ -173,3 +173,14 @@ def test_read_json_array_file_and_catalog_tables(spark, scratch):
     spark.sql(f"CREATE DATABASE {db} LOCATION '{_os.path.join(scratch, db)}'")
     spark.sql(f"CREATE TABLE {db}.t1 (a INT) USING parquet")
     assert set(catalog_tables(spark, db)) == {"t1"}
+
+
+def test_domain_counts_zero_fill_and_empty(spark):
+    from strata.operators.measures import domain_counts
+
+    df = spark.createDataFrame([("Adult",), ("Adult",), ("Kitten",), (None,), ("adult",)], "g STRING")
+    got = sorted(tuple(r) for r in domain_counts(df, "g", ["Baby", "Young", "Adult", "Senior"], "age_group", "cats").collect())
+    assert got == [(1, "Baby", 0), (2, "Young", 0), (3, "Adult", 2), (4, "Senior", 0)]
+    only_other = df.where("g = 'Kitten'")
+    assert sum(r["cats"] for r in domain_counts(only_other, "g", ["Baby"], "age_group", "cats").collect()) == 0
+    assert domain_counts(df.limit(0), "g", ["Baby"], "age_group", "cats").count() == 0
