@@ -49,19 +49,23 @@ def walk_bounds(flags: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``first_gap`` is the smallest page number >= 1 that is missing or not good
     (the walk cannot pass it); ``end_page`` the smallest good page without a
-    next link (null when none).
+    next link (null when none). Both come out of one aggregation over the gap
+    candidates and the last pages.
     """
     good = flags.where(F.col("good") & (F.col("page_no") >= 1)).select("run_id", "page_no")
     after_good = good.select("run_id", (F.col("page_no") + 1).alias("page_no"))
     first = runs.select("run_id", F.lit(1).alias("page_no"))
-    gaps = after_good.unionByName(first).join(good, ["run_id", "page_no"], "left_anti")
-    first_gap = gaps.groupBy("run_id").agg(F.min("page_no").alias("first_gap"))
-    ends = (
-        flags.where(F.col("last") & (F.col("page_no") >= 1))
-        .groupBy("run_id")
-        .agg(F.min("page_no").alias("end_page"))
+    gaps = after_good.unionByName(first).join(good, ["run_id", "page_no"], "left_anti").select(
+        "run_id", "page_no", F.lit(True).alias("_strata_gap")
     )
-    return runs.select("run_id").join(first_gap, "run_id", "left").join(ends, "run_id", "left")
+    ends = flags.where(F.col("last") & (F.col("page_no") >= 1)).select(
+        "run_id", "page_no", F.lit(False).alias("_strata_gap")
+    )
+    bounds = gaps.unionByName(ends).groupBy("run_id").agg(
+        F.min(F.when(F.col("_strata_gap"), F.col("page_no"))).alias("first_gap"),
+        F.min(F.when(~F.col("_strata_gap"), F.col("page_no"))).alias("end_page"),
+    )
+    return runs.select("run_id").join(bounds, "run_id", "left")
 
 
 # Pages per bucket in the two-level running total of page sizes.
