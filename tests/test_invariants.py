@@ -72,3 +72,17 @@ def test_business_days_property(spark, offsets):
     pairs = [(base + timedelta(days=a), base + timedelta(days=b)) for a, b in offsets]
     got = [r["n"] for r in spark.createDataFrame(pairs, "s DATE, e DATE").select(business_days("s", "e").alias("n")).collect()]
     assert got == [int(np.busday_count(s, e)) for s, e in pairs]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(0, 6), min_size=1, max_size=60))
+def test_rank_and_first_arrival_property(spark, scores):
+    from strata.operators.dedupe import first_per_key
+    from strata.operators.ordering import rank_descending
+
+    rows = [(i, float(s), i % 3) for i, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "id BIGINT, score DOUBLE, k BIGINT")
+    got = {r["id"]: r["rk"] for r in rank_descending(df, "score", "rk", partitions=3).collect()}
+    assert got == {i: 1 + sum(1 for t in scores if t > s) for i, s in enumerate(scores)}
+    first = {r["k"]: r["id"] for r in first_per_key(df, ["k"], ["id"], keep=["id"]).collect()}
+    assert first == {k: min(i for i, _, kk in rows if kk == k) for k in {r[2] for r in rows}}
