@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.matrix import cell_intensity, densify, label_list, pair_counts, pair_grid, to_wide, zero_diagonal
 from strata.operators.sampling import oversample
-from strata.sources.sinks import scratch_folder, write_csv, write_parquet
+from strata.sources.sinks import publish_csv, publish_snapshot, scratch_folder
 from strata.sources.tables import read_table
 
 # The zone that draws the most inbound trips, and the share of its trips that
@@ -62,12 +62,13 @@ def hub_oversample(trips: DataFrame, hub: str = HUB_ZONE, fraction: float = HUB_
 
 
 def flow_matrix_build(trips: DataFrame, zones: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """The matrix job: long rows returned; with ``out_dir`` it also writes the
-    cleaned trips as Parquet and the wide matrix as CSV (header, origin first)."""
+    """The matrix job: long rows returned; with ``out_dir`` it also publishes the
+    cleaned trips as a Parquet snapshot and the wide matrix as a CSV snapshot
+    (header, origin first), each replacing the previous version for readers."""
     long = od_matrix_long(trips, zones)
     if out_dir is not None:
-        write_parquet(trips_silver(trips), f"{out_dir.rstrip('/')}/silver_trips")
-        write_csv(to_wide(long, zone_names(zones), "trips"), f"{out_dir.rstrip('/')}/od_matrix_csv")
+        publish_snapshot(trips_silver(trips), f"{out_dir.rstrip('/')}/silver_trips", skip_empty=False)
+        publish_csv(to_wide(long, zone_names(zones), "trips"), f"{out_dir.rstrip('/')}/od_matrix_csv")
     return long
 
 

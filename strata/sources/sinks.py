@@ -18,21 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing the folder by default."""
+def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None) -> None:
+    """Write Parquet to a new folder (``mode="append"`` adds files to an
+    existing one). Nothing is ever deleted; replacing is done by publishing a
+    new snapshot version (:func:`publish_snapshot`)."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line, replacing the folder. Used for small, final
-    reports (the wide matrix), so it is written as a single file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def publish_csv(df: DataFrame, root: str) -> str | None:
+    """A small, final report (such as the wide matrix) published as a new CSV
+    snapshot with a header line, in a single file."""
+    return publish_snapshot(df.coalesce(1), root, fmt="csv", skip_empty=False, options={"header": True})
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
     """JSON Lines with explicit nulls kept."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 
@@ -68,6 +70,7 @@ def publish_snapshot(
     fmt: str = "parquet",
     skip_empty: bool = True,
     partition_by: list[str] | None = None,
+    options: dict | None = None,
 ) -> str | None:
     """Write ``df`` as a new version under ``root`` and return its path.
 
@@ -87,6 +90,8 @@ def publish_snapshot(
         writer = writer.option("ignoreNullFields", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     writer.save(path)
     record_commit(
         df.sparkSession,
