@@ -36,7 +36,7 @@ def test_snapshots_keep_previous_when_empty(spark, root):
 
 def test_resumable_landing_survives_stops(spark, sf001, root):
     pages, runs, bronze = (read_table(spark, sf001, n) for n in ("game_pages", "load_runs", "bronze_games"))
-    # A write that stopped before its commit record: rows that must never be seen.
+    # Made up for the test: a write that stopped before its commit record; its rows must never be seen.
     spark.createDataFrame([(-1, -1, "{}", None, 1)], "id BIGINT, api_id BIGINT, raw_json STRING, ingested_at TIMESTAMP, run_id BIGINT").write.parquet(
         os.path.join(root, "data", "attempt=stopped")
     )
