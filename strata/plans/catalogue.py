@@ -273,9 +273,9 @@ def dimension_parquet_export(bronze: DataFrame) -> DataFrame:
 # Marts
 
 
-def top_rated_games(silver: DataFrame) -> DataFrame:
-    """Reliably rated, named games ranked by rating, descending; ties share a rank."""
-    kept = silver.where(
+def reliable_games(silver: DataFrame) -> DataFrame:
+    """The rows the top-rated mart ranks: named, rated above 0, more than 100 ratings."""
+    return silver.where(
         F.col("name").isNotNull()
         & (F.col("name") != "")
         & F.col("rating").isNotNull()
@@ -283,13 +283,21 @@ def top_rated_games(silver: DataFrame) -> DataFrame:
         & F.col("ratings_count").isNotNull()
         & (F.col("ratings_count") > RELIABLE_MIN_RATINGS)
     ).select("api_id", "name", "rating", "ratings_count", "released")
-    return rank_descending(kept, "rating", "rating_rank").select(*TOP_RATED_COLUMNS)
+
+
+def top_rated_games(silver: DataFrame) -> DataFrame:
+    """Reliably rated, named games ranked by rating, descending; ties share a rank."""
+    return rank_descending(reliable_games(silver), "rating", "rating_rank").select(*TOP_RATED_COLUMNS)
+
+
+def labelled_members(dimension: DataFrame) -> DataFrame:
+    """Dimension members with a name (not null, not '') and a slug (not null)."""
+    return dimension.where(F.col("name").isNotNull() & (F.col("name") != "") & F.col("slug").isNotNull())
 
 
 def labelled_summary(dimension: DataFrame, rank_name: str) -> DataFrame:
-    """Labelled members (name not null or '', slug not null) numbered by name in
-    binary order, ties by api_id."""
-    kept = dimension.where(F.col("name").isNotNull() & (F.col("name") != "") & F.col("slug").isNotNull())
+    """Labelled members numbered by name in binary order, ties by api_id."""
+    kept = labelled_members(dimension)
     return number_by(kept.select("api_id", "name", "slug"), ["name", "api_id"], rank_name).select(
         "api_id", "name", "slug", rank_name
     )
@@ -539,7 +547,12 @@ def q_top_platforms_by_games(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_catalogue_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return catalogue_kpis(q_top_rated_games(spark, base), q_genre_summary(spark, base), q_platform_summary(spark, base))
+    # Ranking and numbering add no rows, so the counts are taken before them.
+    return catalogue_kpis(
+        reliable_games(_t(spark, base, "silver_games")),
+        labelled_members(q_genres_silver(spark, base)),
+        labelled_members(q_platforms_silver(spark, base)),
+    )
 
 
 def q_rating_filter_default(spark: SparkSession, base: str) -> DataFrame:
@@ -547,7 +560,8 @@ def q_rating_filter_default(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return rating_histogram(q_top_rated_games(spark, base))
+    # The histogram needs the mart's ratings only, not their ranks.
+    return rating_histogram(reliable_games(_t(spark, base, "silver_games")))
 
 
 def q_land_game_pages(spark: SparkSession, base: str) -> DataFrame:
