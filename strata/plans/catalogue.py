@@ -333,11 +333,13 @@ def catalogue_kpis(top_rated: DataFrame, genres: DataFrame, platforms: DataFrame
     return wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["games", "genres", "platforms"]])
 
 
-def rating_filter(top_rated: DataFrame, threshold: float | None = None) -> DataFrame:
+def rating_filter(top_rated: DataFrame, threshold: float | None = None, ratings: DataFrame | None = None) -> DataFrame:
     """Rows with rating >= threshold; by default max(4.0, lowest rating, 0.0 when empty).
-    Ranks are not recomputed."""
+    Ranks are not recomputed. ``ratings`` may give the mart's rows before ranking,
+    which is all the default threshold needs."""
     if threshold is None:
-        lo = F.coalesce(top_rated.agg(F.min("rating")).scalar(), F.lit(0.0))
+        source = ratings if ratings is not None else top_rated
+        lo = F.coalesce(source.agg(F.min("rating")).scalar(), F.lit(0.0))
         t = F.greatest(F.lit(RATING_FLOOR), lo)
     else:
         t = F.lit(float(threshold))
@@ -556,7 +558,8 @@ def q_catalogue_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_rating_filter_default(spark: SparkSession, base: str) -> DataFrame:
-    return rating_filter(q_top_rated_games(spark, base))
+    silver = _t(spark, base, "silver_games")
+    return rating_filter(top_rated_games(silver), ratings=reliable_games(silver))
 
 
 def q_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
