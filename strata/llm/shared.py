@@ -14,14 +14,13 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.sources.scratch import checkpoint_folder
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name below the session's checkpoint folder, which the driver
     and all executors share."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root}/{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame) -> DataFrame:
