@@ -29,18 +29,28 @@ _SETS = "doc_id long, n_shingles long, set_id long, signatures array<long>"
 def band(size: int, percent: int) -> tuple[int, int]:
     """Number and largest size of the band that holds ``size``. Sets of similarity
     ``percent`` or more lie in the same or in neighbouring bands."""
-    number, top = 0, 100 // percent
+    number, top = 0, _top(1, percent)
     while top < size:
-        number, top = number + 1, (top + 1) * 100 // percent
+        number, top = number + 1, _top(top + 1, percent)
     return number, top
 
 
+def _top(lowest: int, percent: int) -> int:
+    """A band reaches three steps of the similarity limit up, so most sets need only one."""
+    for _ in range(3):
+        lowest = lowest * 100 // percent
+    return lowest
+
+
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per part of the domain, for the set's band and the next. Bands in which
-    similar sets are equal need none."""
+    """One hash per part of the domain, for the set's band and, where larger sets may be
+    similar, the next. Bands in which similar sets are equal need none."""
     number, top = band(len(shingles), percent)
+    bands = [(number, top)]
+    if 100 * len(shingles) >= percent * (top + 1):
+        bands.append((number + 1, _top(top + 1, percent)))
     found = []
-    for number, top in ((number, top), (number + 1, (top + 1) * 100 // percent)):
+    for number, top in bands:
         differing = 2 * top * (100 - percent) // (100 + percent)
         if differing:
             sums = np.zeros(differing + 1, np.uint64)
@@ -114,20 +124,14 @@ def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "signatures"])
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "shingles": [s.tobytes() for s in _sets(part, width)]})
-
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         ids = cell["set_id"].to_numpy()
-        root = linked([np.frombuffer(s, np.uint64) for s in cell["shingles"]], percent)
+        root = linked(list(_sets(pa.RecordBatch.from_pydict({"text": cell["text"]}), width)), percent)
         return pd.DataFrame({"u": ids, "v": ids[root]})[root != np.arange(len(ids))]
 
     sets = stored(docs.mapInArrow(describe, _SETS))
     candidates = stored(_candidates(sets, block))
-    texts = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    cells = candidates.join(texts.mapInArrow(shingle, "doc_id long, shingles binary"), "doc_id")
+    cells = candidates.join(docs, "doc_id")
     links = connected_components(cells.groupBy("cell", "i", "j").applyInPandas(compare, "u long, v long"))
     grouped = stored(sets.join(links, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("group")))
     first = stored(grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
