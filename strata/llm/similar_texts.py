@@ -3,8 +3,9 @@
 Two sets whose similarity reaches the limit differ in few n-grams. The domain of
 n-grams is cut into one part more than that number, so the sets agree on at least one
 whole part. Each set gets a signature per part, for its own band of sizes and the
-next, and similar sets always share a signature. Sets that share one are compared in
-full, in blocks; the links found are joined into components.
+next, and similar sets always share a signature. Sets that share one, directly or
+through others, form a cluster; within it they are compared in full, in blocks, and the
+links found are joined into components.
 """
 
 from __future__ import annotations
@@ -86,19 +87,19 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _candidates(sets: DataFrame, block: int) -> DataFrame:
-    """Sets that share a signature, as cells (cell, i, j) of bounded size that together
-    bring each two of them into one cell. Of signatures with the same members, one counts."""
-    rows = sets.where("signatures is not null").select(F.explode("signatures").alias("cell"), "set_id", "doc_id", "n_shingles")
-    members = rows.repartition("cell").groupBy("cell", "set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    together = Window.partitionBy("cell")
-    alike = [F.count("*").over(together).alias("members"), F.bit_xor(F.xxhash64("set_id")).over(together).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).over(together).alias("y"), F.sum("n_shingles").over(together).alias("load")]
-    members = stored(members.select("*", *alike).where("members > 1"))
-    chosen = members.groupBy("members", "x", "y").agg(F.min("cell").alias("cell")).select("cell")
-    blocks = F.ceil(F.col("load") / block).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    members = members.join(chosen, "cell", "left_semi").withColumn("blocks", blocks).withColumn("own", own)
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return pairs.select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "doc_id")
+    """Sets that share signatures, directly or through others, as cells (cluster, i, j).
+    Each set of a cluster is in one block of bounded size; each two blocks make a cell."""
+    rows = sets.where("signatures is not null")
+    least = F.min("set_id").over(Window.partitionBy("signature"))
+    shared = rows.select(F.explode("signatures").alias("signature"), "set_id").select(F.col("set_id").alias("u"), least.alias("v"))
+    clusters = connected_components(shared.where("u != v"))
+    clusters = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
+    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    members = stored(members.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "doc_id", "n_shingles", F.col("label").alias("cluster")))
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
+    placed = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "doc_id")
 
 
 def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block: int = 500_000) -> DataFrame:
@@ -130,9 +131,8 @@ def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block:
         return pd.DataFrame({"u": ids, "v": ids[root]})[root != np.arange(len(ids))]
 
     sets = stored(docs.mapInArrow(describe, _SETS))
-    candidates = stored(_candidates(sets, block))
-    cells = candidates.join(docs, "doc_id")
-    links = connected_components(cells.groupBy("cell", "i", "j").applyInPandas(compare, "u long, v long"))
+    cells = _candidates(sets, block).join(docs, "doc_id")
+    links = connected_components(cells.groupBy("cluster", "i", "j").applyInPandas(compare, "u long, v long"))
     grouped = stored(sets.join(links, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("group")))
     first = stored(grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     return grouped.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
