@@ -90,7 +90,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
     raw, target = collect_vector(marked.mapInArrow(count, "chunk int, values binary")).reshape(2, -1)
     if not len(raw) or not target.sum():
         return np.zeros(buckets)
-    return np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
+    # The corpus is the prior of the trusted texts: few of them give ratios near 0.
+    corpus = (raw + 1) / (raw.sum() + buckets)
+    return np.log((target + buckets * corpus) / (target.sum() + buckets)) - np.log(corpus)
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, *, threshold: float = -0.15, buckets: int = 1 << 16) -> DataFrame:

@@ -86,23 +86,38 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def _signed(sets: DataFrame) -> DataFrame:
+    return sets.select(F.explode("signatures").alias("signature"), "set_id")
+
+
 def _candidates(sets: DataFrame, block: int) -> DataFrame:
-    """Sets that share signatures, directly or through others, as cells (cluster, i, j).
-    Each set of a cluster is in one block of bounded size; each two blocks make a cell."""
-    rows = sets.where("signatures is not null")
+    """Sets to compare with each other, as cells (cluster, i, j) of bounded size.
+
+    Sets that share signatures, directly or through others, form a cluster. One that is too
+    large for a cell is taken apart again: there, only the sets of one signature meet, in
+    blocks of bounded size of which each two make a cell."""
+    sets = sets.where("signatures is not null")
     least = F.min("set_id").over(Window.partitionBy("signature"))
-    shared = rows.select(F.explode("signatures").alias("signature"), "set_id").select(F.col("set_id").alias("u"), least.alias("v"))
-    clusters = connected_components(shared.where("u != v"))
+    clusters = connected_components(_signed(sets).select(F.col("set_id").alias("u"), least.alias("v")).where("u != v"))
     clusters = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
-    members = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
-    members = stored(members.join(clusters, F.col("set_id") == F.col("node")).select("set_id", "doc_id", "n_shingles", F.col("label").alias("cluster")))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
-    placed = members.join(blocks, "cluster").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    known = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.any_value("signatures").alias("signatures"))
+    known = stored(known.join(clusters, F.col("set_id") == F.col("node")).withColumnRenamed("label", "cluster").drop("node"))
+    loads = stored(known.groupBy("cluster").agg(F.sum("n_shingles").alias("load")))
+    small = known.join(loads.where(F.col("load") <= block), "cluster").select("cluster", F.lit(0).alias("i"), F.lit(0).alias("j"), "set_id", "doc_id")
+
+    large = known.join(loads.where(F.col("load") > block), "cluster", "left_semi")
+    groups = large.select(F.explode("signatures").alias("cluster"), "set_id", "doc_id", "n_shingles")
+    alike = Window.partitionBy("cluster")
+    marks = [F.count("*").over(alike).alias("members"), F.bit_xor(F.xxhash64("set_id")).over(alike).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).over(alike).alias("y"), F.sum("n_shingles").over(alike).alias("load")]
+    groups = stored(groups.select("*", *marks).where("members > 1"))
+    # Of signatures with the same sets, one counts.
+    groups = groups.join(groups.groupBy("members", "x", "y").agg(F.min("cluster").alias("cluster")).select("cluster"), "cluster", "left_semi")
+    placed = groups.withColumn("blocks", F.ceil(F.col("load") / block).cast("int")).withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "doc_id")
+    return small.unionByName(pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "doc_id"))
 
 
-def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block: int = 500_000) -> DataFrame:
+def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block: int = 100_000) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles, A-Z lower-cased, have a
     Jaccard similarity of at least ``percent`` / 100, directly or through others.
 
