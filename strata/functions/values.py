@@ -13,13 +13,6 @@ def fill_null(c, label) -> Column:
     return F.coalesce(as_col(c), F.lit(label))
 
 
-def coerce_number(c) -> Column:
-    """Numbers stay numbers, booleans become 0/1, junk and null become 0.0."""
-    x = as_col(c)
-    as_double = F.coalesce(x.try_cast("double"), x.try_cast("boolean").cast("double"))
-    return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0))
-
-
 def true_as_one(c) -> Column:
     """1 when the flag is true, else 0 (null and false alike)."""
     return F.when(as_col(c), F.lit(1)).otherwise(F.lit(0))

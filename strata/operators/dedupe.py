@@ -72,9 +72,3 @@ def rows_where(df: DataFrame, condition: Column, columns: Sequence[str]) -> Data
     packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
     picked = df.select(F.explode_outer(packed).alias("_strata_r")).where(F.col("_strata_r").isNotNull())
     return picked.select(*[F.col(f"_strata_r.{c}").alias(c) for c in columns])
-
-
-def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary row per key (``dropDuplicates``): the cheap option when no
-    arrival order matters."""
-    return df.dropDuplicates(list(keys))

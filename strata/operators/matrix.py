@@ -3,7 +3,7 @@
 The matrix is kept long (``origin, destination, n``) for as long as possible:
 counting is a map-side-combined aggregate whose output is at most labels²
 rows, and the dense grid comes from the label list itself, which is a small
-dimension whose size is checked before it is spread to every task.
+dimension. Only the wide form, with a column per label, limits their number.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A label list longer than this is not a matrix dimension; refuse to densify it.
+# The most columns a wide matrix may have.
 MAX_LABELS = 10_000
 
 
@@ -39,10 +39,11 @@ def label_list(labels: DataFrame, column: str, max_labels: int = MAX_LABELS) ->
 def pair_grid(labels: DataFrame, column: str) -> DataFrame:
     """Every ordered pair (origin, destination) of labels, the diagonal included.
 
-    The grid is built by exploding the bounded label array twice, which is the
-    dimension itself rather than a product of data rows.
+    The grid is the label dimension exploded twice, not a product of data rows. It
+    has no limit of its own: the grid itself is larger than the array by a factor
+    of the number of labels.
     """
-    one = label_list(labels, column)
+    one = labels.agg(F.array_sort(F.collect_set(column)).alias("labels"))
     return one.select(F.explode("labels").alias("origin"), "labels").select(
         "origin", F.explode("labels").alias("destination")
     )
@@ -56,8 +57,8 @@ def pair_counts(rows: DataFrame, origin: str, destination: str, labels: DataFram
     """
     names = labels.select(F.col(column).alias("_strata_l")).where(F.col("_strata_l").isNotNull()).distinct()
     kept = rows.select(F.col(origin).alias("origin"), F.col(destination).alias("destination"))
-    kept = kept.join(F.broadcast(names), kept["origin"] == names["_strata_l"], "left_semi")
-    kept = kept.join(F.broadcast(names), kept["destination"] == names["_strata_l"], "left_semi")
+    kept = kept.join(names, kept["origin"] == names["_strata_l"], "left_semi")
+    kept = kept.join(names, kept["destination"] == names["_strata_l"], "left_semi")
     return kept.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n"))
 
 

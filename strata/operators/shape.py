@@ -1,5 +1,4 @@
-"""Schema-generic reshaping: flatten nested structs, normalise names, keep
-configured fields, add absent columns, serialise nested values.
+"""Schema-generic reshaping: flatten nested structs, and select configured leaves.
 
 All of these inspect ``df.schema`` while the plan is built and emit a single
 projection, so they cost nothing at run time beyond the expressions they add.
@@ -7,14 +6,12 @@ projection, so they cost nothing at run time beyond the expressions they add.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
-
-log = logging.getLogger(__name__)
+from pyspark.sql.types import StructType
 
 
 def _leaves(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
@@ -42,51 +39,24 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
-def normalize_names(df: DataFrame) -> DataFrame:
-    """Lower-case column names and turn '.' and ' ' into '_' (camel case is not
-    split). Raises when two columns would get the same name."""
-    new = [c.lower().replace(".", "_").replace(" ", "_") for c in df.columns]
-    seen: dict[str, str] = {}
-    for old, n in zip(df.columns, new):
-        if n in seen:
-            raise ValueError(f"columns {seen[n]!r} and {old!r} both normalise to {n!r}")
-        seen[n] = old
-    return df.toDF(*new)
-
-
-def keep_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Keep ``fields`` in that order; absent ones are reported and skipped.
-    An empty list keeps every column."""
-    if not fields:
-        return df
-    present = [f for f in fields if f in df.columns]
-    missing = [f for f in fields if f not in df.columns]
-    if missing:
-        log.warning("configured fields absent from the data: %s", missing)
-    return df.select(*[F.col(f"`{f}`") for f in present])
-
-
-def ensure_columns(df: DataFrame, expected: Mapping[str, str]) -> DataFrame:
-    """Add each absent expected column as all-null of the given type."""
-    missing = {c: F.lit(None).cast(t) for c, t in expected.items() if c not in df.columns}
-    return df.withColumns(missing) if missing else df
+def select_leaves(df: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
+    """Project the nested leaves that ``types`` names, in its order, in one step.
 
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns with ``try_cast`` (bad values become null)."""
-    return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
-
-
-def nested_to_json(df: DataFrame) -> DataFrame:
-    """Serialise array, struct and map columns to JSON text; scalars untouched."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (ArrayType, StructType, MapType)):
-            out.append(F.to_json(c).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
+    A leaf is named by its path, lower-cased and joined with ``_``
+    (``attributes.ageGroup`` is ``attributes_agegroup``). Values are cast to the given
+    type, bad ones becoming null; None keeps a leaf's own type. A leaf that the schema
+    lacks gives nulls of its type. Two leaves of one name are an error."""
+    leaves = defaultdict(list)
+    for path in _leaves(df.schema):
+        leaves["_".join(path).lower().translate({ord("."): "_", ord(" "): "_"})].append(path)
+    columns = []
+    for name, kind in types.items():
+        paths = leaves.get(name, [])
+        if len(paths) > 1:
+            raise ValueError(f"several leaves are named {name}: {paths}")
+        value = F.col(".".join(f"`{part}`" for part in paths[0])) if paths else F.lit(None).cast(kind or "string")
+        columns.append((value.try_cast(kind) if kind and paths else value).alias(name))
+    return df.select(*columns)
 
 
 def drop_if_present(df: DataFrame, *columns: str) -> DataFrame:

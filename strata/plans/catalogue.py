@@ -13,6 +13,7 @@ dense ids use range partitioning (:mod:`strata.operators.ordering`).
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,8 @@ from strata.operators.measures import equal_width_histogram
 from strata.operators.ordering import number_by, rank_descending
 from strata.operators.quality import constraint_report, key_tests
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
-from strata.sources.tables import read_json_table, read_table, row_counts
+from strata.sources.sinks import scratch_folder, write_parquet
+from strata.sources.tables import read_table, row_counts
 
 DEFAULT_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -470,26 +472,29 @@ def replay_bronze_landing(pages: DataFrame, runs: DataFrame, bronze: DataFrame)
     return land_in_run_order(landed_game_records(pages, runs), bronze).drop("run_id")
 
 
-def landing_report(pages: DataFrame, runs: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Inserted and skipped record counts of one batch landing."""
-    batch = landed_game_records(pages, runs)
-    fresh = new_keys(batch.where(F.col("game_id").isNotNull()), bronze, "game_id", "api_id")
-    return batch.agg(F.count(F.lit(1)).alias("landed")).select(
-        fresh.agg(F.count(F.lit(1))).scalar().alias("inserted"),
-        (F.col("landed") - fresh.agg(F.count(F.lit(1))).scalar()).alias("skipped"),
-    )
+def landing_report(landed: DataFrame, appended: DataFrame, runs: DataFrame) -> DataFrame:
+    """Records each finished games run landed, inserted into bronze and skipped.
+    ``appended`` has the inserted rows with their run."""
+    count = lambda df, name: df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    report = _game_runs(runs).select("run_id").join(count(landed, "landed"), "run_id", "left").join(count(appended, "inserted"), "run_id", "left")
+    report = report.fillna(0, ["landed", "inserted"])
+    return report.select("run_id", "landed", "inserted", (F.col("landed") - F.col("inserted")).alias("skipped"))
 
 
-# ---------------------------------------------------------------------------
-# Queries over a folder of tables
+def load_bronze(pages: DataFrame, runs: DataFrame, bronze: DataFrame, path: str) -> DataFrame:
+    """Append what the finished games runs land to the bronze table at ``path``, as a
+    partition of its own, and report it per run. ``bronze`` has the rows stored so far."""
+    landed, load = landed_game_records(pages, runs), f"{path}/load={uuid.uuid4().hex}"
+    write_parquet(land_in_run_order(landed, bronze), load)
+    return landing_report(landed, pages.sparkSession.read.parquet(load), runs)
 
 
-# The large table of raw JSON rows; its scan is spread for parsing.
-JSON_TABLES = {"bronze_games"}
+# ---------------------------------------------------------------------------
+# Queries over a folder of tables
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_json_table(spark, base, name) if name in JSON_TABLES else read_table(spark, base, name)
+    return read_table(spark, base, name)
 
 
 def q_game_json_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -562,6 +567,16 @@ def q_rating_filter_default(spark: SparkSession, base: str) -> DataFrame:
     return rating_filter(top_rated_games(silver), ratings=reliable_games(silver))
 
 
+def q_rating_filter_threshold(spark: SparkSession, base: str, threshold: float = 3.5) -> DataFrame:
+    return rating_filter(top_rated_games(_t(spark, base, "silver_games")), threshold)
+
+
+def q_bronze_load_report(spark: SparkSession, base: str) -> DataFrame:
+    """The report of a load into a new bronze folder beside the stored table."""
+    path = f"{scratch_folder(spark, 'bronze-load')}/bronze_games"
+    return load_bronze(_t(spark, base, "game_pages"), _t(spark, base, "load_runs"), _t(spark, base, "bronze_games"), path)
+
+
 def q_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
     # The histogram needs the mart's ratings only, not their ranks.
     return rating_histogram(reliable_games(_t(spark, base, "silver_games")))

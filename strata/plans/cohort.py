@@ -205,6 +205,13 @@ def missing_durations(missing: DataFrame) -> DataFrame:
     )
 
 
+def missing_duration_summary(missing: DataFrame) -> DataFrame:
+    """Count and percentage of missing spells per business-day length; spells without a
+    length are left out."""
+    shares = group_share(missing_durations(missing), "MISSING_DURATION", "missing_duration")
+    return shares.select(F.col("value").cast("int").alias("MISSING_DURATION"), "count", "percentage")
+
+
 def cohort_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) -> DataFrame:
     """All cohort measures as one long table: ``measure, year, value, count, percentage``."""
     no_year = F.lit(None).cast("int").alias("year")
@@ -277,6 +284,10 @@ def q_missing_business_days(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def q_missing_duration_summary(spark: SparkSession, base: str) -> DataFrame:
+    return missing_duration_summary(_t(spark, base, "cla_missing"))
+
+
 def q_missing_elapsed_days(spark: SparkSession, base: str) -> DataFrame:
     return missing_durations(_t(spark, base, "cla_missing")).select("index", "CHILD", "days")
 

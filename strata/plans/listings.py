@@ -21,7 +21,7 @@ from strata.functions import json as J
 from strata.functions.dates import parse_iso_utc_timestamp
 from strata.operators.dedupe import first_per_key, last_per_key
 from strata.operators.measures import domain_counts, flag_rates, group_share, kpi_row, top_values, value_counts
-from strata.operators.shape import cast_columns, flatten, keep_fields, normalize_names
+from strata.operators.shape import select_leaves
 from strata.plans.catalogue import as_of_literal
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
 from strata.sources.tables import read_table
@@ -164,8 +164,7 @@ def flatten_records(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS)
     # Parsed through a generator so that no pushed-down filter re-parses the text.
     one = F.array(F.struct(F.from_json("record", RECORD_SCHEMA).alias("_strata_r")))
     parsed = records.select(*carry, F.inline_outer(one))
-    flat = normalize_names(flatten(parsed.select(*carry, "_strata_r.*")))
-    return cast_columns(keep_fields(flat, [*carry, *fields]), FIELD_TYPES)
+    return select_leaves(parsed.select(*carry, "_strata_r.*"), {**dict.fromkeys(carry), **{f: FIELD_TYPES.get(f) for f in fields}})
 
 
 def listings_flatten_select(records: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.scratch import checkpoint_folder
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None) -> None:
     """Write Parquet to a new folder (``mode="append"`` adds files to an
@@ -125,7 +127,4 @@ def read_snapshot(spark: SparkSession, root: str, fmt: str = "parquet", schema:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint directory (the cluster's
     shared folder) for jobs that must write and read back intermediate tables."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    return f"{base.rstrip('/')}/strata-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_folder(spark).rstrip('/')}/strata-{name}-{uuid.uuid4().hex[:12]}"

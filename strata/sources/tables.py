@@ -18,24 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than that.
-
-    Raw JSON is CPU-heavy to parse; a small table stored as one file with a
-    couple of row groups would otherwise be parsed by a couple of tasks. A
-    large input already has more splits than slots and is left as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_json_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan a table whose rows carry raw JSON text, spread for parsing."""
-    return spread(read_table(spark, base, name))
-
-
 def read_tables(spark: SparkSession, base: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """One lazy scan per table name, keyed by name."""
     return {n: read_table(spark, base, n) for n in names}

@@ -79,7 +79,9 @@ def apply_runs(spark: SparkSession, pages: DataFrame, runs: DataFrame, ready: Da
     )
 
 
-def stream_listings_replace(spark: SparkSession, base: str, root: str) -> DataFrame:
+def stream_listings_replace(spark: SparkSession, base: str, root: str, *, input_ended: bool = False) -> DataFrame:
+    """Apply the runs that are ready, or all finished ones if ``input_ended`` says that
+    no page is to come, and return the gold listings."""
     pages_schema = spark.read.parquet(f"{base.rstrip('/')}/animal_pages.parquet").schema
     runs_schema = spark.read.parquet(f"{base.rstrip('/')}/load_runs.parquet").schema
     pages_path, runs_path = f"{root}/staged/animal_pages", f"{root}/staged/load_runs"
@@ -101,9 +103,9 @@ def stream_listings_replace(spark: SparkSession, base: str, root: str) -> DataFr
     ).awaitTermination()
     pages = staged_pages(spark, pages_path, pages_schema)
     runs = staged_runs(spark, runs_path, runs_schema)
-    apply_runs(spark, pages, runs, ready_listing_runs(pages, runs, final=True), root)
+    apply_runs(spark, pages, runs, ready_listing_runs(pages, runs, final=input_ended), root)
     return current_gold(spark, root)
 
 
 def q_stream_listings_replace(spark: SparkSession, base: str) -> DataFrame:
-    return stream_listings_replace(spark, base, scratch_folder(spark, "listings-stream"))
+    return stream_listings_replace(spark, base, scratch_folder(spark, "listings-stream"), input_ended=True)

@@ -25,8 +25,8 @@ def running_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Streaming aggregate: cleaned trips between listed zones, counted per pair."""
     names = zones.select(F.col("zone_name").alias("_strata_z")).where(F.col("_strata_z").isNotNull()).distinct()
     kept = trips_silver(trips)
-    kept = kept.join(F.broadcast(names), kept["origin"] == names["_strata_z"], "left_semi")
-    kept = kept.join(F.broadcast(names), kept["destination"] == names["_strata_z"], "left_semi")
+    kept = kept.join(names, kept["origin"] == names["_strata_z"], "left_semi")
+    kept = kept.join(names, kept["destination"] == names["_strata_z"], "left_semi")
     return kept.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -88,7 +88,7 @@ def test_od_stream_restart_does_not_double_count(spark, sf001, scratch):
 def test_stream_landing_restart_repeats_nothing(spark, sf001, scratch):
     root = os.path.join(scratch, f"land-{uuid.uuid4().hex[:6]}")
     bronze = read_table(spark, sf001, "bronze_games")
-    first = Counter(tuple(r) for r in SL.stream_land_game_pages(spark, sf001, bronze, root).collect())
-    second = Counter(tuple(r) for r in SL.stream_land_game_pages(spark, sf001, bronze, root).collect())
+    first = Counter(tuple(r) for r in SL.stream_land_game_pages(spark, sf001, bronze, root, input_ended=True).collect())
+    second = Counter(tuple(r) for r in SL.stream_land_game_pages(spark, sf001, bronze, root, input_ended=True).collect())
     assert first == second
     assert first == Counter(tuple(r) for r in C.q_replay_bronze_landing(spark, sf001).collect())
