@@ -10,6 +10,7 @@ links found are joined into components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,8 +38,9 @@ def band(size: int, percent: int) -> tuple[int, int]:
 
 
 def _top(lowest: int, percent: int) -> int:
-    """A band reaches three steps of the similarity limit up, so most sets need only one."""
-    for _ in range(3):
+    """A band reaches up to about 1.4 times its lowest size, in steps of the similarity
+    limit: in wider ones parts hold too few shingles, in narrower ones more sets need two."""
+    for _ in range(max(1, int(math.log(0.7) / math.log(percent / 100))) if percent < 100 else 1):
         lowest = lowest * 100 // percent
     return lowest
 
