@@ -1,21 +1,21 @@
 """Near duplicates by an exact Jaccard join of word n-grams.
 
 Two sets whose similarity reaches the limit differ in few n-grams. The domain of
-n-grams is cut into one part more than that number, so the sets agree on at least one
-whole part. Each set gets a signature per part, for its own band of sizes and the
-next, and similar sets always share a signature. Sets that share one, directly or
-through others, form a cluster; within it they are compared in full, in blocks, and the
-links found are joined into components.
+n-grams is cut into parts, and signatures are hashes of what a set holds in chosen subsets
+of them, so many that the sets agree on at least one. Each set is signed for its own band
+of sizes and the next. Of sets that share a signature, short vectors of parity bits rule out
+nearly all that aren't similar. The rest form clusters, in which whole sets are compared,
+in blocks, and the links found are joined into components.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,6 @@ from strata.llm.components import connected_components
 from strata.llm.shared import stored, text_or_empty
 from strata.llm.text import mix, ngrams, slices, tokenise
 
-_SETS = "doc_id long, n_shingles long, set_id long, signatures array<long>"
-
 
 @lru_cache(maxsize=1 << 16)
 def band(size: int, percent: int) -> tuple[int, int]:
@@ -45,21 +43,36 @@ def _top(lowest: int, percent: int) -> int:
     return lowest
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash per part of the domain, for the set's band and, where larger sets may be
-    similar, the next. Bands in which similar sets are equal need none."""
+def signatures(shingles: np.ndarray, percent: int, parts: int) -> np.ndarray:
+    """Hashes of subsets of the domain's parts, for the set's band and, where larger sets may
+    be similar, the next. Bands in which similar sets are equal need none.
+
+    The domain is cut into so many groups that one of them holds at most one differing
+    shingle, and each group into ``parts`` parts, all but one of which then agree."""
     number, top = band(len(shingles), percent)
     bands = [(number, top)]
     if 100 * len(shingles) >= percent * (top + 1):
         bands.append((number + 1, _top(top + 1, percent)))
-    found = []
+    found = [np.empty(0, np.uint64)]
     for number, top in bands:
         differing = 2 * top * (100 - percent) // (100 + percent)
         if differing:
-            sums = np.zeros(differing + 1, np.uint64)
-            np.add.at(sums, ((shingles >> np.uint64(20)) % np.uint64(differing + 1)).astype(np.int64), mix(shingles))
-            found.append(mix(sums + mix(np.arange(differing + 1, dtype=np.uint64) + np.uint64(number << 32))))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+            cells = (differing + 2) // 2 * parts
+            sums = np.zeros(cells, np.uint64)
+            np.add.at(sums, ((shingles >> np.uint64(20)) % np.uint64(cells)).astype(np.int64), mix(shingles))
+            sums = sums.reshape(-1, parts)
+            names = np.arange(cells, dtype=np.uint64) + np.uint64(number << 32)
+            found.append(mix((sums.sum(axis=1, keepdims=True) - sums).ravel() + mix(names)))
+    return np.concatenate(found)
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit per bucket of the domain: whether it holds an odd number of the shingles. Two
+    sets differ in at least as many shingles as these bits. A vector with half the buckets
+    is the exclusive or of both halves."""
+    buckets = max(64, 1 << int(0.7 * len(shingles)).bit_length())
+    odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (buckets - 1), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
 def _sets(part: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -68,88 +81,185 @@ def _sets(part: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes[a:b])
 
 
+def _reach(n: int, keep: Callable[[np.ndarray], Any], near: Callable[[int, Any], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` items, the first item of its component. ``near`` compares an item
+    with those not reached yet, as ``keep`` prepares them, so copies of one text cost little."""
+    root, left, queue = np.arange(n), np.arange(n), []
+    rest = keep(left)
+    while len(left):
+        item = queue.pop() if queue else left[0]
+        hit = near(item, rest)
+        if hit.any():
+            found = left[hit]
+            root[found] = root[item]
+            queue.extend(found[found != item])
+            left = left[~hit]
+            rest = keep(left)
+    return root
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of the component that the links between all of
-    ``sets`` put it in."""
+    """For each set, the first one of its component, by the similarity of whole sets."""
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    ends = np.cumsum(sizes)
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    root = np.arange(len(sets))
     here = np.zeros(ids.max() + 1, np.int64)
-    for i in range(len(sets) - 1):
-        own = ids[starts[i] : starts[i] + sizes[i]]
+
+    def keep(left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        chosen = np.zeros(len(sets), bool)
+        chosen[left] = True
+        return ids[np.repeat(chosen, sizes)], np.cumsum(sizes[left]) - sizes[left], sizes[left]
+
+    def near(i: int, rest: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+        members, starts, others = rest
+        own = ids[ends[i] - sizes[i] : ends[i]]
         here[own] = 1
-        shared = np.add.reduceat(here[ids[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
+        shared = np.add.reduceat(here[members], starts)
         here[own] = 0
-        similar = np.flatnonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1 :] - shared)) + i + 1
-        roots = np.unique(root[[i, *similar]])
-        if len(roots) > 1:
-            root[np.isin(root, roots)] = roots[0]
-    return root
+        return 100 * shared >= percent * (sizes[i] + others - shared)
+
+    return _reach(len(sets), keep, near)
+
+
+def maybe_linked(sizes: np.ndarray, parities: list[bytes], percent: int) -> np.ndarray:
+    """As ``linked``, by parity bits: no link is missed, and few are found that don't exist."""
+    width = min(map(len, parities)) // 8
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, width)) for p in parities])
+
+    def near(i: int, left: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        differing = np.bitwise_count(left[0] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * differing <= (100 - percent) * (left[1] + sizes[i])
+
+    return _reach(len(sizes), lambda left: (bits[left], sizes[left]), near)
 
 
-def _signed(sets: DataFrame) -> DataFrame:
-    return sets.select(F.explode("signatures").alias("signature"), "set_id")
+def _link_cells(rows: DataFrame, link: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Apply ``link`` to the rows of each cell (cell, i, j) and return the links (u, v) from
+    sets to the first of their component there. A task holds one cell at a time."""
+    cell = ["cell", "i", "j"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        last = None
 
-def _candidates(sets: DataFrame, block: int) -> DataFrame:
-    """Sets to compare with each other, as cells (cluster, i, j) of bounded size.
+        def links(tables: list[pa.Table]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            table = pa.concat_tables(tables)
+            ids = table["set_id"].to_numpy()
+            if len(ids) > 1:
+                root = link(table)
+                apart = root != np.arange(len(ids))
+                yield ids[apart], ids[root[apart]]
 
-    Sets that share signatures, directly or through others, form a cluster. One that is too
-    large for a cell is taken apart again: there, only the sets of one signature meet, in
-    blocks of bounded size of which each two make a cell."""
-    sets = sets.where("signatures is not null")
-    least = F.min("set_id").over(Window.partitionBy("signature"))
-    clusters = connected_components(_signed(sets).select(F.col("set_id").alias("u"), least.alias("v")).where("u != v"))
-    clusters = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
-    known = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.any_value("signatures").alias("signatures"))
-    known = stored(known.join(clusters, F.col("set_id") == F.col("node")).withColumnRenamed("label", "cluster").drop("node"))
-    loads = stored(known.groupBy("cluster").agg(F.sum("n_shingles").alias("load")))
-    small = known.join(loads.where(F.col("load") <= block), "cluster").select("cluster", F.lit(0).alias("i"), F.lit(0).alias("j"), "set_id", "doc_id")
+        def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal held, last
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                table = pa.Table.from_batches([batch])
+                keys = np.stack([batch[c].to_numpy() for c in cell])
+                starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+                for start, end in zip(starts, np.r_[starts[1:], batch.num_rows]):
+                    if held and tuple(keys[:, start]) != last:
+                        yield from links(held)
+                        held = []
+                    held.append(table.slice(start, end - start))
+                    last = tuple(keys[:, start])
+            if held:
+                yield from links(held)
 
-    large = known.join(loads.where(F.col("load") > block), "cluster", "left_semi")
-    groups = large.select(F.explode("signatures").alias("cluster"), "set_id", "doc_id", "n_shingles")
-    alike = Window.partitionBy("cluster")
-    marks = [F.count("*").over(alike).alias("members"), F.bit_xor(F.xxhash64("set_id")).over(alike).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).over(alike).alias("y"), F.sum("n_shingles").over(alike).alias("load")]
-    groups = stored(groups.select("*", *marks).where("members > 1"))
+        for u, v in found():
+            if len(u):
+                yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+
+    return rows.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(run, "u long, v long")
+
+
+def _paired(rows: DataFrame, blocks: str) -> DataFrame:
+    """Put rows of a large cell into ``blocks`` blocks, of which each two make a cell."""
+    own = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int"))
+    pairs = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col(blocks).cast("int") - 1)))
+    return pairs.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", blocks)
+
+
+def _clusters(signed: DataFrame, known: DataFrame, percent: int, most: int) -> DataFrame:
+    """Sets (node) under the label of their cluster: sets that share a signature and whose
+    parity bits allow a link, directly or through others."""
+    alike = Window.partitionBy("signature")
+    shared = signed.select("*", F.min("set_id").over(alike).alias("a"), F.max("set_id").over(alike).alias("b")).where("a != b")
+    shared = stored(shared.select("signature", "set_id").distinct())
+    groups = shared.groupBy("signature").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor("set_id").alias("y"))
     # Of signatures with the same sets, one counts.
-    groups = groups.join(groups.groupBy("members", "x", "y").agg(F.min("cluster").alias("cluster")).select("cluster"), "cluster", "left_semi")
-    placed = groups.withColumn("blocks", F.ceil(F.col("load") / block).cast("int")).withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return small.unionByName(pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "doc_id"))
+    groups = groups.groupBy("n", "x", "y").agg(F.min("signature").alias("signature")).select("signature", F.ceil(F.col("n") / most).alias("blocks"))
+    rows = shared.join(groups, "signature").join(known.select("set_id", "n_shingles", "parity"), "set_id")
+    cells = _paired(rows.withColumnRenamed("signature", "cell"), "blocks")
+    return connected_components(_link_cells(cells, lambda t: maybe_linked(t["n_shingles"].to_numpy(), t["parity"].to_pylist(), percent)))
+
+
+def _links(clusters: DataFrame, known: DataFrame, docs: DataFrame, link: Callable[[pa.Table], np.ndarray], block: int) -> DataFrame:
+    """Links between whole sets of one cluster.
+
+    A cluster is cut into blocks of about ``block`` shingles, and each block is compared
+    together with the cluster's first set. Whatever isn't linked to that one then meets
+    all blocks: any further link between components has such a set at one end."""
+    members = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
+    members = stored(members.select(F.col("node").alias("set_id"), F.col("label").alias("cell")).join(known.select("set_id", "doc_id", "n_shingles"), "set_id"))
+    blocks = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
+    members = members.join(blocks, "cell").withColumn("j", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    centre = members.where("set_id = cell").withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = members.where("set_id != cell").unionByName(centre).withColumn("i", F.lit(0))
+    found = stored(_link_cells(cells.join(docs, "doc_id"), link))
 
+    large = stored(members.where("blocks > 1"))
+    joined = connected_components(found.join(large.select(F.col("set_id").alias("u")), "u", "left_semi"))
+    apart = stored(large.join(joined, F.col("set_id") == F.col("node"), "left").where("coalesce(label, set_id) != cell").drop("node", "label"))
+    shares = apart.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("shares"))
+    apart = apart.join(shares, "cell").withColumn("i", F.pmod(F.xxhash64("set_id", F.lit(1)), "shares").cast("int"))
+    apart = apart.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = large.join(shares, "cell").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    cells = apart.unionByName(others).select("cell", "i", "j", "set_id", "doc_id").distinct()
+    return found.unionByName(_link_cells(cells.join(docs, "doc_id"), link))
 
-def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block: int = 500_000) -> DataFrame:
+
+def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, parts: int = 2, block: int = 500_000) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles, A-Z lower-cased, have a
     Jaccard similarity of at least ``percent`` / 100, directly or through others.
 
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored. Returns per
     row: doc_id, n_shingles and component_id, the smallest doc_id of its group. A text
     with fewer words has them all as its one shingle; a null text or one without words has
-    none and is a group of its own. ``block`` bounds the shingles compared in one task."""
+    none and is a group of its own. More ``parts`` give more signatures, which cover more
+    shingles each. ``block`` bounds the shingles compared in one task."""
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # a task sends the signatures of equal sets once
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[int | None]]]:
         for batch in batches:
             for part in slices(batch):
-                rows = []
-                for doc_id, shingles in zip(part["doc_id"].to_pylist(), _sets(part, width)):
-                    key = int(mix(mix(shingles).sum(keepdims=True)).view(np.int64)[0]) if len(shingles) else None
-                    new = key is not None and key not in seen
-                    seen.add(key)
-                    rows.append((doc_id, len(shingles), key, signatures(shingles, percent).view(np.int64) if new else None))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "signatures"])
-
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        ids = cell["set_id"].to_numpy()
-        root = linked(list(_sets(pa.RecordBatch.from_pydict({"text": cell["text"]}), width)), percent)
-        return pd.DataFrame({"u": ids, "v": ids[root]})[root != np.arange(len(ids))]
-
-    sets = stored(docs.mapInArrow(describe, _SETS))
-    cells = _candidates(sets, block).join(docs, "doc_id")
-    links = connected_components(cells.groupBy("cluster", "i", "j").applyInPandas(compare, "u long, v long"))
+                sets = list(_sets(part, width))
+                keys = [int(mix(mix(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
+                yield part["doc_id"].to_pylist(), sets, keys
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sets, keys in described(batches):
+            columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()), pa.array([parity(s).tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "parity"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}  # a task sends the signatures of equal sets once
+        for _, sets, keys in described(batches):
+            new = {key: shingles for shingles, key in zip(sets, keys) if key not in seen}
+            seen.update(new)
+            found = [signatures(shingles, percent, parts).view(np.int64) for shingles in new.values()]
+            if found:
+                owners = np.repeat(np.array(list(new), np.int64), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owners)], ["signature", "set_id"])
+
+    def link(cell: pa.Table) -> np.ndarray:
+        return linked(list(_sets(cell.select(["text"]).combine_chunks().to_batches()[0], width)), percent)
+
+    sets = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, parity binary"))
+    known = stored(sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("parity").alias("parity")))
+    clusters = _clusters(docs.mapInArrow(sign, "signature long, set_id long"), known, percent, block // 20)
+    links = connected_components(_links(clusters, known, docs, link, block))
     grouped = stored(sets.join(links, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("group")))
     first = stored(grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     return grouped.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
@@ -157,4 +267,4 @@ def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, block:
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of ``documents`` that share at least nine tenths of their three-word shingles."""
-    return similar_texts(spark.read.parquet(f"{base}/documents.parquet"), width=3, percent=90)
+    return similar_texts(spark.read.parquet(f"{base}/documents.parquet"), width=3, percent=90, parts=3)
