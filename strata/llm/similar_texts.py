@@ -69,8 +69,9 @@ def signatures(shingles: np.ndarray, percent: int, parts: int) -> np.ndarray:
 def parity(shingles: np.ndarray) -> np.ndarray:
     """A bit per bucket of the domain: whether it holds an odd number of the shingles. Two
     sets differ in at least as many shingles as these bits. A vector with half the buckets
-    is the exclusive or of both halves."""
-    buckets = max(64, 1 << int(0.7 * len(shingles)).bit_length())
+    is the exclusive or of both halves. A cell's largest set may have 1.75 times the shingles of
+    its smallest, whose buckets must still tell it from others."""
+    buckets = max(64, 1 << int(1.4 * len(shingles)).bit_length())
     odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (buckets - 1), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
