@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.sources.scratch import checkpoint_folder
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name below the session's checkpoint folder, which the driver
@@ -25,9 +27,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a scratch table and read it back, so that later steps
-    neither repeat its work nor depend on the executors that did it."""
+    neither repeat its work nor depend on the executors that did it. Spark drops
+    the shuffle files of the write at once, as nothing reads them again."""
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, None)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(DROP_SHUFFLES) if before is None else conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
