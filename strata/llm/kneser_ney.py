@@ -1,16 +1,18 @@
-"""Score texts by an interpolated modified Kneser-Ney bigram model.
+"""Score texts by an interpolated modified Kneser-Ney model of any order.
 
-Spark counts word pairs in shards by the first word. Each shard becomes sorted arrays
-of hashes and counts in the shared folder. Workers memory-map these files and look up
-the pairs of their texts; no process ever loads the model. The order is two, because
-the distinct triples of a large corpus take more room than its text.
+Spark counts word sequences by a hash of the whole sequence, so one frequent word or
+context is shared out; totals per context are added up after that. The counts become
+compact tables in the shared folder. Workers memory-map these files and look up the
+sequences of their texts; no process ever loads the model. Counting goes over the texts
+in several rounds, each for a share of the contexts, which bounds what is shuffled at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,13 @@ from pyspark.sql import functions as F
 from strata.llm.shared import learns_from, map_shared, scratch_folder, stored, text_or_empty, write_shared
 from strata.llm.text import mix, slices, tokenise
 
-#: Words are known by 48 bits of their hash. These two stand for a text's start and end.
+#: Words are known by 48 bits of their hash. These stand for no word, and a text's start and end.
 WORD_BITS = np.uint64((1 << 48) - 1)
-START, END = np.uint64(1), np.uint64(2)
-_PAIRS = "shard int, heads binary, lengths binary, nexts binary, counts binary"
-_WORDS = "shard int, words binary, before binary, counts binary, n1 long, n2 long, n3 long, n4 long, total long"
-_SUMS = "n1 long, n2 long, n3 long, n4 long, total long, tokens long, words long"
+NONE, START, END = np.uint64(0), np.uint64(1), np.uint64(2)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_COUNTS = "level int, shard int, contexts binary, words binary, before binary, counts binary"
+_TOTALS = "level int, shard int, keys binary, sums binary, n1 long, n2 long, n3 long, n4 long"
+_SUMS = "level int, n1 long, n2 long, n3 long, n4 long, total long, tokens long, words long"
 _FLUSH = 1 << 21
 
 
@@ -39,124 +42,206 @@ def _widen(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _shard(words: np.ndarray, shards: int) -> np.ndarray:
-    return ((mix(words) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def _share(keys: np.ndarray, shares: int, salt: int = 0) -> np.ndarray:
+    return ((mix(keys + np.uint64(salt)) >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token of the texts (their words, then an end) with the one before it, and the
-    offsets of each text's first."""
+def _joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(keys * _FACTOR + words)
+
+
+def _batch(schema: str, *row) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([v], kinds[t]) for v, t in zip(row, types)], list(names))
+
+
+def sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The tokens of the texts (their words, then an end), the offsets of each text's first,
+    and per level, from 1 to ``order``: which tokens have the level's context, the key of that
+    context (the words before the token, one fewer than the level) and the word before it.
+    A text's start counts as a word; before it there is none."""
     tokens = tokenise(texts)
     first = tokens.first + np.arange(len(tokens.first))
-    nexts = np.full(first[-1], END)
-    inner = np.ones(len(nexts), bool)
-    inner[first[1:] - 1] = False
-    nexts[inner] = tokens.hashes & WORD_BITS
-    heads = np.concatenate([[START], nexts[:-1]])
-    heads[first[:-1]] = START
-    return heads, nexts, first
-
-
-def _sum_by(keys: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order (the last one is the main one) and the sums of their values."""
-    order = np.lexsort(keys)
-    keys = tuple(k[order] for k in keys)
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-    at = np.flatnonzero(new)
-    return (*(k[at] for k in keys), *(np.add.reduceat(v[order], at) if len(at) else v for v in values))
-
-
-def _count_pairs(shards: int):
-    def flush(heads: list[np.ndarray], nexts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        head = np.concatenate(heads)
-        next_, head, shard, count = _sum_by((np.concatenate(nexts), head, _shard(head, shards)), np.ones(len(head), np.uint32))
-        cuts = np.searchsorted(shard, np.arange(shards + 1))
+    starts = first[:-1] + np.arange(len(first) - 1)
+    line = np.full(first[-1] + len(starts), END)
+    line[starts] = START
+    inner = np.ones(len(line), bool)
+    inner[starts] = inner[starts + np.diff(first)] = False
+    line[inner] = tokens.hashes & WORD_BITS
+    at = np.delete(np.arange(len(line)), starts)
+    place = at - np.repeat(starts, np.diff(first))
+    levels, has, keys = [], np.arange(len(at)), np.zeros(len(at), np.uint64)
+    for level in range(1, order + 1):
+        before = np.where(place[has] >= level, line[at[has] - np.minimum(level, place[has])], NONE)
+        levels.append((has, keys, before))
+        more = before != NONE
+        has, keys = has[more], _joined(keys[more], before[more])
+    return line[at], first, levels
+
+
+def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where in ``keys`` each distinct key stands, in order, and the sums of its values."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    at = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(order)])
+    return (order[at], *(np.add.reduceat(v[order], at) if len(at) else v for v in values))
+
+
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _merged(parts: list[Counts]) -> Counts:
+    """Counts of distinct (context, word, word before). Those of one context lie close
+    together, which compresses well."""
+    contexts, words, before, counts = (np.concatenate(c) for c in zip(*parts))
+    near = np.uint64(0xFFFFF << 44)
+    keys = (contexts & near) | (_joined(_joined(contexts, words), before) & ~near)
+    at, counts = _sum_by(keys, counts)
+    return contexts[at], words[at], before[at], counts
+
+
+def _count(order: int, shards: int, rounds: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the sequences of all levels whose context belongs to this turn."""
+
+    def flush(level: int, parts: list[Counts]) -> Iterator[pa.RecordBatch]:
+        contexts, words, before, counts = _merged(parts)
+        whole = _joined(contexts, words)
+        shard = _share(_joined(whole, before) if level == 1 else whole, shards)
         for s in np.unique(shard):
-            a, b = cuts[s], cuts[s + 1]
-            runs = np.flatnonzero(np.concatenate([[True], head[a + 1 : b] != head[a : b - 1]]))
-            row = [s], [_narrow(head[a:b][runs])], [np.diff([*runs, b - a]).astype("<u4").tobytes()], [_narrow(next_[a:b])], [count[a:b].astype("<u4").tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, (pa.int32(), *[pa.binary()] * 4))], ["shard", "heads", "lengths", "nexts", "counts"])
+            own = shard == s
+            yield _batch(_COUNTS, level, int(s), contexts[own].tobytes(), _narrow(words[own]), _narrow(before[own]), counts[own].astype("<u4").tobytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, nexts, held = [], [], 0
+        held: dict[int, list[Counts]] = {level: [] for level in range(1, order + 1)}
+        sizes = dict.fromkeys(held, 0)
         for batch in batches:
             for part in slices(batch):
-                head, next_, _ = word_pairs(part["text"])
-                heads, nexts, held = [*heads, head], [*nexts, next_], held + len(head)
-                if held > _FLUSH:
-                    yield from flush(heads, nexts)
-                    heads, nexts, held = [], [], 0
-        if held:
-            yield from flush(heads, nexts)
+                tokens, _, levels = sequences(part["text"], order)
+                for level, (has, contexts, before) in enumerate(levels, 1):
+                    words = tokens[has]
+                    own = _share(words if level == 1 else contexts, rounds, 1) == turn
+                    before = before[own] if level < order else np.zeros(own.sum(), np.uint64)
+                    held[level].append((contexts[own], words[own], before, np.ones(len(before), np.uint64)))
+                    sizes[level] += len(before)
+                    if sizes[level] > _FLUSH:
+                        yield from flush(level, held[level])
+                        held[level], sizes[level] = [], 0
+        for level, parts in held.items():
+            if sizes[level]:
+                yield from flush(level, parts)
 
     return count
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Rows of each shard, from input sorted by shard."""
-    shard, rows = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["shard"] != shard and rows:
-                yield shard, rows
-                rows = []
-            shard = row["shard"]
-            rows.append(row)
-    if rows:
-        yield shard, rows
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[dict]]]:
+    """Rows of each level and shard, from sorted input. Read them before the next group."""
+    rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+    for (level, shard), own in groupby(rows, key=lambda r: (r["level"], r["shard"])):
+        yield level, shard, own
 
 
-def _file(folder: str, name: str, shard: int) -> str:
-    return f"{folder}/{name}-{shard:07d}"
+def merge_counts(parts: Iterator[Counts]) -> Counts:
+    """Add up partial counts as they arrive. What is held grows with the distinct
+    sequences, not with the number of parts."""
+    held, new, size = [], 0, 0
+    for part in parts:
+        held.append(part)
+        new += len(part[0])
+        if new > max(size, _FLUSH):
+            held = [_merged(held)]
+            new, size = 0, len(held[0][0])
+    return _merged(held)
 
 
-def _counts_of_counts(counts: np.ndarray) -> list[int]:
-    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+def _file(folder: str, name: str, level: int, turn: int, shard: int) -> str:
+    return f"{folder}/{name}-{level}-{turn:03d}-{shard:07d}"
 
 
-def _pair_key(heads: np.ndarray, nexts: np.ndarray) -> np.ndarray:
-    return mix(heads * np.uint64(0x9E3779B97F4A7C15) + nexts)
+def _counts_of_counts(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def _write_pairs(folder: str, shards: int):
-    """Store each shard's pairs and first words; pass on what it knows of second words."""
+def pack_table(keys: np.ndarray, values: np.ndarray) -> list[bytes]:
+    """A table from distinct ascending keys to rows of counts. Leading bits of a key say in
+    which of many small buckets it lies, and the 32 bits after them are stored. A count takes
+    one byte; those from 255 on stand in a list of their own."""
+    bits = max(0, len(keys).bit_length() - 3)
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    flat = values.ravel()
+    large = np.flatnonzero(flat >= 255)
+    head = np.array([len(keys), bits, values.shape[1], len(large)], "<u8")
+    ends = np.searchsorted(bucket, np.arange((1 << bits) + 1)).astype("<u4")
+    rest = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
+    return [part.tobytes() for part in (head, large.astype("<u8"), flat[large].astype("<u8"), ends, rest, np.minimum(flat, 255).astype(np.uint8))]
+
+
+def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts of the keys in a packed table, 0 where a key is absent."""
+    n, bits, width, n_large = (int(v) for v in table[:32].view("<u8"))
+    cuts = np.cumsum([32, 8 * n_large, 8 * n_large, 4 * ((1 << bits) + 1), 4 * n, n * width])
+    large, amounts, ends, rest, values = (table[a:b].view(t) for a, b, t in zip(cuts[:-1], cuts[1:], ("<u8", "<u8", "<u4", "<u4", "u1")))
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    wanted = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
+    low, stop = ends[bucket].astype(np.int64), ends[bucket + 1].astype(np.int64)
+    high = stop.copy()
+    while (low < high).any():
+        middle = (low + high) >> 1
+        less = (low < high) & (rest[np.minimum(middle, n - 1)] < wanted)
+        high = np.where(less | (low >= high), high, middle)
+        low = np.where(less, middle + 1, low)
+    found = np.flatnonzero(low < stop)
+    found = found[rest[low[found]] == wanted[found]]
+    out = np.zeros((len(keys), width), np.int64)
+    at = low[found, None] * width + np.arange(width)
+    own = values[at].astype(np.int64)
+    many = own == 255
+    own[many] = amounts[np.searchsorted(large, at[many].astype(np.uint64))]
+    out[found] = own
+    return out
+
+
+def _write_counts(folder: str, shards: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Store the counts of each shard's sequences; pass on its share of the contexts' totals.
+    A sequence counts as often as there are words before it, or as it occurs where none is
+    given. Single words, spread by the word before, are passed on as they are."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in _by_shard(batches):
-            heads = np.concatenate([np.repeat(_widen(r["heads"]), np.frombuffer(r["lengths"], "<u4")) for r in rows])
-            nexts = np.concatenate([_widen(r["nexts"]) for r in rows])
-            nexts, heads, counts = _sum_by((nexts, heads), np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows]).astype("<u8"))
-            keys = _pair_key(heads, nexts)
-            order = np.argsort(keys)
-            write_shared(_file(folder, "pair", shard), iter([keys[order].tobytes()]))
-            write_shared(_file(folder, "pair-count", shard), iter([counts[order].astype("<u4").tobytes()]))
-            kinds = [(counts == k).astype("<u8") for k in (1, 2)]
-            head, total, one, two, three = _sum_by((heads,), counts, *kinds, (counts > 2).astype("<u8"))
-            write_shared(_file(folder, "head", shard), iter([head.tobytes()]))
-            write_shared(_file(folder, "head-counts", shard), iter([np.stack([total, one, two, three], axis=1).tobytes()]))
-            word, before, count = _sum_by((nexts,), np.ones(len(nexts), "<u8"), counts)
-            to = _shard(word, shards)
-            totals = [*_counts_of_counts(counts), len(counts)]
+        for level, shard, rows in _by_shard(batches):
+            contexts, words, before, counts = merge_counts((np.frombuffer(r["contexts"], "<u8"), _widen(r["words"]), _widen(r["before"]), np.frombuffer(r["counts"], "<u4").astype(np.uint64)) for r in rows)
+            whole = _joined(contexts, words)
+            at, kept, seen = _sum_by(whole, np.where(before == NONE, counts, np.uint64(1)), counts)
+            kinds = [0] * 4
+            if level == 1:
+                keys, sums = whole[at], np.stack([kept, seen], axis=1)
+            else:
+                write_shared(_file(folder, "count", level, turn, shard), iter(pack_table(whole[at], kept[:, None])))
+                kinds, contexts = _counts_of_counts(kept), contexts[at]
+                at, *sums = _sum_by(contexts, kept, *((kept == k).astype(np.uint64) for k in (1, 2)), (kept > 2).astype(np.uint64))
+                keys, sums = contexts[at], np.stack(sums, axis=1)
+            to = _share(keys, shards)
             for s in np.unique(to):
-                own = to == s
-                row = [int(s), _narrow(word[own]), before[own].astype("<u4").tobytes(), count[own].tobytes(), *totals]
-                totals = [0] * 5
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, (pa.int32(), *[pa.binary()] * 3, *[pa.int64()] * 5))], ["shard", "words", "before", "counts", "n1", "n2", "n3", "n4", "total"])
+                yield _batch(_TOTALS, level, int(s), keys[to == s].tobytes(), sums[to == s].astype("<u8").tobytes(), *kinds)
+                kinds = [0] * 4
 
     return write
 
 
-def _write_words(folder: str):
+def _write_totals(folder: str, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Store the totals of each shard's contexts, or the counts of its single words."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in _by_shard(batches):
-            words = np.concatenate([_widen(r["words"]) for r in rows])
-            before = np.concatenate([np.frombuffer(r["before"], "<u4") for r in rows]).astype("<u8")
-            word, before, count = _sum_by((words,), before, np.concatenate([np.frombuffer(r["counts"], "<u8") for r in rows]))
-            write_shared(_file(folder, "word", shard), iter([word.tobytes()]))
-            write_shared(_file(folder, "word-counts", shard), iter([np.stack([count, before], axis=1).tobytes()]))
-            row = [*_counts_of_counts(before), int(before.sum()), int(count.sum()), len(word)]
-            yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in row], [c.split()[0] for c in _SUMS.split(", ")])
+        for level, shard, rows in _by_shard(batches):
+            keys, sums, kinds = [], [], np.zeros(4, np.int64)
+            for r in rows:
+                keys.append(np.frombuffer(r["keys"], "<u8"))
+                sums.append(np.frombuffer(r["sums"], "<u8").reshape(len(keys[-1]), -1))
+                kinds += [r[f"n{k}"] for k in (1, 2, 3, 4)]
+            keys = np.concatenate(keys)
+            at, *columns = _sum_by(keys, *np.concatenate(sums).T)
+            write_shared(_file(folder, "total", level, turn, shard), iter(pack_table(keys[at], np.stack(columns, axis=1))))
+            own = [*_counts_of_counts(columns[0]), int(columns[0].sum()), int(columns[1].sum()), len(at)] if level == 1 else [*map(int, kinds), 0, 0, 0]
+            yield _batch(_SUMS, level, *own)
 
     return write
 
@@ -172,77 +257,89 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Where the files are, and the model's few global figures."""
+    """Where the files are, and the model's few global figures; ``taken`` has the discounts
+    of each level."""
 
     folder: str
     shards: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    rounds: int
+    taken: list[np.ndarray]
     unseen: float
-    pairs: int
+    total: int
     tokens: int
     words: int
 
-    def _find(self, name: str, shard: np.ndarray, keys: np.ndarray, counts: str, width: int) -> np.ndarray:
-        """Counts of the keys, 0 where a key is absent."""
+    def _find(self, name: str, level: int, homes: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        """Counts of the keys, 0 where a key is absent; ``homes`` say in which round each was counted."""
+        part = _share(homes, self.rounds, 1) * self.shards + _share(keys, self.shards)
         out = np.zeros((len(keys), width), np.int64)
-        order = np.lexsort((keys, shard))
-        cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for s in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[s] : cuts[s + 1]]
-            stored_keys = _mapped(_file(self.folder, name, s), "<u8")
-            if len(stored_keys):
-                at = np.minimum(np.searchsorted(stored_keys, keys[rows]), len(stored_keys) - 1)
-                found = stored_keys[at] == keys[rows]
-                values = _mapped(_file(self.folder, counts, s), "<u4" if width == 1 else "<u8").reshape(-1, width)
-                out[rows[found]] = values[at[found]]
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(self.rounds * self.shards + 1))
+        for p in np.flatnonzero(np.diff(cuts)):
+            rows = order[cuts[p] : cuts[p + 1]]
+            table = _mapped(_file(self.folder, name, level, *divmod(int(p), self.shards)))
+            if len(table):
+                out[rows] = look_up(table, keys[rows])
         return out
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and the log10 probabilities by the smoothed word
         frequencies and by the model."""
-        heads, nexts, first = word_pairs(texts)
-        words, word_at = np.unique(nexts, return_inverse=True)
-        counts, before = self._find("word", _shard(words, self.shards), words, "word-counts", 2).T
+        tokens, first, levels = sequences(texts, len(self.taken))
+        words, word_at = np.unique(tokens, return_inverse=True)
+        kept, counts = self._find("total", 1, words, _joined(np.zeros(len(words), np.uint64), words), 2).T
         plain = np.log10((counts + 1) / (self.tokens + self.words + 1))
-        lower = np.maximum(before - self.word_discounts[np.minimum(before, 3)], 0) / max(self.pairs, 1) + self.unseen / (self.words + 1)
-        starts, head_at = np.unique(heads, return_inverse=True)
-        total, *kinds = self._find("head", _shard(starts, self.shards), starts, "head-counts", 4).T
-        left = np.where(total > 0, sum(d * k for d, k in zip(self.pair_discounts[1:], kinds)) / np.maximum(total, 1), 1.0)
-        pair = self._find("pair", _shard(starts, self.shards)[head_at], _pair_key(heads, nexts), "pair-count", 1)[:, 0]
-        own = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0) / np.maximum(total, 1)[head_at]
-        model = np.log10(own + left[head_at] * lower[word_at])
+        chance = (np.maximum(kept - self.taken[0][np.minimum(kept, 3)], 0) / max(self.total, 1) + self.unseen / (self.words + 1))[word_at]
+        for level, (has, contexts, _) in enumerate(levels[1:], 2):
+            taken = self.taken[level - 1]
+            distinct, at = np.unique(contexts, return_inverse=True)
+            total, *kinds = self._find("total", level, distinct, distinct, 4).T
+            left = np.where(total > 0, sum(d * k for d, k in zip(taken[1:], kinds)) / np.maximum(total, 1), 1.0)
+            known = np.flatnonzero(total[at] > 0)
+            kept = np.zeros(len(has), np.int64)
+            kept[known] = self._find("count", level, contexts[known], _joined(contexts[known], tokens[has[known]]), 1)[:, 0]
+            own = np.maximum(kept - taken[np.minimum(kept, 3)], 0) / np.maximum(total, 1)[at]
+            chance[has] = own + left[at] * chance[has]
         add = lambda values: np.add.reduceat(values, first[:-1])
-        return np.diff(first), add((counts > 0)[word_at].astype(np.int64)), add(plain[word_at]), add(model)
+        return np.diff(first), add((counts > 0)[word_at].astype(np.int64)), add(plain[word_at]), add(np.log10(chance))
 
 
 @lru_cache(maxsize=4096)
-def _mapped(uri: str, dtype: str) -> np.ndarray:
+def _mapped(uri: str) -> np.ndarray:
     try:
-        return map_shared(uri, dtype)
-    except FileNotFoundError:  # no word of this shard was seen
-        return np.empty(0, dtype)
+        return map_shared(uri, np.uint8)
+    except FileNotFoundError:  # nothing of this shard was seen
+        return np.empty(0, np.uint8)
 
 
-def train(docs: DataFrame, shard_bytes: int = 24 << 20) -> Model:
-    """Count the pairs of all of ``docs`` (column text; null: empty) and store the model."""
+def train(docs: DataFrame, order: int = 3, rounds: int = 8, round_bytes: int = 4 << 20, shard_bytes: int = 24 << 20) -> Model:
+    """Count the sequences of up to ``order`` words in all of ``docs`` (column text; null:
+    empty) and store the model. More ``rounds`` need less disk and read the texts more often;
+    texts of less than ``round_bytes`` a round take fewer."""
+    if order < 1:
+        raise ValueError("order must be at least 1")
     texts = docs.select(text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, folder = 1 + size // shard_bytes, scratch_folder(docs.sparkSession)
-    pairs = texts.mapInArrow(_count_pairs(shards), _PAIRS).repartition(shards, "shard").sortWithinPartitions("shard")
-    words = stored(pairs.mapInArrow(_write_pairs(folder, shards), _WORDS))
-    found = [words.agg(*(F.sum(f"n{k}") for k in (1, 2, 3, 4)), F.sum("total")).first()]
-    sent = words.select("shard", "words", "before", "counts").repartition(shards, "shard").sortWithinPartitions("shard")
-    found.append(sent.mapInArrow(_write_words(folder), _SUMS).agg(*(F.sum(c.split()[0]) for c in _SUMS.split(", "))).first())
-    (*pair_kinds, _), (*word_kinds, pairs_seen, tokens, vocabulary) = ([v or 0 for v in row] for row in found)
-    taken = discounts(*word_kinds)
-    more = vocabulary - word_kinds[0] - word_kinds[1]
-    unseen = float(taken[1:] @ [word_kinds[0], word_kinds[1], more]) / pairs_seen if pairs_seen else 1.0
-    return Model(folder, shards, discounts(*pair_kinds), taken, unseen, pairs_seen, tokens, vocabulary)
-
-
-def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
-    """Score every text by a model of those where ``learns`` holds.
+    rounds = min(rounds, 1 + size // round_bytes)
+    shards, folder = 1 + size // (rounds * shard_bytes), scratch_folder(docs.sparkSession)
+    by = ["level", "shard"]
+    dealt = lambda rows: rows.repartition(order * shards, *by).sortWithinPartitions(*by)
+    sums = np.zeros((order, 7), np.int64)
+    for turn in range(rounds):
+        counts = dealt(texts.mapInArrow(_count(order, shards, rounds, turn), _COUNTS))
+        totals = dealt(counts.mapInArrow(_write_counts(folder, shards, turn), _TOTALS))
+        found = stored(totals.mapInArrow(_write_totals(folder, turn), _SUMS))
+        for level, *row in found.groupBy("level").agg(*(F.sum(c.split()[0]) for c in _SUMS.split(", ")[1:])).collect():
+            sums[level - 1] += row
+    n1, n2, _, _, total, tokens, words = sums[0].tolist()
+    taken = [discounts(*row[:4]) for row in sums.tolist()]
+    unseen = float(taken[0][1:] @ [n1, n2, words - n1 - n2]) / total if total else 1.0
+    return Model(folder, shards, rounds, taken, unseen, total, tokens, words)
+
+
+def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
+    """Score every text by a model of those where ``learns`` holds. It predicts each token
+    from up to ``order`` - 1 words before it.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Tokens are the words,
     A-Z lower-cased, then one end. Returns per row: doc_id, held_out (not learnt from),
@@ -250,7 +347,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     by word frequencies, one added to each count) and score (by the model). A null text is
     empty and has only its end; with nothing to learn from, all tokens are equally likely."""
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), (~learns).alias("held_out"))
-    model = train(docs.where(~F.col("held_out")))
+    model = train(docs.where(~F.col("held_out")), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.chat_windows import format_conversations, read_conversations
 from strata.llm.exact_duplicates import exact_duplicates
-from strata.llm.kneser_ney import score_texts
+from strata.llm.kneser_ney import discounts, score_texts, train
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_documents, pack_histogram
 from strata.llm.personal_data import find_personal_data
@@ -146,6 +147,51 @@ def test_language_model_sums_to_one(documents):
     assert all(r.score < 0 for r in found.values())
 
 
+def plain_kneser_ney(texts, order):
+    """Chance of a word after a context, straight from the definition."""
+    lines = [["<s>", *(t or "").split(), "</s>"] for t in texts]
+    raw = [Counter(tuple(x[i - k + 1 : i + 1]) for x in lines for i in range(max(1, k - 1), len(x))) for k in range(1, order + 1)]
+    kept = []
+    for k in range(order):
+        longer = Counter(g[1:] for g in raw[k + 1]) if k + 1 < order else {}
+        kept.append({g: n if k + 1 == order or g[0] == "<s>" else longer[g] for g, n in raw[k].items()})
+    taken = [discounts(*(sum(n == j for n in level.values()) for j in (1, 2, 3, 4))) for level in kept]
+
+    def chance(context, word):
+        level = kept[len(context)]
+        after = [n for g, n in level.items() if g[:-1] == context]
+        lower = chance(context[1:], word) if context else 1 / (len(kept[0]) + 1)
+        if not after:
+            return lower
+        off = taken[len(context)]
+        n = level.get((*context, word), 0)
+        return (max(n - off[min(n, 3)], 0) + sum(off[min(m, 3)] for m in after) * lower) / sum(after)
+
+    return chance
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_matches_its_definition(documents, order):
+    texts = [" ".join(random.Random(i).choices("abcdefg", [9, 7, 5, 3, 2, 1, 1], k=i % 14)) for i in range(60)] + [None, "a"]
+    asked = ["a b a b c", "c b a", "g g unseen a b", "", "f"]
+    rows = [*enumerate(texts), *((100 + i, t) for i, t in enumerate(asked))]
+    found = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") < 100, order).collect()}
+    chance = plain_kneser_ney(texts, order)
+    for i, text in rows:
+        line = ["<s>", *(text or "").split(), "</s>"]
+        expected = sum(np.log10(chance(tuple(line[max(0, k - order + 1) : k]), line[k])) for k in range(1, len(line)))
+        assert found[i] == pytest.approx(expected)
+
+
+def test_language_model_in_rounds_and_shards(documents):
+    texts = ["a " * 700, *(prose(i, 50) for i in range(40))]
+    docs = documents(list(enumerate(texts)))
+    whole, cut = train(docs), train(docs, round_bytes=1000, shard_bytes=300)
+    assert (whole.rounds, whole.shards) == (1, 1) and cut.rounds > 1 and cut.shards > 1
+    for one, other in zip(whole.score(pa.array(texts)), cut.score(pa.array(texts))):
+        assert one == pytest.approx(other)
+
+
 def test_personal_data(documents):
     # Invented addresses and numbers.
     text = "Mail jo.x@mail.example.com, call +1 (555) 555-0100 or see 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111."
