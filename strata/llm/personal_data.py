@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import text_or_empty
+from strata.llm.shared import stored, text_or_empty
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[int, int]
@@ -186,32 +186,35 @@ def _disturbed(text: str, spans: list[tuple[str, int, int]], mark: str) -> tuple
 
 
 def learn(docs: DataFrame, most: int = 400) -> Weights:
-    """Learn from at most ``most`` regions of ``docs``, the same ones on each run."""
+    """Learn from at most ``most`` regions of ``docs`` in which the patterns find each kind,
+    and as many in which they find none, the same ones on each run. So a kind has examples
+    however rare it is among all regions."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch["text"].to_pylist():
-                found += [text[a:b] for a, b in regions(text) if b - a <= 100]
-            yield pa.RecordBatch.from_pydict({"region": pa.array(found, pa.string())})
+            found = {text[a:b] for text in batch["text"].to_pylist() for a, b in regions(text) if b - a <= 100}
+            rows = [(region, kind) for region in found for kind in [k for k, own in pattern_spans(region).items() if own] or ["none"]]
+            yield pa.RecordBatch.from_pydict({"region": pa.array([r for r, _ in rows], pa.string()), "kind": pa.array([k for _, k in rows], pa.string())})
 
-    rows = docs.select("text").mapInArrow(sample, "region string").distinct().orderBy(F.xxhash64("region"), "region").limit(most).collect()
+    known = stored(docs.select("text").mapInArrow(sample, "region string, kind string").distinct().withColumn("place", F.xxhash64("region")))
+    chosen = {(r.place, r.region) for kind in [*KINDS, "none"] for r in known.where(F.col("kind") == kind).orderBy("place", "region").limit(most).collect()}
     examples = []
-    for i, (text,) in enumerate(rows):
+    for i, (_, text) in enumerate(sorted(chosen)):
         spans = [(kind, a, b) for kind, own in pattern_spans(text).items() for a, b in own]
         examples += [(text, spans), _disturbed(text, spans, ("***", " |", "!!", "$$$")[i % 4])]
     return fit(examples)
 
 
-def find_personal_data(docs: DataFrame, margin: float = 3.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, margin: float = 3.0, most: int = 400) -> DataFrame:
     """Find personal data in every text.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); other columns are ignored. Returns
     per row: doc_id, pattern_spans and spans, each an array of (kind, start, end) in
     characters, by kind and start. ``spans`` has the patterns' finds and those of the random
-    field that overlap none of them and score at least ``margin``."""
+    field that overlap none of them and score at least ``margin``. The field learns from at most
+    ``most`` regions for each kind, and as many without personal data."""
     mentions = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    weights = learn(mentions.where("text rlike '[0-9@]'"))
+    weights = learn(mentions.where("text rlike '[0-9@]'"), most)
     kind = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -202,6 +202,18 @@ def test_personal_data(documents):
     assert found[5] == [("email", 2, 8), ("email", 8, 16)]
 
 
+def test_rare_personal_data_is_learnt(documents):
+    # Invented phone numbers among many dates; the last one has stray marks, made up for the test.
+    draw = random.Random(4)
+    dates = [(i, f"on {1900 + i % 150}-{1 + i % 12:02}-{1 + i % 28:02} v{i}.{i % 7} came") for i in range(20_000)]
+    phones = [(30_000 + i, f"call +1 (555) 555-{draw.randrange(10_000):04} now") for i in range(12)]
+    broken = "call +1*** (555)*** 555-0199*** now"
+    found = {r.doc_id: r for r in find_personal_data(documents([*dates, *phones, (50_000, broken)])).collect()}
+    assert not found[50_000].pattern_spans
+    assert [s.kind for s in found[50_000].spans] == ["phone"]
+    assert sum(len(found[i].spans) for i, _ in dates) == 0
+
+
 def test_conversations_read_back(spark, word_tokenizer):
     # Invented turns; some hold control strings.
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|im_end|>"
