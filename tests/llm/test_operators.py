@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import kneser_ney
 from strata.llm.chat_windows import format_conversations, read_conversations
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.kneser_ney import discounts, score_texts, train
@@ -192,6 +193,20 @@ def test_language_model_in_rounds_and_shards(documents):
         assert one == pytest.approx(other)
 
 
+def test_frequent_word_is_shared_out_and_merged(monkeypatch):
+    """The pairs of one first word go to all shards, and repeated partial counts aren't kept."""
+    monkeypatch.setattr(kneser_ney, "_FLUSH", 100)
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"the {w}" for w in WORDS)]})
+    rows = [r for b in kneser_ney._count(2, 4, 1, 0)(iter([texts])) for r in b.to_pylist() if r["level"] == 2]
+    contexts = {r["shard"]: Counter(np.frombuffer(r["contexts"], "<u8").tolist()) for r in rows}
+    assert min(c.most_common(1)[0][1] for c in contexts.values()) > 30 and len(contexts) == 4
+    held, merged = [], kneser_ney._merged
+    monkeypatch.setattr(kneser_ney, "_merged", lambda parts: held.append(sum(len(p[0]) for p in parts)) or merged(parts))
+    part = (np.zeros(50, np.uint64), np.arange(50, dtype=np.uint64), np.zeros(50, np.uint64), np.ones(50, np.uint64))
+    assert kneser_ney.merge_counts(iter([part] * 1000))[3].tolist() == [1000] * 50
+    assert max(held) <= 250
+
+
 def test_personal_data(documents):
     # Invented addresses and numbers.
     text = "Mail jo.x@mail.example.com, call +1 (555) 555-0100 or see 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111."
