@@ -43,7 +43,9 @@ class TokenPairs:
     Each distinct word is encoded once and then looked up, as long as the words known
     take no more than ``most_bytes``; then it starts anew."""
 
-    def __init__(self, a_path: str, b_path: str, most_bytes: int = 1 << 26):
+    def __init__(self, a_path: str, b_path: str, most_bytes: int = 1 << 27):
+        # Spark's tasks keep all cores busy, so the tokenizer needn't start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(a_path)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
