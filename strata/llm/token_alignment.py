@@ -7,8 +7,10 @@ Which ids of one vocabulary stand for which of the other is counted over the cor
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -16,15 +18,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from strata.llm.shared import map_shared, scratch_folder, stored, text_or_empty, write_shared
 from strata.llm.text import slices
 
 #: No token of either kind spans a word's end and the space after it.
 _NEXT_WORD = re.compile(r"(?<=\S) ")
+#: How byte-level tokenizers cut a text before they merge.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 _PAIR = np.int64(1 << 32)
 
@@ -37,6 +41,35 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def byte_level_vocabulary(path: str) -> list[bytes]:
+    """The bytes of each id of a byte-level tokenizer file; none for special tokens. The
+    file must list its merges by the id they make, as is usual: their ids are their ranks."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    alphabet, special = byte_alphabet(), {t["id"] for t in content["added_tokens"]}
+    vocabulary = content["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in content["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path} doesn't rank its merges by id")
+    tokens = [b""] * (1 + max(vocabulary.values()))
+    for token, i in vocabulary.items():
+        if i not in special:
+            tokens[i] = bytes(alphabet[c] for c in token)
+    return tokens
+
+
+class _Numbers(dict):
+    """Numbers words in the order they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class TokenPairs:
     """Both tokenizers' ids of texts, each text after one space.
 
@@ -44,15 +77,9 @@ class TokenPairs:
     take no more than ``most_bytes``; then it starts anew."""
 
     def __init__(self, a_path: str, b_path: str, most_bytes: int = 1 << 27):
-        # Spark's tasks keep all cores busy, so the tokenizer needn't start threads of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
+        self.a_bytes = byte_level_vocabulary(a_path)
+        self.a = tiktoken.Encoding(a_path, pat_str=BYTE_LEVEL_WORDS, mergeable_ranks={t: i for i, t in enumerate(self.a_bytes) if t}, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        alphabet = byte_alphabet()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
@@ -61,37 +88,50 @@ class TokenPairs:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.size = 0
         self.fits = np.empty(0, bool)
         self.ids = [np.empty(0, np.int32), np.empty(0, np.int32)]
         self.first = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
 
+    def _encode(self, words: list[str]) -> tuple[bool, list[np.ndarray], list[np.ndarray]]:
+        """Whether both tokenizers give the words back, joined by spaces; their ids, and how
+        many belong to each word."""
+        text = " ".join(words)
+        ids = [self.a.encode_to_numpy(" " + text), np.array(self.b.encode(text) if text else [self.space])]
+        sizes = np.array([1 + len(w.encode()) for w in words])
+        whole = (" " + text).encode()
+        fits = all(whole == b"".join([tokens[i] for i in own.tolist()]) for own, tokens in zip(ids, (self.a_bytes, self.b_bytes)))
+        if not fits:
+            return False, [i[:0] for i in ids], [np.zeros(len(words), np.int64)] * 2
+        ends = [np.searchsorted(np.cumsum(length[own]), np.cumsum(sizes)) + 1 for length, own in zip(self.lengths, ids)]
+        return True, ids, [np.diff(e, prepend=0) for e in ends]
+
     def _learn(self, words: list[str]) -> None:
-        texts = [(" " + w).encode() for w in words]
-        a = [e.ids for e in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
-        b = [ids if w else [self.space] for w, ids in zip(words, self.b.encode(words, num_threads=1))]
-        tokens = self.a_bytes, self.b_bytes
-        fits = [t == b"".join([tokens[0][i] for i in x]) == b"".join([tokens[1][i] for i in y]) for t, x, y in zip(texts, a, b)]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.size += 120 * len(texts) + 9 * sum(map(len, texts))
-        self.fits = np.append(self.fits, fits)
-        for side, new in enumerate((a, b)):
-            self.ids[side] = np.append(self.ids[side], np.fromiter(chain.from_iterable(new), np.int32))
-            self.first[side] = np.append(self.first[side], self.first[side][-1] + np.cumsum([*map(len, new)]))
+        """Encode words in runs of a few hundred; where one isn't given back, word by word. A
+        word that ends in white space would run into the next one, so it ends its run."""
+        cuts = sorted({*range(0, len(words), 256), len(words), *(i + 1 for i, w in enumerate(words) if not w or w[-1].isspace())})
+        parts = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            run = self._encode(words[a:b])
+            parts += [(*run, b - a)] if run[0] else [(*self._encode([w]), 1) for w in words[a:b]]
+        self.fits = np.concatenate([self.fits, *(np.full(n, fits) for fits, _, _, n in parts)])
+        for side in (0, 1):
+            self.ids[side] = np.concatenate([self.ids[side], *(ids[side] for _, ids, _, _ in parts)]).astype(np.int32)
+            self.first[side] = np.append(self.first[side], self.first[side][-1] + np.cumsum(np.concatenate([counts[side] for _, _, counts, _ in parts])))
+        self.size += 120 * len(words) + 9 * sum(map(len, words))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Per tokenizer, the ids of all texts and the offsets of each text's first. A text
         that is empty, or that either tokenizer doesn't give back whole, has none."""
-        words = [_NEXT_WORD.split(t) if t else [] for t in texts]
-        missing = set(chain.from_iterable(words)) - self.known.keys()
         if self.size > self.most_bytes:
             self._forget()
-            missing = set(chain.from_iterable(words))
-        if missing:
-            self._learn(sorted(missing))
+        words = [_NEXT_WORD.split(t) if t else [] for t in texts]
         counts = np.array([len(w) for w in words])
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
         text = np.repeat(np.arange(len(texts)), counts)
         spoilt = np.bincount(text[~self.fits[at]], minlength=len(texts)) > 0
         at, text = at[~spoilt[text]], text[~spoilt[text]]
@@ -104,30 +144,32 @@ class TokenPairs:
         return ids, offsets
 
 
-def irregular_groups(a: list[int], b: list[int]) -> list[int]:
-    """The groups of ascending ends ``a`` and ``b`` that aren't one token each, as
-    (first in a, after last in a, first in b, after last in b), one after the other.
+def irregular_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """The groups of two arrays of ascending ends that aren't one token each, as rows
+    (first in a, after last in a, first in b, after last in b).
 
-    Along a one-to-one stretch both lists agree at a fixed shift, so steps of doubling
+    Along a one-to-one stretch both arrays agree at a fixed shift, so steps of doubling
     width are compared at once. Where they part, the end that lags moves on until both
-    meet again, which gives the new shift. Both lists end with the same number."""
-    found: list[int] = []
+    meet again, which gives the new shift. Both arrays end with the same number."""
+    a_bytes, b_bytes = (np.ascontiguousarray(e, np.int64).tobytes() for e in (a_ends, b_ends))
+    a, b = memoryview(a_bytes).cast("q"), memoryview(b_bytes).cast("q")
+    found = array("q")
+    # Places in bytes, eight an end.
     i = j = 0
-    n = len(a)
+    n = len(a_bytes)
     while i < n:
-        if a[i] == b[j]:
-            step = 1
-            while i < n and a[i : i + step] == b[j : j + step]:
-                i, j, step = i + step, j + step, 2 * step
-            if i >= n:
-                break
-            while step > 1:
-                step //= 2
-                if a[i : i + step] == b[j : j + step]:
-                    i, j = i + step, j + step
-            if i >= n:
-                break
-        i0, j0, x, y = i, j, a[i], b[j]
+        step = 32
+        while i < n and a_bytes[i : i + step] == b_bytes[j : j + step]:
+            i, j, step = i + step, j + step, 2 * step
+        while step > 8 and i < n:
+            step //= 2
+            if a_bytes[i : i + step] == b_bytes[j : j + step]:
+                i, j = i + step, j + step
+        if i >= n:
+            break
+        i, j = i // 8, j // 8
+        found.extend((i, j))
+        x, y = a[i], b[j]
         while x != y:
             if x < y:
                 i += 1
@@ -135,9 +177,9 @@ def irregular_groups(a: list[int], b: list[int]) -> list[int]:
             else:
                 j += 1
                 y = b[j]
-        i, j = i + 1, j + 1
-        found += (i0, i, j0, j)
-    return found
+        found.extend((i + 1, j + 1))
+        i, j = 8 * i + 8, 8 * j + 8
+    return np.array(found, np.int64).reshape(-1, 4)[:, [0, 2, 1, 3]]
 
 
 def _sizes(n: int, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,11 +204,11 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = TokenPairs(a_path, b_path)
         for batch in batches:
-            for some in slices(batch):
+            for some in slices(batch, size=1 << 20):
                 ids, offsets = pairs.encode(some["text"].to_pylist())
                 # All texts together are one text: both tokenizers end a token where a text ends.
                 ends = [np.cumsum(length[own]) for length, own in zip(pairs.lengths, ids)]
-                odd = np.array(irregular_groups(*(e.tolist() for e in ends)), np.int64).reshape(-1, 4)
+                odd = irregular_groups(*ends)
                 lists = [pa.ListArray.from_arrays(o.astype(np.int32), own) for o, own in zip(offsets, ids)]
                 for side in (0, 1):
                     first, sizes = _sizes(len(ids[side]), odd[:, 2 * side], odd[:, 2 * side + 1])
@@ -182,7 +224,7 @@ def _values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _parts(batch: pa.RecordBatch, tokens: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut a batch of aligned documents into runs of about so many tokens."""
     ends = _values(batch["a_ids"])[1][1:]
     start = 0

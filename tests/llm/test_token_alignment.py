@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -85,6 +86,6 @@ def test_irregular_groups_match_common_ends():
             for end in common:
                 group = [a.index(x) for x in a if low < x <= end], [b.index(x) for x in b if low < x <= end]
                 if len(group[0]) + len(group[1]) > 2:
-                    want += [group[0][0], group[0][-1] + 1, group[1][0], group[1][-1] + 1]
+                    want.append([group[0][0], group[0][-1] + 1, group[1][0], group[1][-1] + 1])
                 low = end
-            assert irregular_groups(a, b) == want
+            assert irregular_groups(np.array(a), np.array(b)).tolist() == want
