@@ -11,7 +11,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -191,16 +191,10 @@ def _sizes(n: int, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, n
     return first, np.diff(first, append=n).astype(np.int32)
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """Encode each text by a byte-level tokenizer file (A) and a sentencepiece model (B)
-    and group the tokens that cover the same bytes.
+_COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A is given the text
-    after one space, which B adds by itself. Returns one row per input row: doc_id, a_ids
-    and b_ids, and the number of ids of each group, a_sizes and b_sizes. Strings of special
-    tokens count as text. A text that is null, empty or not given back whole by both has
-    empty lists; rows with the same id are independent. An empty table gives no rows."""
 
+def _align(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = TokenPairs(a_path, b_path)
         for batch in batches:
@@ -213,30 +207,65 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 for side in (0, 1):
                     first, sizes = _sizes(len(ids[side]), odd[:, 2 * side], odd[:, 2 * side + 1])
                     lists.append(pa.ListArray.from_arrays(np.searchsorted(first, offsets[side]).astype(np.int32), sizes))
-                yield pa.RecordBatch.from_arrays([some["doc_id"], *lists], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                yield pa.RecordBatch.from_arrays([some["doc_id"], *lists], ["doc_id", *_COLUMNS])
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(align, _ALIGNED)
+    return align
 
 
-def _values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and the offsets of each row's first."""
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return lists.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
+def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Encode each text by a byte-level tokenizer file (A) and a sentencepiece model (B)
+    and group the tokens that cover the same bytes.
 
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A is given the text
+    after one space, which B adds by itself. Returns one row per input row: doc_id, a_ids
+    and b_ids, and the number of ids of each group, a_sizes and b_sizes. Strings of special
+    tokens count as text. A text that is null, empty or not given back whole by both has
+    empty lists; rows with the same id are independent. An empty table gives no rows."""
+    return _texts(docs).mapInArrow(_align(a_path, b_path), _ALIGNED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
+def _packed(a_path: str, b_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Align texts, each document's four lists compressed into one value. Spark hands over
+    thousands of rows at once, which as plain lists take several times their texts' size."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _align(a_path, b_path)(batches):
+            lists = [_values(batch[c]) for c in _COLUMNS]
+            whole = [np.concatenate([v[o[i] : o[i + 1]] for v, o in lists]).tobytes() for i in range(batch.num_rows)]
+            sizes = [pa.array(np.diff(o), pa.int64()) for _, o in lists[:3]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *sizes, pa.array([pa.compress(w, "zstd", asbytes=True) for w in whole], pa.binary())], ["doc_id", "n_a", "n_b", "n_groups", "lists"])
 
-def _parts(batch: pa.RecordBatch, tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Cut a batch of aligned documents into runs of about so many tokens."""
-    ends = _values(batch["a_ids"])[1][1:]
+    return pack
+
+
+def _unpacked(batch: pa.RecordBatch, tokens: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The aligned documents of a packed batch, about so many tokens at a time."""
+    counts = np.stack([batch[c].to_numpy() for c in ("n_a", "n_b", "n_groups", "n_groups")])
+    ends = np.cumsum(counts[0])
     start = 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + tokens, "right")))
-        yield batch.slice(start, stop - start)
+        own = counts[:, start:stop]
+        whole = [np.frombuffer(pa.decompress(v, int(4 * n), "zstd"), np.int32) for v, n in zip(batch["lists"][start:stop].to_pylist(), own.sum(0))]
+        parts = zip(*(np.split(w, np.cumsum(n)[:-1]) for w, n in zip(whole, own.T)))
+        lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), np.concatenate(p)) for n, p in zip(own, parts)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], *lists], ["doc_id", *_COLUMNS])
         start = stop
 
 
+def _values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and the offsets of each row's first."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Every pair of an A and a B token in the same group, as one number, and its row."""
-    (a_ids, _), (b_ids, _), (a_sizes, groups), (b_sizes, _) = (_values(batch[c]) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    (a_ids, _), (b_ids, _), (a_sizes, groups), (b_sizes, _) = (_values(batch[c]) for c in _COLUMNS)
     made = a_sizes.astype(np.int64) * b_sizes
     group = np.repeat(np.arange(len(made)), made)
     nth = np.arange(len(group)) - np.repeat(np.cumsum(made) - made, made)
@@ -246,12 +275,12 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return a * _PAIR + b, np.searchsorted(groups, group, "right") - 1
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
+def _count_links(packed: DataFrame) -> DataFrame:
     """How many documents link each pair of ids: pair (A id * 2**32 + B id) and docs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in _parts(batch):
+            for some in _unpacked(batch):
                 pairs, rows = _links(some)
                 order = np.argsort(pairs, kind="stable")
                 pairs, rows = pairs[order], rows[order]
@@ -259,7 +288,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
                 distinct, docs = np.unique(pairs[new], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(docs.astype(np.int64))], ["pair", "docs"])
 
-    return aligned.mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
+    return packed.mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
 
 
 def _write_counts(counts: DataFrame, folder: str) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -305,7 +334,7 @@ def _written(ids: np.ndarray, after: np.ndarray, offsets: np.ndarray) -> list[st
 
 def _groups(batch: pa.RecordBatch) -> list[str]:
     """Each document's groups, such as ``5,8|3;7|1,2``."""
-    columns = [_values(batch[c]) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
+    columns = [_values(batch[c]) for c in _COLUMNS]
     (a, a_rows), (b, b_rows), (a_sizes, _), (b_sizes, _) = columns
     a_ends, b_ends = np.cumsum(a_sizes, dtype=np.int64), np.cumsum(b_sizes, dtype=np.int64)
     ids, after = np.empty(len(a) + len(b), np.int32), np.full(len(a) + len(b), ord(","), np.uint8)
@@ -316,20 +345,21 @@ def _groups(batch: pa.RecordBatch) -> list[str]:
     return _written(ids, after, a_rows + b_rows)
 
 
-def link_statistics(aligned: DataFrame) -> DataFrame:
-    """Weigh the links of aligned documents by how many documents have the same.
+def link_statistics(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Align the tokens of documents as ``align_tokens`` does, and weigh their links by how
+    many documents have the same.
 
-    A link is an A and a B token of one group. Returns per row: doc_id, n_a, n_b,
+    A link is an A and a B token of one group. Returns per input row: doc_id, n_a, n_b,
     n_groups, n_links, n_best (links whose pair of ids is, ties included, the most common
     one of its A id), count_sum (the documents that have each link's pair, summed up) and
-    groups, the ids as text (``5,8|3;7|1,2``). ``aligned`` is read twice: store it first."""
-    folder = scratch_folder(aligned.sparkSession)
-    firsts, names, most = _write_counts(count_links(aligned), folder)
+    groups, the ids as text (``5,8|3;7|1,2``)."""
+    packed = stored(_texts(docs).mapInArrow(_packed(a_path, b_path), "doc_id long, n_a long, n_b long, n_groups long, lists binary"))
+    firsts, names, most = _write_counts(stored(_count_links(packed)), scratch_folder(docs.sparkSession))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = [map_shared(name, np.int64).reshape(2, -1) for name in names]
         for batch in batches:
-            for some in _parts(batch):
+            for some in _unpacked(batch):
                 pairs, rows = _links(some)
                 distinct, back = np.unique(pairs, return_inverse=True)
                 edges = [*np.searchsorted(distinct, firsts), len(distinct)]
@@ -344,7 +374,7 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
                 names_ = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
                 yield pa.RecordBatch.from_arrays([some["doc_id"], *(pa.array(c, pa.int64()) for c in columns), pa.array(_groups(some), pa.string())], names_)
 
-    return aligned.mapInArrow(weigh, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    return packed.mapInArrow(weigh, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
 def document_alignment(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
@@ -352,6 +382,6 @@ def document_alignment(spark: SparkSession, base: str, tokenizers: str | None =
     is the folder of tokenizer files, by default that of TOKENIZER_DIR."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    aligned = stored(align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+    found = link_statistics(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return link_statistics(aligned).withColumn("groups_sha256", digest).drop("groups")
+    return found.withColumn("groups_sha256", digest).drop("groups")

@@ -3,13 +3,13 @@
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from strata.llm.shared import stored
 from strata.llm.token_alignment import align_tokens, byte_alphabet, irregular_groups, link_statistics
 
 TEXTS = [None, "", " ", "a", " a  b ", "tab\t x \n\n  y", "naïve café — 東京タワー 🎉", "under▁score", "<|endoftext|> it's <s> </s>", "x" * 3000, "\x1c \xa0 b", "the cat sat on the mat. " * 40, "thoningin eaenat ouat onenti thheingble", "line one\nline two\r\n  indented", "1234567 89.5%"]
@@ -55,8 +55,8 @@ def plain_groups(files, texts):
 def test_alignment_matches_whole_texts(documents, files):
     rng = random.Random(3)
     texts = TEXTS + ["".join(rng.choices(["a", "the", " ", "  ", "\n", "é", "ing", ".", "Th", "12"], k=60)) for _ in range(60)] + ["a"]
-    aligned = stored(align_tokens(documents(list(enumerate(texts))).repartition(3), *files))
-    found = {r.doc_id: r for r in link_statistics(aligned).collect()}
+    table = documents(list(enumerate(texts))).repartition(3)
+    found = {r.doc_id: r for r in link_statistics(table, *files).collect()}
     want = list(plain_groups(files, texts))
     links = [[(x, y) for left, right in groups for x in left for y in right] for groups in want]
     docs = Counter(pair for own in links for pair in set(own))
@@ -64,6 +64,9 @@ def test_alignment_matches_whole_texts(documents, files):
     for (x, _), n in docs.items():
         most[x] = max(most[x], n)
     assert len(found) == len(texts)
+    for r in align_tokens(table, *files).collect():
+        left, right = iter(r.a_ids), iter(r.b_ids)
+        assert [([*islice(left, n)], [*islice(right, m)]) for n, m in zip(r.a_sizes, r.b_sizes)] == want[r.doc_id]
     for doc, (groups, own) in enumerate(zip(want, links)):
         r = found[doc]
         assert r.groups == ";".join(",".join(map(str, left)) + "|" + ",".join(map(str, right)) for left, right in groups), texts[doc]
@@ -73,7 +76,7 @@ def test_alignment_matches_whole_texts(documents, files):
 
 
 def test_alignment_of_no_documents(documents, files):
-    assert link_statistics(stored(align_tokens(documents([]), *files))).count() == 0
+    assert link_statistics(documents([]), *files).count() == 0
 
 
 def test_irregular_groups_match_common_ends():
