@@ -36,11 +36,6 @@ def publish_csv(df: DataFrame, root: str) -> str | None:
     return publish_snapshot(df.coalesce(1), root, fmt="csv", skip_empty=False, options={"header": True})
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
-    """JSON Lines with explicit nulls kept."""
-    df.write.mode(mode).option("ignoreNullFields", False).json(path)
-
-
 def new_version_name(now: datetime | None = None) -> str:
     """A sortable, unique version folder name: UTC time then a random suffix."""
     t = (now or datetime.now(timezone.utc)).strftime("%Y%m%dT%H%M%S%fZ")
@@ -124,6 +119,41 @@ def read_snapshot(spark: SparkSession, root: str, fmt: str = "parquet", schema:
     return reader.load(path)
 
 
+def ensure_table(spark: SparkSession, database: str, table: str, schema: str, folder: str) -> None:
+    """Create a namespace and an empty typed table in it, unless they exist. The versions
+    of the table's rows will lie below ``folder``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({schema}) USING parquet LOCATION '{folder}/v=empty'")
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds the current version of a table."""
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return detail["data_type"]
+
+
+def stage_version(df: DataFrame, name: str) -> str:
+    """Write ``df``, typed as the catalog table ``name``, beside the table's current version
+    and return its path. The table doesn't change, so the rows can be checked first."""
+    spark = df.sparkSession
+    path = f"{table_folder(spark, name).rsplit('/', 1)[0]}/{new_version_name()}"
+    df.select(*(F.col(f.name).cast(f.dataType) for f in spark.table(name).schema)).write.parquet(path)
+    return path
+
+
+def switch_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let a catalog table's name stand for the version at ``path``. Queries that already
+    read the version before go on with it, as its files stay."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the whole content of a catalog table, by nothing if ``df`` is empty."""
+    return switch_table(df.sparkSession, name, stage_version(df, name))
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint directory (the cluster's
     shared folder) for jobs that must write and read back intermediate tables."""

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.quality import ConstraintViolation
 from strata.plans import catalogue as C
 from strata.plans import catalogue_load as CL
 from strata.sources.sinks import publish_snapshot, read_snapshot
@@ -51,18 +52,51 @@ def test_resumable_landing_survives_stops(spark, sf001, root):
     assert ids == list(range(ids[0], ids[0] + len(ids)))
 
 
-def test_daily_load_is_idempotent(spark, sf001, root):
+def test_daily_load_is_idempotent_and_read_by_name(spark, sf001, root):
     names = ["game_pages", "load_runs", "bronze_games", "bronze_genres", "bronze_platforms", "silver_games"]
     tables = [read_table(spark, sf001, n) for n in names]
-    first = _rows(CL.catalogue_daily_load(spark, *tables, root).top_rated)
-    appended = spark.read.parquet(os.path.join(root, "bronze", "games")).count()
-    second = CL.catalogue_daily_load(spark, *tables, root)
-    assert _rows(second.top_rated) == first
-    assert spark.read.parquet(os.path.join(root, "bronze", "games")).count() == appended
+    prefix = f"t{uuid.uuid4().hex[:6]}_"
+    CL.init_layer_tables(spark, root, prefix)
+    first = _rows(CL.catalogue_daily_load(spark, *tables, root, prefix=prefix).top_rated)
+    published = _rows(CL.published_tables(spark, prefix))
+    second = CL.catalogue_daily_load(spark, *tables, root, prefix=prefix)
+    CL.init_layer_tables(spark, root, prefix)
+    assert _rows(second.top_rated) == first == _rows(spark.sql(f"SELECT * FROM {prefix}gold.gold_top_rated_games"))
+    assert _rows(CL.published_tables(spark, prefix)) == published
     assert second.landing.first()["inserted"] == 0
     kpis = second.kpis.first()
     assert kpis["games"] == sum(first.values())
     assert sum(r["games"] for r in second.histogram.collect()) == kpis["games"]
+    bridge, popularity = C.game_platform_bridge, C.q_platform_popularity(spark, sf001).count()
+    appended = C.q_append_new_games(spark, sf001).drop("ingested_at")
+    bronze = tables[2].drop("ingested_at").unionByName(appended).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    games = C.games_silver_upsert(bronze, tables[5])
+    want = [
+        ("bronze", "bronze_games", bronze.count()),
+        ("bronze", "bronze_genres", tables[3].count()),
+        ("bronze", "bronze_platforms", tables[4].count()),
+        ("silver", "silver_games", games.count()),
+        ("silver", "silver_genres", C.q_genres_silver(spark, sf001).count()),
+        ("silver", "silver_platforms", C.q_platforms_silver(spark, sf001).count()),
+        ("silver", "silver_game_platforms", bridge(bronze).count()),
+        ("gold", "gold_top_rated_games", C.reliable_games(games).count()),
+        ("gold", "gold_genre_summary", C.q_genre_summary(spark, sf001).count()),
+        ("gold", "gold_platform_summary", C.q_platform_summary(spark, sf001).count()),
+        ("gold", "gold_platform_game_counts", popularity),
+    ]
+    assert published == Counter(want)
+
+
+def test_broken_key_stops_the_load_before_any_table_changes(spark, root):
+    """Two stored games share a surrogate id; all rows are made up for the test."""
+    bronze = spark.createDataFrame([], CL.BRONZE_SCHEMA)
+    games = spark.createDataFrame([(1, 10, "a", None, None, None, None), (1, 11, "b", None, None, None, None)], CL.SILVER_GAMES_SCHEMA)
+    pages = spark.createDataFrame([(1, 1, 1, None, 200, '{"results": [{"id": 5, "name": "new"}]}')], "page_id BIGINT, run_id BIGINT, page_no INT, fetched_at TIMESTAMP, status INT, body STRING")
+    runs = spark.sql("SELECT 1L run_id, 'games' dataset, timestamp'2026-01-01' started_at, timestamp'2026-01-01' finished_at, CAST(null AS INT) max_records")
+    prefix = f"t{uuid.uuid4().hex[:6]}_"
+    with pytest.raises(ConstraintViolation, match="unique"):
+        CL.catalogue_daily_load(spark, pages, runs, bronze, bronze, bronze, games, root, prefix=prefix)
+    assert {r.rows for r in CL.published_tables(spark, prefix).collect()} == {0}
 
 
 def test_layer_tables_are_idempotent(spark, root):
@@ -71,5 +105,5 @@ def test_layer_tables_are_idempotent(spark, root):
     CL.init_layer_tables(spark, root, prefix)
     described = CL.describe_layer_tables(spark, prefix)
     tables = {(r["layer"], r["table_name"]) for r in described.collect()}
-    assert ("silver", "games") in tables and ("gold", "platform_game_counts") in tables
+    assert ("silver", "silver_games") in tables and ("gold", "gold_platform_game_counts") in tables
     assert described.where("rows > 0").count() == 0
