@@ -60,6 +60,12 @@ def last_per_key(
     return _pick(df, keys, order, F.max, keep, where)
 
 
+def any_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, whichever comes first: for copies that are all alike. Cheaper than
+    choosing by an order, as nothing is compared."""
+    return df.dropDuplicates(list(keys))
+
+
 def rows_where(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
     """The rows satisfying ``condition``, projected to ``columns``.
 

@@ -120,3 +120,27 @@ def rank_descending(df: DataFrame, score: str, name: str, partitions: int | None
 def number_by(df: DataFrame, order: Sequence[str | Column], name: str, partitions: int | None = None) -> DataFrame:
     """Position 1, 2, ... in ``order`` (a unique ordering); alias of :func:`dense_index`."""
     return dense_index(df, order, name, partitions)
+
+
+def number_runs(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Number each key's runs of neighbouring rows with equal ``values``: 1, 2, ...
+
+    Neighbours follow ``order``, which identifies a key's rows; two nulls are equal, and
+    values that come back later are a new run. The rows are range-partitioned, so a key with
+    very many of them is shared out. Each partition compares its first row with the last one
+    of the partition before, and run numbers go on from those of the key's earlier partitions.
+    """
+    cols = [F.col(key), *(F.col(c) for c in order)]
+    row = F.struct(key, *values)
+    tagged = _ranged(df, cols, _num_partitions(df, partitions)).withColumn("_strata_row", row)
+    last = tagged.groupBy(_PART).agg(F.max_by("_strata_row", _POS).alias("_strata_last"))
+    # One row per partition, so these two windows hold small tables only.
+    last = last.select(_PART, F.lag("_strata_last").over(Window.orderBy(_PART)).alias("_strata_border"))
+    previous = F.coalesce(F.lag("_strata_row").over(Window.partitionBy(_PART).orderBy(_POS)), F.when(F.col(_POS) == 0, F.col("_strata_border")))
+    marked = tagged.join(F.broadcast(last), _PART).withColumn("_strata_new", (~F.col("_strata_row").eqNullSafe(previous)).cast("int"))
+    runs = marked.groupBy(_PART, key).agg(F.sum("_strata_new").alias(_W))
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(_PART, key, F.coalesce(F.sum(_W).over(earlier), F.lit(0)).alias(_OFF))
+    within = Window.partitionBy(_PART, key).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = marked.withColumn(name, F.sum("_strata_new").over(within)).join(runs, [_PART, key])
+    return numbered.withColumn(name, F.col(name) + F.col(_OFF)).select(*df.columns, name)

@@ -24,10 +24,10 @@ from strata.functions.dates import parse_iso_date
 from strata.operators.dedupe import first_per_key, last_per_key, rows_where
 from strata.operators.keys import assign_ids, max_or_zero, new_keys, upsert
 from strata.operators.measures import equal_width_histogram
-from strata.operators.ordering import number_by, rank_descending
+from strata.operators.ordering import number_by, number_runs, rank_descending
 from strata.operators.quality import constraint_report, key_tests
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
-from strata.sources.sinks import scratch_folder, write_parquet
+from strata.sources.sinks import publish_anew, scratch_folder, write_parquet
 from strata.sources.tables import read_table, row_counts
 
 DEFAULT_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
@@ -271,6 +271,29 @@ def dimension_parquet_export(bronze: DataFrame) -> DataFrame:
     return first_per_key(ok, ["id"], ["bronze_id"], keep=["name", "slug"])
 
 
+VERSION_VALUES = ["name", "rating", "ratings_count", "released"]
+
+
+def game_change_history(bronze: DataFrame) -> DataFrame:
+    """Every version of each game's values, from all its accepted landings.
+
+    Landings go by ingested_at, then bronze id; those without a time are left out. A
+    version ends when a value changes, and one that returns is a new version. Output:
+    api_id, version (1, 2, ...), the values, valid_from, valid_to (the next version's
+    valid_from, null for the last) and landings, the rows that carried it."""
+    accepted = F.col("reason").isNull() & F.col("ingested_at").isNotNull()
+    landings = rows_where(parse_game_rows(bronze), accepted, ["api_id", "ingested_at", "bronze_id", *VERSION_VALUES])
+    numbered = number_runs(landings, "api_id", ["ingested_at", "bronze_id"], VERSION_VALUES, "version")
+    versions = numbered.groupBy("api_id", "version").agg(
+        *(F.first(c).alias(c) for c in VERSION_VALUES), F.min("ingested_at").alias("valid_from"), F.count(F.lit(1)).alias("landings")
+    )
+    versions = versions.checkpoint(eager=True)
+    following = versions.select("api_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["api_id", "version"], "left").select(
+        "api_id", "version", *VERSION_VALUES, "valid_from", "valid_to", "landings"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Marts
 
@@ -513,6 +536,10 @@ def q_replay_silver_upserts(spark: SparkSession, base: str) -> DataFrame:
     return replay_silver_upserts(_t(spark, base, "bronze_games"), _t(spark, base, "silver_games"))
 
 
+def q_game_change_history(spark: SparkSession, base: str) -> DataFrame:
+    return publish_anew(game_change_history(_t(spark, base, "bronze_games")), "silver_game_history")
+
+
 def q_genres_silver(spark: SparkSession, base: str) -> DataFrame:
     return dimension_silver(_t(spark, base, "bronze_genres"))
 

@@ -29,6 +29,8 @@ from strata.functions.dates import (
     parse_dmy_date_strict,
 )
 from strata.functions.values import lookup
+from strata.operators.dedupe import first_per_key, last_per_key
+from strata.operators.intervals import in_force
 from strata.operators.measures import common_keys, count_of_counts, group_share, overlap_share, share_within
 from strata.sources.tables import read_table, table_inventory
 
@@ -212,6 +214,41 @@ def missing_duration_summary(missing: DataFrame) -> DataFrame:
     return shares.select(F.col("value").cast("int").alias("MISSING_DURATION"), "count", "percentage")
 
 
+def missing_spell_placements(missing: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The episode, and so the placement, that each missing spell started from.
+
+    An episode is in force from its start to the day before its end. Of several, the one
+    that started last counts, then the greatest index. Spells without a start date or an
+    episode in force have nulls; every spell has one row."""
+    spells = missing.select("index", "CHILD", parse_dmy_date("MIS_START").alias("MIS_START_dt"))
+    spans = episodes.select(F.col("CHILD").alias("key"), parse_dmy_date("DECOM").alias("day"), parse_dmy_date("DEC").alias("end"), F.col("index").alias("id"))
+    found = in_force(spells.select(F.col("CHILD").alias("key"), F.col("MIS_START_dt").alias("day"), F.col("index").alias("id")), spans)
+    matched = spells.join(found.select(F.col("point").alias("index"), F.col("interval").alias("episode_index")), "index", "left")
+    places = episodes.select(F.col("index").alias("episode_index"), "PLACE")
+    return matched.join(places, "episode_index", "left").select("index", "CHILD", "MIS_START_dt", "episode_index", "PLACE")
+
+
+def looked_after_at_year_end(episodes: DataFrame, header: DataFrame, collection_end: date = COLLECTION_END) -> DataFrame:
+    """Children looked after at each year's end (the day and month of ``collection_end``),
+    up to that date: year, age_band, place, children.
+
+    A child counts once a year, by its latest episode in force that day (by start, then
+    index). The age is taken that day from the birth date in the child's first header row.
+    Each episode is paired with the year ends it covers, and no others."""
+    start, end = parse_dmy_date("DECOM"), parse_dmy_date("DEC")
+    spans = episodes.select("CHILD", "PLACE", "index", start.alias("start"), F.least(F.date_sub(end, 1), F.lit(collection_end)).alias("last"))
+    year_end = lambda year: F.make_date(year, F.lit(collection_end.month), F.lit(collection_end.day))
+    first = F.year("start") + (year_end(F.year("start")) < F.col("start")).cast("int")
+    final = F.year("last") - (year_end(F.year("last")) > F.col("last")).cast("int")
+    years = F.when(first <= final, F.sequence(first, final))
+    covered = spans.where("start is not null").select("CHILD", "PLACE", "index", "start", F.explode(years).alias("year"))
+    latest = last_per_key(covered, ["CHILD", "year"], ["start", "index"], keep=["PLACE"])
+    born = first_per_key(header.select("CHILD", "index", parse_dmy_date("DOB").alias("DOB_dt")), ["CHILD"], ["index"], keep=["DOB_dt"])
+    band = age_band(age_years("DOB_dt", year_end(F.col("year"))), AGE_CUT_POINTS, AGE_LABELS, AGE_ERROR_LABEL)
+    counted = latest.join(born, "CHILD", "left").groupBy("year", band.alias("age_band"), F.col("PLACE").alias("place"))
+    return counted.agg(F.count(F.lit(1)).alias("children"))
+
+
 def cohort_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) -> DataFrame:
     """All cohort measures as one long table: ``measure, year, value, count, percentage``."""
     no_year = F.lit(None).cast("int").alias("year")
@@ -292,6 +329,14 @@ def q_missing_elapsed_days(spark: SparkSession, base: str) -> DataFrame:
     return missing_durations(_t(spark, base, "cla_missing")).select("index", "CHILD", "days")
 
 
+def q_missing_spell_placements(spark: SparkSession, base: str) -> DataFrame:
+    return missing_spell_placements(_t(spark, base, "cla_missing"), _t(spark, base, "cla_episodes"))
+
+
+def q_looked_after_at_year_end(spark: SparkSession, base: str) -> DataFrame:
+    return looked_after_at_year_end(_t(spark, base, "cla_episodes"), _t(spark, base, "cla_header"))
+
+
 def q_episodes_per_child(spark: SparkSession, base: str) -> DataFrame:
     return episodes_per_child(_t(spark, base, "cla_episodes"))
 

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.dedupe import any_per_key
 from strata.operators.matrix import cell_intensity, densify, label_list, pair_counts, pair_grid, to_wide, zero_diagonal
 from strata.operators.sampling import oversample
-from strata.sources.sinks import publish_csv, publish_snapshot, scratch_folder
+from strata.sources.sinks import publish_csv, publish_snapshot, publish_table, scratch_folder
 from strata.sources.tables import read_table
 
 # The zone that draws the most inbound trips, and the share of its trips that
@@ -72,6 +73,41 @@ def flow_matrix_build(trips: DataFrame, zones: DataFrame, out_dir: str | None =
     return long
 
 
+def validated_trips(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trips between two different listed zones, and the unusable ones, whose origin or
+    destination isn't a zone's exact name. Repeated scans of a trip count once in both."""
+    names = zones.where("zone_name is not null").select(F.col("zone_name").alias("_strata_zone"), F.lit(True).alias("_strata_known")).distinct()
+    checked = any_per_key(trips, ["trip_id"])
+    for end in ("origin", "destination"):
+        known = names.select(F.col("_strata_zone").alias(end), F.col("_strata_known").alias(f"_strata_{end}"))
+        checked = checked.join(known, end, "left")
+    usable = F.coalesce(F.col("_strata_origin") & F.col("_strata_destination"), F.lit(False))
+    good = checked.where(usable & (F.col("origin") != F.col("destination")))
+    return good.select(trips.columns), checked.where(~usable).select(trips.columns)
+
+
+def flows_by_hour(counted: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per hour of day (UTC) and ordered pair of zones, zeros included, and their
+    percentage of all: hour, origin, destination, trips, percentage."""
+    # Whole hours since 1970, so the session's time zone doesn't matter.
+    hour = F.pmod(F.floor(F.unix_seconds("started_at") / 3600), F.lit(24)).cast("int")
+    counts = counted.groupBy(hour.alias("hour"), "origin", "destination").agg(F.count(F.lit(1)).alias("trips"))
+    hours = pair_grid(zones, "zone_name").select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "origin", "destination")
+    total = counted.agg(F.count(F.lit(1))).scalar()
+    trips = F.coalesce("trips", F.lit(0))
+    share = F.when(total > 0, 100.0 * trips / total).otherwise(F.lit(0.0))
+    return hours.join(counts, ["hour", "origin", "destination"], "left").select("hour", "origin", "destination", trips.alias("trips"), share.alias("percentage"))
+
+
+def build_flows_by_hour(trips: DataFrame, zones: DataFrame, database: str, root: str) -> DataFrame:
+    """Validate trips and publish three tables in ``database``: rejected_trips,
+    counted_trips (one row per trip) and flows_by_hour, which is returned."""
+    good, unusable = validated_trips(trips, zones)
+    publish_table(unusable, database, "rejected_trips", root)
+    counted = publish_table(good, database, "counted_trips", root)
+    return publish_table(flows_by_hour(counted, zones), database, "flows_by_hour", root)
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
@@ -98,3 +134,8 @@ def q_hub_trip_oversample(spark: SparkSession, base: str) -> DataFrame:
 
 def q_flow_matrix_build(spark: SparkSession, base: str) -> DataFrame:
     return flow_matrix_build(_t(spark, base, "trips"), _t(spark, base, "zones"), scratch_folder(spark, "flows"))
+
+
+def q_validated_flows_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_folder(spark, "hourly-flows")
+    return build_flows_by_hour(_t(spark, base, "trips"), _t(spark, base, "zones"), root.rsplit("/", 1)[1].replace("-", "_"), root)

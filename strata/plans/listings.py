@@ -111,12 +111,14 @@ def _animal_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def _live_flags(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    live = pages.where(F.col("run_id").isNotNull()).join(_animal_runs(runs).select("run_id"), "run_id", "left_semi")
+    return page_flags(live, "$.data", "$.links.next", ["run_id"])
+
+
 def run_page_bounds(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Per finished animals run: ``run_id, first_gap, end_page`` of its live pages."""
-    animal_runs = _animal_runs(runs)
-    live = pages.where(F.col("run_id").isNotNull()).join(animal_runs.select("run_id"), "run_id", "left_semi")
-    flags = page_flags(live, "$.data", "$.links.next", ["run_id"])
-    return walk_bounds(flags, animal_runs)
+    return walk_bounds(_live_flags(pages, runs), _animal_runs(runs))
 
 
 def listing_run_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -236,6 +238,23 @@ def parse_updated(gold: DataFrame) -> DataFrame:
     return gold.select("id", "attributes_updateddate", parse_iso_utc_timestamp(F.col("attributes_updateddate")).alias("updated_at"))
 
 
+def listing_availability(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """When each listing was first and last seen live, and whether it is still offered.
+
+    Output: id, first_seen and last_seen (start times of its first and last run), runs and
+    still_listed, which is false once a later complete run lacked the listing. A run is
+    complete when its walk ended at a page with records and without a next link, so failed,
+    stopped and fallback runs never take a listing away. Records without an id are left out."""
+    key = F.struct("started_at", "run_id")
+    live = J.with_parsed(listing_run_records(pages, runs).where(F.col("source") == LIVE_SOURCE), "record", "_strata_r")
+    seen = live.select(J.get(F.col("_strata_r"), "$.id", "string").alias("id"), key.alias("run")).where("id is not null").distinct()
+    complete = _live_flags(pages, runs).join(run_page_bounds(pages, runs), "run_id").where("page_no = end_page and end_page < first_gap and n > 0")
+    last_complete = _animal_runs(runs).join(complete.select("run_id"), "run_id", "left_semi").agg(F.max(key)).scalar()
+    listings = seen.groupBy("id").agg(F.min("run").alias("first"), F.max("run").alias("last"), F.count(F.lit(1)).alias("runs"))
+    gone = F.coalesce(last_complete > F.col("last"), F.lit(False))
+    return listings.select("id", F.col("first.started_at").alias("first_seen"), F.col("last.started_at").alias("last_seen"), "runs", (~gone).alias("still_listed"))
+
+
 def latest_raw_snapshot(records: DataFrame) -> DataFrame:
     """Records of the latest run (by started_at, run_id) that has any:
     ``seq, id, record``."""
@@ -355,6 +374,10 @@ def q_listing_raw_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return latest_raw_snapshot(_records(spark, base))
 
 
+def q_listing_availability(spark: SparkSession, base: str) -> DataFrame:
+    return listing_availability(_t(spark, base, "animal_pages"), _t(spark, base, "load_runs"))
+
+
 def q_approx_distinct_listings(spark: SparkSession, base: str) -> DataFrame:
     return approx_listings_per_age_group(_records(spark, base))
 

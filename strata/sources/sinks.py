@@ -154,6 +154,19 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return switch_table(df.sparkSession, name, stage_version(df, name))
 
 
+def publish_table(df: DataFrame, database: str, table: str, root: str) -> DataFrame:
+    """Make ``df`` the content of a catalog table, created below ``root`` if it is absent."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    ensure_table(df.sparkSession, database, table, schema, f"{root.rstrip('/')}/{table}")
+    return replace_table(df, f"`{database}`.`{table}`")
+
+
+def publish_anew(df: DataFrame, table: str) -> DataFrame:
+    """Publish ``df`` in a namespace of its own, below the session's checkpoint folder."""
+    root = scratch_folder(df.sparkSession, table)
+    return publish_table(df, root.rsplit("/", 1)[1].replace("-", "_"), table, root)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint directory (the cluster's
     shared folder) for jobs that must write and read back intermediate tables."""
