@@ -18,6 +18,11 @@ def true_as_one(c) -> Column:
     return F.when(as_col(c), F.lit(1)).otherwise(F.lit(0))
 
 
+def number_or_zero(c) -> Column:
+    """The value as a number, true being 1; null and what isn't a number count as 0."""
+    return F.coalesce(as_col(c).try_cast("double"), F.lit(0.0))
+
+
 def lookup(c, mapping: dict[str, str]) -> Column:
     """Exact-text lookup in a literal map; unknown or null keys give null."""
     pairs = []

@@ -25,20 +25,6 @@ def _leaves(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str,
     return out
 
 
-def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
-    """One column per nested leaf, named by its path joined with ``sep``.
-
-    Arrays and maps stay whole. A null parent gives nulls in all its leaves.
-    """
-    cols = []
-    for path in _leaves(df.schema):
-        c = F.col(f"`{path[0]}`")
-        for part in path[1:]:
-            c = c.getField(part)
-        cols.append(c.alias(sep.join(path)))
-    return df.select(*cols)
-
-
 def select_leaves(df: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
     """Project the nested leaves that ``types`` names, in its order, in one step.
 
@@ -59,5 +45,10 @@ def select_leaves(df: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
     return df.select(*columns)
 
 
+def ensure_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add each column of ``types`` that ``df`` lacks, as nulls of its type."""
+    return df.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items() if name not in df.columns})
+
+
 def drop_if_present(df: DataFrame, *columns: str) -> DataFrame:
     return df.drop(*[c for c in columns if c in df.columns])

@@ -14,14 +14,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import json as J
 from strata.functions.dates import parse_iso_utc_timestamp
+from strata.functions.util import as_col
+from strata.functions.values import fill_null, number_or_zero
 from strata.operators.dedupe import first_per_key, last_per_key
 from strata.operators.measures import domain_counts, flag_rates, group_share, kpi_row, top_values, value_counts
-from strata.operators.shape import select_leaves
+from strata.operators.shape import ensure_columns, select_leaves
 from strata.plans.catalogue import as_of_literal
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
 from strata.sources.tables import read_table
@@ -53,7 +55,17 @@ _ATTRIBUTES = [
     "isHouseTrained",
     "updatedDate",
 ]
-RECORD_SCHEMA = "type STRING, id STRING, attributes STRUCT<{}>".format(", ".join(f"{a}: STRING" for a in _ATTRIBUTES))
+# Attributes that the configured fields leave out.
+_MORE_ATTRIBUTES = ["descriptionText", "qualities"]
+
+
+def record_schema(attributes: Sequence[str]) -> str:
+    """Schema of a record whose leaves are text. A list or object in a leaf's place is
+    read as its JSON text."""
+    return "type STRING, id STRING, attributes STRUCT<{}>".format(", ".join(f"`{a.replace('`', '``')}`: STRING" for a in attributes))
+
+
+RECORD_SCHEMA = record_schema(_ATTRIBUTES)
 
 # The configured silver fields, in order.
 LISTING_FIELDS = [
@@ -89,6 +101,8 @@ FIELD_TYPES = {
     "attributes_ishousetrained": "boolean",
 }
 
+GOLD_SCHEMA = ", ".join(f"{f} {FIELD_TYPES.get(f, 'string')}" for f in LISTING_FIELDS)
+
 # Dashboard settings.
 AGE_GROUP_ORDER = ["Baby", "Young", "Adult", "Senior"]
 FILTER_ALL = "All"
@@ -155,7 +169,17 @@ def listing_run_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return live_records.unionByName(fallback_records).join(animal_runs, "run_id")
 
 
-def flatten_records(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
+def feed_attributes(records: DataFrame) -> list[str]:
+    """The attributes of a record: the known ones, then all others that some record has.
+    Names that differ in case only are one field, spelled as the known or least one."""
+    names = F.explode(F.json_object_keys(F.get_json_object("record", "$.attributes"))).alias("name")
+    found = records.select(names).groupBy(F.lower("name").alias("lower")).agg(F.min("name").alias("name")).collect()
+    known = [*_ATTRIBUTES, *_MORE_ATTRIBUTES]
+    others = {r["name"] for r in found if r["lower"] not in {k.lower() for k in known}}
+    return [*known, *sorted(others)]
+
+
+def flatten_records(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Raw record JSON -> one typed column per configured field.
 
     The record's other columns (run and order keys) are carried along in front.
@@ -164,7 +188,7 @@ def flatten_records(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS)
     """
     carry = [c for c in records.columns if c != "record"]
     # Parsed through a generator so that no pushed-down filter re-parses the text.
-    one = F.array(F.struct(F.from_json("record", RECORD_SCHEMA).alias("_strata_r")))
+    one = F.array(F.struct(F.from_json("record", schema).alias("_strata_r")))
     parsed = records.select(*carry, F.inline_outer(one))
     return select_leaves(parsed.select(*carry, "_strata_r.*"), {**dict.fromkeys(carry), **{f: FIELD_TYPES.get(f) for f in fields}})
 
@@ -175,11 +199,20 @@ def listings_flatten_select(records: DataFrame) -> DataFrame:
     return first_per_key(flat, ["id"], ["started_at", "run_id", "seq"], keep=LISTING_FIELDS)
 
 
-def listings_gold(records: DataFrame) -> DataFrame:
+def listings_gold(records: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """Gold after replacing rows by id run after run: per id, its first record
-    in the last run (by started_at, run_id) that carried it."""
-    flat = flatten_records(records).withColumn("_strata_neg_seq", -F.col("seq"))
-    return last_per_key(flat, ["id"], ["started_at", "run_id", "_strata_neg_seq"], keep=LISTING_FIELDS)
+    in the last run (by started_at, run_id) that carried it.
+
+    Without ``fields`` every field that the feed sends is kept, those beyond the
+    configured ones as text: a list or object as its JSON text."""
+    schema = RECORD_SCHEMA
+    if not fields:
+        attributes = feed_attributes(records)
+        schema = record_schema(attributes)
+        more = (f"attributes_{a}".lower().translate({ord("."): "_", ord(" "): "_"}) for a in attributes)
+        fields = ["type", *LISTING_FIELDS, *(f for f in more if f not in LISTING_FIELDS)]
+    flat = flatten_records(records, fields, schema).withColumn("_strata_neg_seq", -F.col("seq"))
+    return last_per_key(flat, ["id"], ["started_at", "run_id", "_strata_neg_seq"], keep=fields).select(*fields)
 
 
 def filter_listings(gold: DataFrame, age: str = "Adult", sex: str = "Female", activity: str = "All") -> DataFrame:
@@ -234,6 +267,55 @@ def compatibility_rates(gold: DataFrame) -> DataFrame:
     return flag_rates(gold, COMPATIBILITY_FLAGS, "flag")
 
 
+# Columns the dashboard needs, whatever fields gold was loaded with.
+DASHBOARD_COLUMNS = {
+    **dict.fromkeys([*FACETS, "attributes_breedprimary"], "string"),
+    **dict.fromkeys([*(column for _, column in COMPATIBILITY_FLAGS), "attributes_picturecount"], "int"),
+}
+
+
+def measures_by_filter(gold: DataFrame) -> DataFrame:
+    """Every dashboard measure for every setting of the three filters that some listing meets.
+
+    Output: age, sex, activity (a value, or ``All``), measure, item, amount, percentage.
+    Measures are those of the unfiltered dashboard: KPIs, age groups, sexes, activity
+    levels, top breeds and flag rates. Listings are counted once, per combination of facet
+    values and item; all settings are then summed up from these counts. A dashboard column
+    that gold lacks counts as null; a flag or picture count that isn't a number as 0."""
+    gold = ensure_columns(gold, DASHBOARD_COLUMNS)
+    age, sex, activity = (F.col(c) for c in FACETS)
+    entry = lambda measure, item, amount=F.lit(1): F.struct(F.lit(measure).alias("measure"), as_col(item).alias("item"), amount.cast("long").alias("amount"))
+    is_set = lambda column: number_or_zero(column) > 0
+    entries = [
+        entry("listing_kpis", F.lit("total_cats")),
+        entry("listing_kpis", F.lit("special_needs"), is_set("attributes_isspecialneeds")),
+        entry("listing_kpis", F.lit("with_pictures"), is_set("attributes_picturecount")),
+        *(entry("listing_age_groups", F.lit(g), F.coalesce(age == g, F.lit(False))) for g in AGE_GROUP_ORDER),
+        entry("listing_sex_split", fill_null(sex, UNKNOWN_SEX)),
+        entry("listing_activity_counts", activity),
+        entry("listing_top_breeds", "attributes_breedprimary"),
+        *(entry("listing_flag_rates", F.lit(label), is_set(column)) for label, column in COMPATIBILITY_FLAGS),
+    ]
+    setting = ["age", "sex", "activity"]
+    counts = gold.select(age.alias("age"), sex.alias("sex"), activity.alias("activity"), F.inline(F.array(*entries))).where("item is not null")
+    counts = counts.groupBy(*setting, "measure", "item").agg(F.sum("amount").alias("amount"))
+    for facet in setting:
+        values = F.array_distinct(F.array_compact(F.array(F.lit(FILTER_ALL), facet)))
+        counts = counts.withColumn(facet, F.explode(values))
+    counts = counts.groupBy(*setting, "measure", "item").agg(F.sum("amount").alias("amount")).checkpoint(eager=True)
+
+    breeds = counts.where("measure = 'listing_top_breeds'")
+    place = F.row_number().over(Window.partitionBy(*setting).orderBy(F.desc("amount"), "item"))
+    top = breeds.withColumn("place", place).where(F.col("place") <= TOP_BREEDS).drop("place")
+    totals = counts.where("item = 'total_cats' and measure = 'listing_kpis'").select(*setting, F.col("amount").alias("total"))
+    distinct = totals.join(breeds.groupBy(*setting).agg(F.count(F.lit(1)).alias("breeds")), setting, "left")
+    distinct = distinct.select(*setting, F.lit("listing_kpis").alias("measure"), F.lit("unique_breeds").alias("item"), F.coalesce("breeds", F.lit(0)).alias("amount"))
+    rows = counts.where("measure != 'listing_top_breeds'").unionByName(top).unionByName(distinct).join(totals, setting)
+    share = F.when(F.col("measure").isin("listing_sex_split", "listing_flag_rates"), F.col("amount") * 100.0 / F.col("total"))
+    amount = F.when(F.col("measure") != "listing_flag_rates", F.col("amount"))
+    return rows.select(*setting, "measure", "item", amount.alias("amount"), share.alias("percentage"))
+
+
 def parse_updated(gold: DataFrame) -> DataFrame:
     return gold.select("id", "attributes_updateddate", parse_iso_utc_timestamp(F.col("attributes_updateddate")).alias("updated_at"))
 
@@ -366,6 +448,10 @@ def q_listing_flag_rates(spark: SparkSession, base: str) -> DataFrame:
     return compatibility_rates(_dashboard(spark, base))
 
 
+def q_listings_filter_facets_all(spark: SparkSession, base: str) -> DataFrame:
+    return measures_by_filter(_gold(spark, base))
+
+
 def q_listings_parse_updated(spark: SparkSession, base: str) -> DataFrame:
     return parse_updated(_gold(spark, base))
 

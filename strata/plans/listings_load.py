@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedupe import first_per_key
 from strata.plans import listings as L
-from strata.sources.sinks import publish_snapshot, read_snapshot, scratch_folder
+from strata.sources.sinks import publish_snapshot, publish_table, read_snapshot, scratch_folder
 from strata.sources.tables import read_table
 
 
@@ -48,7 +48,14 @@ def run_listings_load(spark: SparkSession, pages: DataFrame, runs: DataFrame, ro
     publish_snapshot(log, _p(root, "runs"))
     publish_snapshot(L.listings_gold(records).select(*L.LISTING_FIELDS), _p(root, "gold"))
     gold = read_snapshot(spark, _p(root, "gold"))
-    return gold if gold is not None else spark.createDataFrame([], ", ".join(f"{c} STRING" for c in L.LISTING_FIELDS))
+    return gold if gold is not None else spark.createDataFrame([], L.GOLD_SCHEMA)
+
+
+def load_full_listings(pages: DataFrame, runs: DataFrame, database: str, root: str) -> DataFrame:
+    """Replay every finished animals run with no field list set, and publish the table
+    gold_listings_full in ``database``: one row per id with every field of the feed."""
+    records = L.listing_run_records(pages, runs).checkpoint(eager=True)
+    return publish_table(L.listings_gold(records, fields=[]), database, "gold_listings_full", root)
 
 
 def write_raw_snapshot(records: DataFrame, root: str) -> DataFrame:
@@ -69,6 +76,11 @@ def q_listings_daily_load(spark: SparkSession, base: str) -> DataFrame:
     return run_listings_load(spark, read_table(spark, base, "animal_pages"), read_table(spark, base, "load_runs"), root)
 
 
+def q_listings_full_record_load(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_folder(spark, "listings-full")
+    return load_full_listings(read_table(spark, base, "animal_pages"), read_table(spark, base, "load_runs"), root.rsplit("/", 1)[1].replace("-", "_"), root)
+
+
 def q_listing_raw_snapshot(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_folder(spark, "listings-raw")
     records = L.listing_run_records(read_table(spark, base, "animal_pages"), read_table(spark, base, "load_runs"))

@@ -16,23 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import replace_rows
-from strata.plans.listings import LISTING_FIELDS, listing_run_records, listings_gold
+from strata.plans.listings import GOLD_SCHEMA, LISTING_FIELDS, listing_run_records, listings_gold
 from strata.sources.pages import in_order_prefix, page_flags, walk_bounds, walk_decided
 from strata.sources.sinks import publish_snapshot, read_commits, read_snapshot, scratch_folder
 from strata.streaming.landing import staged_pages, staged_runs
 from strata.streaming.sources import stage, table_stream
 
-GOLD_SCHEMA = (
-    "id STRING, attributes_name STRING, attributes_agestring STRING, attributes_agegroup STRING, "
-    "attributes_sex STRING, attributes_breedprimary STRING, attributes_breedstring STRING, "
-    "attributes_coatlength STRING, attributes_sizegroup STRING, attributes_indooroutdoor STRING, "
-    "attributes_activitylevel STRING, attributes_newpeoplereaction STRING, attributes_picturethumbnailurl STRING, "
-    "attributes_picturecount BIGINT, attributes_isadoptionpending BOOLEAN, attributes_isspecialneeds BOOLEAN, "
-    "attributes_iscatsok BOOLEAN, attributes_isdogsok BOOLEAN, attributes_iskidsok BOOLEAN, "
-    "attributes_ishousetrained BOOLEAN, attributes_updateddate STRING"
-)
-
-
 def ready_listing_runs(pages: DataFrame, runs: DataFrame, final: bool) -> DataFrame:
     animal_runs = runs.where((F.col("dataset") == "animals") & F.col("finished_at").isNotNull())
     if final:

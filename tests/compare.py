@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 
 import duckdb
 
-JSON_COLUMNS = {"record", "raw_json"}
+JSON_COLUMNS = {"record", "raw_json", "attributes_descriptiontext", "attributes_qualities"}
 FLOAT_DIGITS = 9
 
 
