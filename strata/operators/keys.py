@@ -24,9 +24,12 @@ def new_keys(batch: DataFrame, stored: DataFrame, batch_key: str, stored_key: st
     """Rows of ``batch`` whose key is not among the stored keys (an anti join).
 
     Stored keys are de-duplicated first, so a stored key repeated many times
-    costs one row on the build side. A null batch key never matches.
+    costs one row on the build side. They are checkpointed: Spark splits the rows of a
+    very common batch key over several tasks only if both sides of the join come
+    straight from a shuffle. A null batch key never matches.
     """
     keys = stored.select(F.col(stored_key).alias("_strata_key")).where(F.col("_strata_key").isNotNull()).distinct()
+    keys = keys.checkpoint(eager=True)
     return batch.join(keys, batch[batch_key] == keys["_strata_key"], "left_anti")
 
 
@@ -56,8 +59,10 @@ def upsert(
       largest id, numbered in ``new_order`` over the new keys.
 
     Both inputs must have one row per key. Nothing is deleted. Output columns:
-    ``id_col, key, *value_cols`` typed as in the target.
+    ``id_col, key, *value_cols`` typed as in the target. The updates are checkpointed,
+    as old and new keys both need them.
     """
+    updates = updates.checkpoint(eager=True)
     cols = [id_col, key, *value_cols]
     tgt = target.select(*cols)
     types = {f.name: f.dataType for f in tgt.schema.fields}

@@ -44,7 +44,8 @@ def pair_grid(labels: DataFrame, column: str) -> DataFrame:
     of the number of labels.
     """
     one = labels.agg(F.array_sort(F.collect_set(column)).alias("labels"))
-    return one.select(F.explode("labels").alias("origin"), "labels").select(
+    # Shared out by origin, so that many tasks make the destinations.
+    return one.select(F.explode("labels").alias("origin"), "labels").repartition("origin").select(
         "origin", F.explode("labels").alias("destination")
     )
 

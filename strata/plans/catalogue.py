@@ -521,15 +521,17 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def q_game_json_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return game_json_quarantine(_t(spark, base, "bronze_games"))
+    return publish_anew(game_json_quarantine(_t(spark, base, "bronze_games")), "silver_rejected_games")
 
 
 def q_games_silver_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return games_silver_upsert(_t(spark, base, "bronze_games"), _t(spark, base, "silver_games"))
+    q_game_json_quarantine(spark, base)
+    return publish_anew(games_silver_upsert(_t(spark, base, "bronze_games"), _t(spark, base, "silver_games")), "silver_games")
 
 
 def q_games_silver_rebuild(spark: SparkSession, base: str) -> DataFrame:
-    return games_silver_rebuild(_t(spark, base, "bronze_games"))
+    q_game_json_quarantine(spark, base)
+    return publish_anew(games_silver_rebuild(_t(spark, base, "bronze_games")), "silver_games")
 
 
 def q_replay_silver_upserts(spark: SparkSession, base: str) -> DataFrame:
@@ -541,15 +543,15 @@ def q_game_change_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_genres_silver(spark: SparkSession, base: str) -> DataFrame:
-    return dimension_silver(_t(spark, base, "bronze_genres"))
+    return publish_anew(dimension_silver(_t(spark, base, "bronze_genres")), "silver_genres")
 
 
 def q_platforms_silver(spark: SparkSession, base: str) -> DataFrame:
-    return dimension_silver(_t(spark, base, "bronze_platforms"))
+    return publish_anew(dimension_silver(_t(spark, base, "bronze_platforms")), "silver_platforms")
 
 
 def q_game_platform_bridge(spark: SparkSession, base: str) -> DataFrame:
-    return game_platform_bridge(_t(spark, base, "bronze_games"))
+    return publish_anew(game_platform_bridge(_t(spark, base, "bronze_games")), "silver_game_platforms")
 
 
 def q_silver_constraint_report(spark: SparkSession, base: str) -> DataFrame:
@@ -557,7 +559,7 @@ def q_silver_constraint_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_top_rated_games(spark: SparkSession, base: str) -> DataFrame:
-    return top_rated_games(_t(spark, base, "silver_games"))
+    return publish_anew(top_rated_games(_t(spark, base, "silver_games")), "gold_top_rated_games")
 
 
 def q_mart_key_tests(spark: SparkSession, base: str) -> DataFrame:
@@ -565,15 +567,15 @@ def q_mart_key_tests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_genre_summary(spark: SparkSession, base: str) -> DataFrame:
-    return labelled_summary(q_genres_silver(spark, base), "genre_rank")
+    return publish_anew(labelled_summary(q_genres_silver(spark, base), "genre_rank"), "gold_genre_summary")
 
 
 def q_platform_summary(spark: SparkSession, base: str) -> DataFrame:
-    return labelled_summary(q_platforms_silver(spark, base), "platform_rank")
+    return publish_anew(labelled_summary(q_platforms_silver(spark, base), "platform_rank"), "gold_platform_summary")
 
 
 def q_platform_popularity(spark: SparkSession, base: str) -> DataFrame:
-    return platform_popularity(q_platforms_silver(spark, base), q_game_platform_bridge(spark, base))
+    return publish_anew(platform_popularity(q_platforms_silver(spark, base), q_game_platform_bridge(spark, base)), "gold_platform_game_counts")
 
 
 def q_top_platforms_by_games(spark: SparkSession, base: str) -> DataFrame:

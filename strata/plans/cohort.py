@@ -32,6 +32,7 @@ from strata.functions.values import lookup
 from strata.operators.dedupe import first_per_key, last_per_key
 from strata.operators.intervals import in_force
 from strata.operators.measures import common_keys, count_of_counts, group_share, overlap_share, share_within
+from strata.sources.sinks import publish_anew
 from strata.sources.tables import read_table, table_inventory
 
 CARE_TABLES = ["cla_header", "cla_episodes", "cla_missing"]
@@ -249,6 +250,11 @@ def looked_after_at_year_end(episodes: DataFrame, header: DataFrame, collection_
     return counted.agg(F.count(F.lit(1)).alias("children"))
 
 
+def clean_missing(missing: DataFrame) -> DataFrame:
+    """Missing spells, cleaned, with their length in business days."""
+    return clean_table(missing).withColumn("MISSING_DURATION", business_days("MIS_START_dt", "MIS_END_dt"))
+
+
 def cohort_measures(header: DataFrame, episodes: DataFrame, missing: DataFrame) -> DataFrame:
     """All cohort measures as one long table: ``measure, year, value, count, percentage``."""
     no_year = F.lit(None).cast("int").alias("year")
@@ -358,4 +364,6 @@ def q_children_on_both(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_cohort_measures(spark: SparkSession, base: str) -> DataFrame:
-    return cohort_measures(_t(spark, base, "cla_header"), _t(spark, base, "cla_episodes"), _t(spark, base, "cla_missing"))
+    """All measures; the cleaned missing spells with their durations are published too."""
+    missing = publish_anew(clean_missing(_t(spark, base, "cla_missing")), "silver_missing_spells")
+    return cohort_measures(_t(spark, base, "cla_header"), _t(spark, base, "cla_episodes"), missing)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators.dedupe import any_per_key
 from strata.operators.matrix import cell_intensity, densify, label_list, pair_counts, pair_grid, to_wide, zero_diagonal
 from strata.operators.sampling import oversample
-from strata.sources.sinks import publish_csv, publish_snapshot, publish_table, scratch_folder
+from strata.sources.sinks import publish_anew, publish_csv, publish_snapshot, publish_table, scratch_folder
 from strata.sources.tables import read_table
 
 # The zone that draws the most inbound trips, and the share of its trips that
@@ -113,7 +113,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def q_trips_silver(spark: SparkSession, base: str) -> DataFrame:
-    return trips_silver(_t(spark, base, "trips"))
+    return publish_anew(trips_silver(_t(spark, base, "trips")), "silver_trips")
 
 
 def q_od_matrix_long(spark: SparkSession, base: str) -> DataFrame:

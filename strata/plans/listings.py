@@ -26,6 +26,7 @@ from strata.operators.measures import domain_counts, flag_rates, group_share, kp
 from strata.operators.shape import ensure_columns, select_leaves
 from strata.plans.catalogue import as_of_literal
 from strata.sources.pages import page_flags, page_offsets, page_records, walk_bounds
+from strata.sources.sinks import publish_anew
 from strata.sources.tables import read_table
 
 FALLBACK_SOURCE = "mock"
@@ -155,10 +156,12 @@ def listing_run_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
     fallback_pages = pages.where(F.col("source") == FALLBACK_SOURCE).withColumn("fallback_set", F.lit(FALLBACK_SOURCE))
-    fb_flags = page_flags(fallback_pages, "$.data", "$.links.next", ["fallback_set"])
-    fb_offsets = page_offsets(
-        fb_flags.where(F.col("good")).select("fallback_set", "page_no", "page_id", "n"), ["fallback_set"]
+    # All pages of the fallback set count, whatever their status or number; it is small and fixed.
+    place = F.row_number().over(Window.partitionBy("fallback_set").orderBy("page_no", "page_id"))
+    fb_pages = J.with_parsed(fallback_pages, "body", "_strata_v").select(
+        "fallback_set", "page_id", place.alias("page_no"), F.coalesce(F.size(J.elements("_strata_v", "$.data")), F.lit(0)).alias("n")
     )
+    fb_offsets = page_offsets(fb_pages, ["fallback_set"])
     fb_records = page_records(fallback_pages, fb_offsets, "data", ["fallback_set"]).select(
         "fallback_set", "seq", "record"
     )
@@ -409,7 +412,7 @@ def q_listing_pages_with_fallback(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_listings_flatten_select(spark: SparkSession, base: str) -> DataFrame:
-    return listings_flatten_select(_records(spark, base))
+    return publish_anew(listings_flatten_select(_records(spark, base)), "silver_listings")
 
 
 def q_listings_daily_load(spark: SparkSession, base: str) -> DataFrame:

@@ -31,10 +31,10 @@ WITH runs AS (
 ), live AS (
     SELECT run_id, before, unnest(range(1, len(lst) + 1)) AS pos, unnest(lst) AS rec FROM walked
 ), mp AS (
-    SELECT page_no, coalesce(json_extract(body, '$.data[*]'), []) AS lst FROM animal_pages
-    WHERE source = 'mock' AND status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+    SELECT page_no, page_id, coalesce(json_extract(body, '$.data[*]'), []) AS lst FROM animal_pages
+    WHERE source = 'mock' AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ), mw AS (
-    SELECT page_no, lst, coalesce(sum(len(lst)) OVER (ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM mp
+    SELECT page_no, lst, coalesce(sum(len(lst)) OVER (ORDER BY page_no, page_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM mp
 ), mock AS (
     SELECT before, unnest(range(1, len(lst) + 1)) AS pos, unnest(lst) AS rec FROM mw
 ), recs AS (

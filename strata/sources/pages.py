@@ -16,7 +16,7 @@ gathers a whole run into one task, however large a run is:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import json as J
@@ -94,6 +94,10 @@ def page_offsets(flags: DataFrame, keys: list[str], bucket: int = PAGE_BUCKET) -
     )
 
 
+def _element(records_field: str, i: Column) -> Column:
+    return F.coalesce(F.to_json(F.get(J.elements(J.parse("body"), f"$.{records_field}"), i)), F.lit("null"))
+
+
 def page_records(pages: DataFrame, chosen: DataFrame, records_field: str, keys: list[str]) -> DataFrame:
     """Explode the records of the chosen pages.
 
@@ -105,7 +109,9 @@ def page_records(pages: DataFrame, chosen: DataFrame, records_field: str, keys:
     """
     joined = chosen.join(pages.select("page_id", "body"), "page_id", "inner")
     extra = [c for c in chosen.columns if c not in (*keys, "page_no", "page_id")]
-    records = F.from_json(F.col("body"), f"STRUCT<`{records_field}`: ARRAY<STRING>>").getField(records_field)
+    texts = F.from_json(F.col("body"), f"STRUCT<`{records_field}`: ARRAY<STRING>>").getField(records_field)
+    # Read as text, an object stays as written, but a string loses its quotes and null its name.
+    records = F.transform(texts, lambda text, i: F.when(text.startswith("{"), text).otherwise(_element(records_field, i)))
     exploded = joined.select(
         *keys,
         "page_no",

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedupe import first_per_key, last_per_key, rows_where
-from strata.operators.keys import replace_rows, upsert
+from strata.operators.keys import new_keys, replace_rows, upsert
 from strata.operators.matrix import densify, label_list, pair_counts, pair_grid, to_wide, zero_diagonal
 from strata.operators.measures import equal_width_histogram, flag_rates, group_share, overlap_share, share_within
 from strata.operators.ordering import dense_index, prefix_sum, rank_descending
@@ -184,3 +184,24 @@ def test_domain_counts_zero_fill_and_empty(spark):
     only_other = df.where("g = 'Kitten'")
     assert sum(r["cats"] for r in domain_counts(only_other, "g", ["Baby"], "age_group", "cats").collect()) == 0
     assert domain_counts(df.limit(0), "g", ["Baby"], "age_group", "cats").count() == 0
+
+
+def test_rows_of_one_dominant_key_are_split_in_the_join(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        batch = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        fresh = new_keys(batch, spark.range(30_000), "k", "id")
+        assert len(fresh.collect()) == 50_000
+        assert "skew=true" in fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from strata.plans import catalogue as C
 from strata.plans import listings as L
+from strata.sources.pages import page_records
 
 T0 = datetime(2026, 1, 1)
 
@@ -89,3 +90,11 @@ def test_listing_runs_stop_before_failures_and_fall_back(spark):
         (2, 3, "mock", "92"),
         (3, 1, "live", "4"),
     ]
+
+
+def test_elements_that_are_no_objects_stay_json_text(spark):
+    body = '{"results": [{"id": 1, "rating": 5.0}, "text", "7", 7, null, ["a"]]}'
+    pages = spark.createDataFrame([(1, 1, 1, body)], "page_id long, run_id long, page_no int, body string")
+    chosen = spark.createDataFrame([(1, 1, 1, 0)], "run_id long, page_no int, page_id long, offset long")
+    records = page_records(pages, chosen, "results", ["run_id"]).orderBy("seq").collect()
+    assert [r.record for r in records] == ['{"id":1,"rating":5.0}', '"text"', '"7"', "7", "null", '["a"]']
