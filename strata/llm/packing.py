@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.shared import ranked, stored, text_or_empty
 from strata.llm.text import slices
-from strata.llm.vocabulary import load
+from strata.llm.vocabulary import WordTokenizer
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _PLACES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -47,11 +47,21 @@ def pack_histogram(lengths: dict[int, int], size: int) -> list[Placement]:
     for length in sorted(lengths, reverse=True):
         rank, left = 0, lengths[length]
         while left:
-            if open_packs and open_packs[0][0] + length <= size:
-                filled, first, count = heapq.heappop(open_packs)
-            else:
-                filled, first, count = 0, packs, left
-                packs += left
+            if not open_packs or open_packs[0][0] + length > size:
+                # New packs take as many pieces of this length as fit, the last one the rest.
+                each = size // length
+                full, rest = divmod(left, each)
+                for first, count, pieces in ((packs, full, each), (packs + full, 1, rest)):
+                    if not count * pieces:
+                        continue
+                    for layer in range(pieces):
+                        placements.append(Placement(length, rank, count, first, layer * length))
+                        rank += count
+                    if pieces * length < size:
+                        heapq.heappush(open_packs, (pieces * length, first, count))
+                    packs += count
+                break
+            filled, first, count = heapq.heappop(open_packs)
             used = min(count, left)
             placements.append(Placement(length, rank, used, first, filled))
             if filled + length < size:
@@ -66,7 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     """Each document's ids, an end id added, cut every ``size`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = load(tokenizer), np.array([end_id], "<u4").tobytes()
+        # Made for this task alone: workers live on, and later stages need the memory.
+        words, end = WordTokenizer(tokenizer, most_words=250_000), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch):
                 rows = []
