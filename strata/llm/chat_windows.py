@@ -52,23 +52,28 @@ class Turn(NamedTuple):
     tokens: int
 
 
+def _parts(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it stands in a window: its head, its escaped text and its end."""
+    return f"<|im_start|>{_escape_role(role)}\n", escape(text), "<|im_end|>\n"
+
+
 def _render(turns: list[Turn], new_from: int) -> tuple[str, list[int], list[int]]:
     """A window's text, and where the targets among its new turns start and end."""
     parts, starts, ends, at = [], [], [], 0
     for i, turn in enumerate(turns):
-        head, body = f"<|im_start|>{_escape_role(turn.role)}\n", escape(turn.text)
+        head, body, end = _parts(turn.role, turn.text)
         if turn.role == "assistant" and i >= new_from:
             starts.append(at + len(head))
             ends.append(at + len(head) + len(body))
-        parts += [head, body, "<|im_end|>\n"]
-        at += len(head) + len(body) + len("<|im_end|>\n")
+        parts += [head, body, end]
+        at += len(head) + len(body) + len(end)
     return "".join(parts), starts, ends
 
 
 def windows(turns: Iterator[Turn], budget: int, history: int) -> Iterator[tuple[str, int, list[int], list[int]]]:
     """Cut one conversation's turns into windows of at most ``budget`` tokens, of which at
-    most ``history`` are of repeated turns. Only a turn that alone is longer makes a longer
-    window. Yields text, number of repeated turns, and starts and ends of the targets."""
+    most ``history`` are of repeated turns. Only a turn that doesn't fit beside the system
+    turn makes a longer window. Yields text, number of repeated turns, and starts and ends of the targets."""
     system: list[Turn] = []
     held: list[Turn] = []  # the turns since some point, the new ones last
     sums = [0]  # sums[i]: tokens of held[:i]
@@ -98,7 +103,7 @@ def windows(turns: Iterator[Turn], budget: int, history: int) -> Iterator[tuple[
 
 
 def format_conversations(turns: DataFrame, tokenizer: str, *, budget: int = 2048, history: int = 512) -> DataFrame:
-    """Format conversations as windows of at most ``budget`` tokens.
+    """Format conversations as windows of at most ``budget`` tokens, template included.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored, null roles and
     texts are empty, and rows that share a turn number follow each other by role and text.
@@ -111,9 +116,10 @@ def format_conversations(turns: DataFrame, tokenizer: str, *, budget: int = 2048
 
         def rows() -> Iterator[tuple[int, Turn]]:
             for batch in batches:
-                texts = batch["text"].to_pylist()
-                for conv, role, text, ids in zip(batch["conv_id"].to_pylist(), batch["role"].to_pylist(), texts, words.encode(texts)):
-                    yield conv, Turn(role, text, len(ids) // 4 + 4)  # four for the template
+                roles, texts = batch["role"].to_pylist(), batch["text"].to_pylist()
+                rendered = words.encode(["".join(_parts(role, text)) for role, text in zip(roles, texts)])
+                for conv, role, text, ids in zip(batch["conv_id"].to_pylist(), roles, texts, rendered):
+                    yield conv, Turn(role, text, len(ids) // 4)
 
         for conv, own in groupby(rows(), key=lambda row: row[0]):
             for number, (text, repeated, starts, ends) in enumerate(windows((turn for _, turn in own), budget, history)):
