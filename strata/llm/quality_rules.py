@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.labels import labelled_sample
 from strata.llm.shared import collect_vector, text_or_empty
 from strata.llm.text import AS_IS, WORDS, WORDS_AND_SYMBOLS, Tokens, mix, ngrams, slices, tokenise
 
@@ -77,17 +76,17 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
     """Each bucket's log-likelihood ratio between trusted documents and all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, buckets))
+        sums = np.zeros(buckets)
         for batch in batches:
             for part in slices(batch):
-                at, rows = _buckets(tokenise(part["text"], WORDS_AND_SYMBOLS), buckets)
-                sums[0] += np.bincount(at, minlength=buckets)
-                sums[1] += np.bincount(at[part["trusted"].to_numpy(zero_copy_only=False)[rows]], minlength=buckets)
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array([0, 1], pa.int32()), "values": [s.tobytes() for s in sums]})
+                sums += np.bincount(_buckets(tokenise(part["text"], WORDS_AND_SYMBOLS), buckets)[0], minlength=buckets)
+        chunks = np.array_split(sums, 16)
+        yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(16), pa.int32()), "values": [c.tobytes() for c in chunks]})
+
+    def totals(rows: DataFrame) -> np.ndarray:
+        return collect_vector(rows.select(text_or_empty().alias("text")).mapInArrow(count, "chunk int, values binary"))
 
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("_trusted"))), "doc_id", "left")
-    marked = marked.select(text_or_empty().alias("text"), F.coalesce("_trusted", F.lit(False)).alias("trusted"))
-    raw, target = collect_vector(marked.mapInArrow(count, "chunk int, values binary")).reshape(2, -1)
+    raw, target = totals(docs), totals(docs.join(trusted.select("doc_id"), "doc_id", "left_semi"))
     if not len(raw) or not target.sum():
         return np.zeros(buckets)
     # The corpus is the prior of the trusted texts: few of them give ratios near 0.
@@ -99,8 +98,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, *, threshold: float
     """Measure every text and decide whether it stays.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``trusted`` has the
-    doc_id of documents known to be good, one row each, few enough to broadcast. Returns
-    per row: doc_id, the statistics of ``text_statistics``, base_failed (under 20 words,
+    doc_id of all documents known to be good, however many. Returns per row: doc_id, the statistics of ``text_statistics``, base_failed (under 20 words,
     or over 30 % of the words repeated), log_ratio (mean per token and token pair) and
     kept (not base_failed, and log_ratio at least ``threshold``). A null text has no words
     and fails. Without trusted documents every ratio is 0."""
@@ -120,8 +118,8 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, *, threshold: float
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(measure, schema)
 
 
-def document_quality(spark: SparkSession, base: str, most_trusted: int = 20_000) -> DataFrame:
-    """Quality rules over the ``documents`` table; the trusted documents are at most
-    ``most_trusted`` of those that ``labels`` marks as good."""
-    trusted = labelled_sample(spark.read.parquet(f"{base}/labels.parquet").where("quality = 1"), most_trusted)
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality rules over the ``documents`` table; the trusted documents are all those
+    that ``labels`` marks as good."""
+    trusted = spark.read.parquet(f"{base}/labels.parquet").where("quality = 1")
     return apply_quality_rules(spark.read.parquet(f"{base}/documents.parquet"), trusted)
