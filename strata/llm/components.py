@@ -12,7 +12,8 @@ def _hang_below(edges: DataFrame, larger: bool) -> DataFrame:
     """Link a node's neighbours to the least of them and the node itself: those above
     the node (``larger``), or those below it together with the node."""
     around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))) if larger else edges
-    least = around.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+    # Stored, so that Spark can split the join at a node with very many neighbours.
+    least = stored(around.groupBy("u").agg(F.least("u", F.min("v")).alias("least")))
     moved = around.where("v > u") if larger else around.unionByName(edges.select("u", F.col("u").alias("v")))
     return moved.join(least, "u").where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
 
@@ -30,4 +31,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("label"))
         before = state
-        edges = stored(_hang_below(_hang_below(edges, larger=True), larger=False))
+        edges = stored(_hang_below(stored(_hang_below(edges, larger=True)), larger=False))

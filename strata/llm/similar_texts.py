@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import Any
 
 import numpy as np
@@ -182,18 +182,30 @@ def _paired(rows: DataFrame, blocks: str) -> DataFrame:
     return pairs.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", blocks)
 
 
-def _clusters(signed: DataFrame, known: DataFrame, percent: int, most: int) -> DataFrame:
+def _clusters(signed: list[DataFrame], known: DataFrame, percent: int, most: int) -> DataFrame:
     """Sets (node) under the label of their cluster: sets that share a signature and whose
-    parity bits allow a link, directly or through others."""
+    parity bits allow a link, directly or through others.
+
+    ``signed`` has the signatures in shares that have none in common. Each share is shuffled
+    on its own, and so are the parity bits sent to it, which bounds what lies on disk."""
     alike = Window.partitionBy("signature")
-    shared = signed.select("*", F.min("set_id").over(alike).alias("a"), F.max("set_id").over(alike).alias("b")).where("a != b")
-    shared = stored(shared.select("signature", "set_id").distinct())
-    groups = shared.groupBy("signature").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor("set_id").alias("y"))
+
+    def shared(rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", F.min("set_id").over(alike).alias("a"), F.max("set_id").over(alike).alias("b")).where("a != b")
+        return stored(rows.select("signature", "set_id").distinct())
+
+    shares = [shared(rows) for rows in signed]
+    groups = reduce(DataFrame.unionByName, shares).groupBy("signature").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor("set_id").alias("y"))
     # Of signatures with the same sets, one counts.
-    groups = groups.groupBy("n", "x", "y").agg(F.min("signature").alias("signature")).select("signature", F.ceil(F.col("n") / most).alias("blocks"))
-    rows = shared.join(groups, "signature").join(known.select("set_id", "n_shingles", "parity"), "set_id")
-    cells = _paired(rows.withColumnRenamed("signature", "cell"), "blocks")
-    return connected_components(_link_cells(cells, lambda t: maybe_linked(t["n_shingles"].to_numpy(), t["parity"].to_pylist(), percent)))
+    groups = groups.groupBy("n", "x", "y").agg(F.min("signature").alias("signature"))
+    groups = stored(groups.select("signature", F.ceil(F.col("n") / most).alias("blocks")))
+
+    def links(share: DataFrame) -> DataFrame:
+        rows = share.join(groups, "signature").join(known.select("set_id", "n_shingles", "parity"), "set_id")
+        cells = _paired(rows.withColumnRenamed("signature", "cell"), "blocks")
+        return stored(_link_cells(cells, lambda t: maybe_linked(t["n_shingles"].to_numpy(), t["parity"].to_pylist(), percent)))
+
+    return connected_components(reduce(DataFrame.unionByName, [links(share) for share in shares]))
 
 
 def _links(clusters: DataFrame, known: DataFrame, docs: DataFrame, link: Callable[[pa.Table], np.ndarray], block: int) -> DataFrame:
@@ -221,7 +233,7 @@ def _links(clusters: DataFrame, known: DataFrame, docs: DataFrame, link: Callabl
     return found.unionByName(_link_cells(cells.join(docs, "doc_id"), link))
 
 
-def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, parts: int = 2, block: int = 500_000) -> DataFrame:
+def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, parts: int = 2, block: int = 500_000, rounds: int = 4) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles, A-Z lower-cased, have a
     Jaccard similarity of at least ``percent`` / 100, directly or through others.
 
@@ -229,7 +241,9 @@ def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, parts:
     row: doc_id, n_shingles and component_id, the smallest doc_id of its group. A text
     with fewer words has them all as its one shingle; a null text or one without words has
     none and is a group of its own. More ``parts`` give more signatures, which cover more
-    shingles each. ``block`` bounds the shingles compared in one task."""
+    shingles each. ``block`` bounds the shingles compared in one task. Signatures are made
+    and compared in ``rounds`` rounds: more of them read the texts more often and need less
+    disk."""
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[int | None]]]:
@@ -244,22 +258,26 @@ def similar_texts(docs: DataFrame, *, width: int = 5, percent: int = 80, parts:
             columns = [pa.array(ids, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.int64()), pa.array([parity(s).tobytes() for s in sets], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "parity"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int | None] = {None}  # a task sends the signatures of equal sets once
-        for _, sets, keys in described(batches):
-            new = {key: shingles for shingles, key in zip(sets, keys) if key not in seen}
-            seen.update(new)
-            found = [signatures(shingles, percent, parts).view(np.int64) for shingles in new.values()]
-            if found:
-                owners = np.repeat(np.array(list(new), np.int64), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owners)], ["signature", "set_id"])
+    def signed(share: int) -> DataFrame:
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int | None] = {None}  # a task sends the signatures of equal sets once
+            for _, sets, keys in described(batches):
+                new = {key: shingles for shingles, key in zip(sets, keys) if key not in seen}
+                seen.update(new)
+                found = [signatures(shingles, percent, parts) for shingles in new.values()]
+                found = [f[f % np.uint64(rounds) == share].view(np.int64) for f in found]
+                if found:
+                    owners = np.repeat(np.array(list(new), np.int64), [len(f) for f in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(owners)], ["signature", "set_id"])
+
+        return docs.mapInArrow(sign, "signature long, set_id long")
 
     def link(cell: pa.Table) -> np.ndarray:
         return linked(list(_sets(cell.select(["text"]).combine_chunks().to_batches()[0], width)), percent)
 
     sets = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, parity binary"))
     known = stored(sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("parity").alias("parity")))
-    clusters = _clusters(docs.mapInArrow(sign, "signature long, set_id long"), known, percent, block // 20)
+    clusters = _clusters([signed(share) for share in range(rounds)], known, percent, block // 20)
     links = connected_components(_links(clusters, known, docs, link, block))
     grouped = stored(sets.join(links, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("group")))
     first = stored(grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
