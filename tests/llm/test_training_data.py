@@ -100,6 +100,14 @@ def test_packing_fills_sequences():
     assert sum(n * c for n, c in lengths.items()) > 0.98 * 512 * packs
 
 
+def test_short_pieces_share_sequences():
+    placed = pack_histogram({100: 1000}, 2500)
+    assert max(p.pack + p.count for p in placed) == 40
+    rest = pack_histogram({100: 1001, 7: 3}, 2500)
+    assert max(p.pack + p.count for p in rest) == 41
+    assert sorted(r for p in rest if p.length == 100 for r in range(p.rank, p.rank + p.count)) == list(range(1001))
+
+
 def test_mix_meets_targets(documents):
     rows = [*ODD, *((i, prose(i, 1 + i % 90)) for i in range(20, 900))]
     found = mix_sources(documents(rows), {"s1": 3, "s2": 1}).collect()
@@ -237,6 +245,10 @@ def test_conversations_read_back(spark, word_tokenizer):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     windows = format_conversations(turns, word_tokenizer, budget=200, history=60)
     assert all(w.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n") for w in windows.where("conv_id = 1").collect())
+    tokens = WordTokenizer(word_tokenizer).tokenizer
+    sizes = [(len(tokens.encode(w.text, add_special_tokens=False).ids), w.text.count("<|im_start|>")) for w in windows.where("conv_id = 1").collect()]
+    assert sum(size <= 200 for size, _ in sizes) > 10
+    assert all(size <= 200 or turns == 2 for size, turns in sizes)  # the system turn and a long one
     found = {r.conv_id: r for r in read_conversations(windows).collect()}
     for conv in {r[0] for r in rows}:
         own = sorted((t, r or "", x or "") for c, t, r, x in rows if c == conv)
