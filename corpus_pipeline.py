@@ -19,18 +19,30 @@ from strata.llm.quality_classifier import score_quality
 from strata.llm.shared import stored
 from strata.llm.similar_texts import similar_texts
 
+#: The columns that the operators ask for; all others go through as they are.
+_READ = ("doc_id", "text", "source")
+
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id, null included, is in ``ids``."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("_id")
-    kept = docs.withColumn("_id", key).join(ids.select(key), "_id", "left_semi")
-    return kept.dropDuplicates(["_id", "text"]).select(docs.columns)
+    kept = _renamed(docs).withColumn("_id", key).join(ids.select(key), "_id", "left_semi")
+    return _named_back(kept.dropDuplicates(["_id", "text"]), docs.columns)
+
+
+def _renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for its further columns that no operator adds."""
+    return docs.toDF(*(c if c in _READ else f"_own_{c}" for c in docs.columns))
+
+
+def _named_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(f"`{c}`" if c in _READ else f"`_own_{c}`").alias(c) for c in columns))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from ``labels``."""
-    scored = score_quality(docs, spark.read.parquet(f"{base}/labels.parquet"))
-    return scored.where("predicted = 1").select(docs.columns)
+    scored = score_quality(_renamed(docs), spark.read.parquet(f"{base}/labels.parquet"))
+    return _named_back(scored.where("predicted = 1"), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -47,8 +59,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, a quarter more words: sources with few words are repeated, up to
     three times, to bring the sources' shares closer to each other."""
-    mixed = mix_sources(docs, {}, low=1, high=3, growth=1.25)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = mix_sources(_renamed(docs), {}, low=1, high=3, growth=1.25)
+    return _named_back(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
