@@ -10,7 +10,7 @@ the wrong type" can be told apart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.util import as_col
@@ -18,9 +18,32 @@ from strata.functions.util import as_col
 _OBJECT_START = r"^\s*\{"
 
 
+def _parsed(text: Column, name: str) -> Column:
+    """An array of one struct that holds the parse of ``text`` as ``name``.
+
+    Spark's parser stops after the first value and ignores what follows, so the text is
+    parsed as the first element of an array that ends with the text's hash. Text after the
+    value breaks that array or moves the hash, and the parse is null. A lambda holds the
+    parsed array, which is therefore made once.
+    """
+    _keep_last_of_repeated_keys()
+    end = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    whole = lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == end, F.variant_get(v, "$[0]", "variant"))
+    return F.transform(F.array(array), lambda v: F.struct(whole(v).alias(name)))
+
+
+def _keep_last_of_repeated_keys() -> None:
+    """A key may stand in an object more than once, and its last value counts. Spark has a
+    session setting for this, off by default, which it reads when it plans a query."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text) -> Column:
-    """Parse JSON text to a VARIANT; unparseable text gives null."""
-    return F.try_parse_json(as_col(text))
+    """Parse JSON text to a VARIANT; text that isn't one whole JSON value gives null."""
+    return _parsed(as_col(text), "value").getItem(0)["value"]
 
 
 def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -33,8 +56,7 @@ def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
     by a generator cannot be copied below it, so every later filter and
     projection reads the one parsed value.
     """
-    one = F.array(F.struct(F.try_parse_json(F.col(text)).alias(name)))
-    return df.select("*", F.inline_outer(one))
+    return df.select("*", F.inline_outer(_parsed(F.col(text), name)))
 
 
 def is_object(text, parsed) -> Column:

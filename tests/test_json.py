@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from strata.functions import json as J
 from strata.plans import catalogue as C
 
 # Made-up bronze rows covering each rejection reason and the accepted shapes.
@@ -56,3 +59,13 @@ def test_constraint_report_counts(spark):
     got = {(r["check_name"], r["column_name"]): r["violations"] for r in C.silver_constraint_report(_bronze(spark)).collect()}
     # null api_id: text id, absent id, malformed x2, float id, null id; null name: explicit null + malformed x2
     assert got == {("not_null", "api_id"): 6, ("not_null", "name"): 3, ("unique", "api_id"): 1}
+
+
+def test_only_whole_values_parse(spark):
+    texts = ['{"id": 2} trailing', '{"id": 2}, {"id": 3}', '{"id": 2}]', '{"id": 2}}', "", " ", None, ' {"id": 2}\n', '{"id": 1, "id": 2}', '{"a": {"b": 1, "b": 2}, "id": 2}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "n INT, text STRING")
+    for df in (J.with_parsed(rows, "text", "v"), rows.withColumn("v", J.parse("text"))):
+        got = [r.id for r in df.select("n", J.integer_or_null("v", "$.id").alias("id")).orderBy("n").collect()]
+        assert got == [None] * 7 + [2] * 3
+    scalars = spark.createDataFrame([("null",), ("[1, 2]",), ('"x"',)], "text STRING").select(F.to_json(J.parse("text")).alias("t"))
+    assert [r.t for r in scalars.collect()] == ["null", "[1,2]", '"x"']
