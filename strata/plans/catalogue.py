@@ -14,6 +14,7 @@ dense ids use range partitioning (:mod:`strata.operators.ordering`).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -452,16 +453,16 @@ def append_new_games(pages: DataFrame, runs: DataFrame, bronze: DataFrame, as_of
     All runs form one batch in arrival order; repeats inside the batch are all
     appended. Ids continue from the largest bronze id.
     """
-    return append_landed(landed_game_records(pages, runs), bronze, as_of)
+    return append_landed(landed_game_records(pages, runs), bronze, as_of).drop("run_id")
 
 
 def append_landed(landed: DataFrame, bronze: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """:func:`append_new_games` over records already taken from the pages."""
+    """:func:`append_new_games` over records already taken from the pages. Output adds ``run_id``."""
     batch = landed.where(F.col("game_id").isNotNull())
     fresh = new_keys(batch, bronze, "game_id", "api_id")
     numbered = assign_ids(fresh, ["started_at", "run_id", "page_no", "pos"], "id", max_or_zero(bronze, "id"))
     return numbered.select(
-        "id", F.col("game_id").alias("api_id"), F.col("record").alias("raw_json"), as_of_literal(as_of).alias("ingested_at")
+        "id", F.col("game_id").alias("api_id"), F.col("record").alias("raw_json"), as_of_literal(as_of).alias("ingested_at"), "run_id"
     )
 
 
@@ -504,12 +505,26 @@ def landing_report(landed: DataFrame, appended: DataFrame, runs: DataFrame) -> D
     return report.select("run_id", "landed", "inserted", (F.col("landed") - F.col("inserted")).alias("skipped"))
 
 
-def load_bronze(pages: DataFrame, runs: DataFrame, bronze: DataFrame, path: str) -> DataFrame:
+def load_bronze(
+    pages: DataFrame,
+    runs: DataFrame,
+    bronze: DataFrame,
+    path: str,
+    choose: Callable[[DataFrame, DataFrame], DataFrame] = land_in_run_order,
+) -> tuple[DataFrame, DataFrame]:
     """Append what the finished games runs land to the bronze table at ``path``, as a
-    partition of its own, and report it per run. ``bronze`` has the rows stored so far."""
-    landed, load = landed_game_records(pages, runs), f"{path}/load={uuid.uuid4().hex}"
-    write_parquet(land_in_run_order(landed, bronze), load)
-    return landing_report(landed, pages.sparkSession.read.parquet(load), runs)
+    partition of its own, and write the load's report, one row per run, to ``<path>_loads``.
+
+    ``bronze`` has the rows stored so far. ``choose`` takes the landed records and those
+    rows, and returns what to append: run after run, or all at once (:func:`append_landed`).
+    Returns the appended rows and the report, as stored."""
+    spark, load = pages.sparkSession, f"load={uuid.uuid4().hex}"
+    # The choice and the report both read the records: walk the pages once.
+    landed = landed_game_records(pages, runs).checkpoint(eager=True)
+    write_parquet(choose(landed, bronze), f"{path}/{load}")
+    appended = spark.read.parquet(f"{path}/{load}")
+    write_parquet(landing_report(landed, appended, runs), f"{path}_loads/{load}")
+    return appended.drop("run_id"), spark.read.parquet(f"{path}_loads/{load}")
 
 
 # ---------------------------------------------------------------------------
@@ -535,7 +550,7 @@ def q_games_silver_rebuild(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_replay_silver_upserts(spark: SparkSession, base: str) -> DataFrame:
-    return replay_silver_upserts(_t(spark, base, "bronze_games"), _t(spark, base, "silver_games"))
+    return publish_anew(replay_silver_upserts(_t(spark, base, "bronze_games"), _t(spark, base, "silver_games")), "silver_games")
 
 
 def q_game_change_history(spark: SparkSession, base: str) -> DataFrame:
@@ -600,10 +615,14 @@ def q_rating_filter_threshold(spark: SparkSession, base: str, threshold: float =
     return rating_filter(top_rated_games(_t(spark, base, "silver_games")), threshold)
 
 
-def q_bronze_load_report(spark: SparkSession, base: str) -> DataFrame:
-    """The report of a load into a new bronze folder beside the stored table."""
+def _load(spark: SparkSession, base: str, choose: Callable[[DataFrame, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A load into a new bronze folder beside the stored table."""
     path = f"{scratch_folder(spark, 'bronze-load')}/bronze_games"
-    return load_bronze(_t(spark, base, "game_pages"), _t(spark, base, "load_runs"), _t(spark, base, "bronze_games"), path)
+    return load_bronze(*(_t(spark, base, n) for n in ("game_pages", "load_runs", "bronze_games")), path, choose)
+
+
+def q_bronze_load_report(spark: SparkSession, base: str) -> DataFrame:
+    return _load(spark, base, land_in_run_order)[1]
 
 
 def q_rating_histogram(spark: SparkSession, base: str) -> DataFrame:
@@ -616,13 +635,11 @@ def q_land_game_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def q_append_new_games(spark: SparkSession, base: str) -> DataFrame:
-    return append_new_games(_t(spark, base, "game_pages"), _t(spark, base, "load_runs"), _t(spark, base, "bronze_games"))
+    return _load(spark, base, append_landed)[0]
 
 
 def q_replay_bronze_landing(spark: SparkSession, base: str) -> DataFrame:
-    return replay_bronze_landing(
-        _t(spark, base, "game_pages"), _t(spark, base, "load_runs"), _t(spark, base, "bronze_games")
-    )
+    return _load(spark, base, land_in_run_order)[0]
 
 
 def q_catalogue_parquet_export(spark: SparkSession, base: str) -> DataFrame:

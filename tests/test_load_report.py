@@ -9,12 +9,13 @@ from strata.sources.tables import read_table
 def test_second_load_inserts_nothing(spark, sf001, tmp_path):
     pages, runs, bronze = (read_table(spark, sf001, t) for t in ("game_pages", "load_runs", "bronze_games"))
     path = str(tmp_path / "bronze")
-    first = catalogue.load_bronze(pages, runs, bronze, path).collect()
+    appended, report = catalogue.load_bronze(pages, runs, bronze, path)
+    first = report.collect()
     stored = spark.read.parquet(path)
-    assert sum(r.inserted for r in first) == stored.count() == catalogue.q_replay_bronze_landing(spark, sf001).count()
+    assert sum(r.inserted for r in first) == stored.count() == appended.count() == catalogue.q_replay_bronze_landing(spark, sf001).count()
     assert sum(r.landed for r in first) == catalogue.q_land_game_pages(spark, sf001).count()
     assert all(r.landed == r.inserted + r.skipped for r in first)
-    again = catalogue.load_bronze(pages, runs, bronze.unionByName(stored.select(bronze.columns)), path).collect()
+    again = catalogue.load_bronze(pages, runs, bronze.unionByName(stored.select(bronze.columns)), path)[1].collect()
     assert {(r.run_id, r.landed) for r in again} == {(r.run_id, r.landed) for r in first}
     assert all(r.inserted == 0 for r in again)
 
