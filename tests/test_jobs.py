@@ -52,6 +52,26 @@ def test_resumable_landing_survives_stops(spark, sf001, root):
     assert ids == list(range(ids[0], ids[0] + len(ids)))
 
 
+def test_runs_committed_before_a_stop_stay(spark, sf001, root, monkeypatch):
+    pages, runs, bronze = (read_table(spark, sf001, n) for n in ("game_pages", "load_runs", "bronze_games"))
+    record, made = CL.record_commit, []
+
+    def stop_at_third(*args):
+        if len(made) == 2:
+            raise RuntimeError("stopped")
+        made.append(args)
+        record(*args)
+
+    monkeypatch.setattr(CL, "record_commit", stop_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        CL.land_runs_resumably(spark, pages, runs, bronze, root)
+    kept = _rows(CL.committed_rows(spark, root))
+    monkeypatch.setattr(CL, "record_commit", record)
+    final = _rows(CL.land_runs_resumably(spark, pages, runs, bronze, root))
+    assert len(kept) == sum(commit[2][2] for commit in made)
+    assert final == _rows(C.replay_bronze_landing(pages, runs, bronze))
+
+
 def test_daily_load_is_idempotent_and_read_by_name(spark, sf001, root):
     names = ["game_pages", "load_runs", "bronze_games", "bronze_genres", "bronze_platforms", "silver_games"]
     tables = [read_table(spark, sf001, n) for n in names]
