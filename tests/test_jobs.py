@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import ConstraintViolation
 from strata.plans import catalogue as C
 from strata.plans import catalogue_load as CL
-from strata.sources.sinks import publish_snapshot, read_snapshot
+from strata.sources.sinks import publish_snapshot, read_commits, read_snapshot
 from strata.sources.tables import read_table
 
 
@@ -72,6 +73,19 @@ def test_runs_committed_before_a_stop_stay(spark, sf001, root, monkeypatch):
     assert final == _rows(C.replay_bronze_landing(pages, runs, bronze))
 
 
+def test_commit_records_need_no_spark_job(spark, root):
+    when = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "commit records")
+    for run_id in range(3):
+        CL.record_commit(spark, f"{root}/commits/{run_id}", (run_id, "a", 5, 0, when), CL.LANDING_COMMIT_SCHEMA)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    found = read_commits(spark, f"{root}/commits", CL.LANDING_COMMIT_SCHEMA)
+    assert _rows(found) == _rows(spark.createDataFrame([(i, "a", 5, 0, when) for i in range(3)], CL.LANDING_COMMIT_SCHEMA))
+    with pytest.raises(FileExistsError):
+        CL.record_commit(spark, f"{root}/commits/0", (0, "b", 5, 0, when), CL.LANDING_COMMIT_SCHEMA)
+
+
 def test_daily_load_is_idempotent_and_read_by_name(spark, sf001, root):
     names = ["game_pages", "load_runs", "bronze_games", "bronze_genres", "bronze_platforms", "silver_games"]
     tables = [read_table(spark, sf001, n) for n in names]
