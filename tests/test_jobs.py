@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +86,20 @@ def test_commit_records_need_no_spark_job(spark, root):
         CL.record_commit(spark, f"{root}/commits/0", (0, "b", 5, 0, when), CL.LANDING_COMMIT_SCHEMA)
 
 
+def test_passes_do_not_grow_with_the_runs(spark, sf001, root, monkeypatch):
+    pages, bronze = (read_table(spark, sf001, n) for n in ("game_pages", "bronze_games"))
+    start = datetime(2024, 5, 1)
+    runs = spark.createDataFrame(
+        [(i, "games", start + timedelta(hours=i), start + timedelta(hours=i + 1), 40, None, None) for i in range(500)],
+        read_table(spark, sf001, "load_runs").schema,
+    )
+    passes = []
+    monkeypatch.setattr(CL, "_land_runs", lambda *args: passes.append(args[-1]))
+    CL.land_runs_resumably(spark, pages, runs, bronze, root)
+    assert len(passes) <= 8
+    assert [run_id for ids in passes for run_id in ids] == list(range(500))
+
+
 def test_daily_load_is_idempotent_and_read_by_name(spark, sf001, root):
     names = ["game_pages", "load_runs", "bronze_games", "bronze_genres", "bronze_platforms", "silver_games"]
     tables = [read_table(spark, sf001, n) for n in names]
