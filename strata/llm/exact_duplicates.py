@@ -86,9 +86,10 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     smallest = keep == "smallest"
     order = F.col("doc_id").asc_nulls_last() if smallest else F.col("doc_id").desc_nulls_last()
     lowered = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(_lower, "doc_id long, text binary")
-    keys = [F.substring("text", 1, 32), F.xxhash64("text")]
-    sorted_texts = lowered.repartitionByRange(*keys, order).sortWithinPartitions(*keys, "text", order)
-    runs = stored(sorted_texts.mapInArrow(_runs, _RUNS))
+    # Columns, as a sort computes its expressions again for every comparison.
+    keyed = lowered.select("doc_id", "text", F.substring("text", 1, 32).alias("start"), F.xxhash64("text").alias("hash"))
+    sorted_texts = keyed.repartitionByRange("start", "hash", order).sortWithinPartitions("start", "hash", "text", order)
+    runs = stored(sorted_texts.select("doc_id", "text").mapInArrow(_runs, _RUNS))
     # At most two runs of each partition.
     joined = runs.where("at_border and leads").groupBy("text_sha256").agg((F.min if smallest else F.max)("keep_id").alias("all_keep"), F.sum("group_size").alias("all_size"), F.min("part").alias("first_part"))
     return runs.join(F.broadcast(joined), "text_sha256", "left").select(
