@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import kneser_ney
+from strata.llm import kneser_ney, quality_rules
 from strata.llm.chat_windows import format_conversations, read_conversations
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.kneser_ney import discounts, score_texts, train
@@ -129,6 +129,25 @@ def test_quality_rules_statistics(documents):
     assert found[7].kept
 
 
+def test_trusted_texts_are_counted_where_they_lie(spark, documents, monkeypatch):
+    """Only ids are joined, never texts, and the ratios are those of a plain count."""
+    rows = [(i * 7 - 100, prose(i, 30)) for i in range(60)]
+    docs = documents([*rows, rows[3], (None, "no id"), (5000, None)])
+    good = [rows[i][0] for i in (0, 3, 3, 17, 59)]
+    trusted = spark.createDataFrame([(i,) for i in [*good, None, -9999, 9999]], "doc_id long")
+    monkeypatch.setattr(type(docs), "join", lambda *args: pytest.fail("texts were joined"))
+    found = quality_rules.log_ratios(docs, trusted, 64)
+
+    def count(texts):
+        tokens = quality_rules.tokenise(pa.array(texts), quality_rules.WORDS_AND_SYMBOLS)
+        return np.bincount(quality_rules._buckets(tokens, 64)[0], minlength=64)
+
+    texts = [*rows, rows[3]]
+    raw, target = count([*(t for _, t in texts), "no id"]), count([t for i, t in texts if i in good])
+    corpus = (raw + 1) / (raw.sum() + 64)
+    np.testing.assert_allclose(found, np.log((target + 64 * corpus) / (target.sum() + 64)) - np.log(corpus))
+
+
 def test_classifier_learns_from_text_alone(documents):
     good = [(i, prose(i, 40)) for i in range(300)]
     bad = [(i, " | ".join(prose(i, 40).split())) for i in range(300, 600)]
