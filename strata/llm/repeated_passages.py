@@ -94,8 +94,14 @@ class Pieces(NamedTuple):
             yield Pieces(*(c[a:b] for c in self[:5]), self.text[offsets[a] : offsets[b]])
 
     def take(self, rows: np.ndarray, length: int) -> Pieces:
-        first, sizes = self.offsets(length)[rows], self.sizes[rows].astype(np.int64) + length - 1
-        return Pieces(*(c[rows] for c in self[:5]), self.text[_ranges(first, sizes)])
+        _, _, text = self.texts(length).take(pa.array(rows, pa.int64())).buffers()
+        size = int(self.sizes[rows].sum(dtype=np.int64)) + len(rows) * (length - 1)
+        return Pieces(*(c[rows] for c in self[:5]), np.frombuffer(text, np.uint8, size) if size else self.text[:0])
+
+    def texts(self, length: int) -> pa.LargeBinaryArray:
+        """The text of each piece. Arrow copies and compares them without an index per byte,
+        which would take eight times the text's memory."""
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.keys), [None, *map(pa.py_buffer, (self.offsets(length), self.text))])
 
 
 _TYPES = Pieces("<u4", "<i8", "<i8", "<u4", "u1", "u1")
@@ -156,14 +162,10 @@ def cut_pieces(batch: pa.RecordBatch, length: int, turn: int, turns: int) -> Ite
 def _settle(pieces: Pieces, length: int) -> tuple[Pieces, Pieces]:
     """Of equal pieces, those of the smallest document go on, by key, as second result. The
     others, the first result, are repeats as a whole and need no text any more."""
-    repeats = np.zeros(len(pieces.keys), bool)
-    offsets = pieces.offsets(length)
-    for size in np.unique(pieces.sizes):
-        rows, width = np.flatnonzero(pieces.sizes == size), int(size) + length - 1
-        text = pieces.text[(offsets[rows, None] + np.arange(width)).ravel()]
-        order, runs = sort_suffixes(text, np.arange(len(rows)) * width, width)
-        docs = pieces.docs[rows[order]]
-        repeats[rows[order]] = docs > np.repeat(np.minimum.reduceat(docs, runs), np.diff(np.r_[runs, len(docs)]))
+    same = pieces.texts(length).dictionary_encode().indices.to_numpy()
+    least = np.full(len(same), np.iinfo(np.int64).max)
+    np.minimum.at(least, same, pieces.docs)
+    repeats = pieces.docs > least[same]
     left = np.flatnonzero(~repeats)
     left = left[np.argsort(pieces.keys[left], kind="stable")]
     return Pieces(*(c[repeats] for c in pieces[:5]), pieces.text[:0]), pieces.take(left, length)

@@ -1,11 +1,12 @@
 """Repeated passages against a table of every string and its first document."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from strata.llm.repeated_passages import cut_repeated_passages, sort_suffixes
+from strata.llm.repeated_passages import Pieces, _settle, cut_repeated_passages, sort_suffixes
 
 
 def by_brute_force(rows, length):
@@ -58,3 +59,16 @@ def test_suffixes_are_in_order(length):
     suffixes = [data[at : at + length].tobytes() for at in order]
     assert suffixes == sorted(suffixes)
     assert runs.tolist() == [i for i, s in enumerate(suffixes) if not i or s != suffixes[i - 1]]
+
+
+def test_settling_pieces_takes_little_more_than_their_text():
+    n, length = 20_000, 50
+    text = np.random.default_rng(1).integers(97, 123, n * (length + 9), np.uint8)
+    text[-(length + 9) :] = text[: length + 9]
+    pieces = Pieces(np.arange(n, dtype="<u4"), np.arange(n), np.arange(n), np.zeros(n, "<u4"), np.full(n, 10, "u1"), text)
+    tracemalloc.start()
+    repeats, left = _settle(pieces, length)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert repeats.docs.tolist() == [n - 1] and left.text.tolist() == text[: -(length + 9)].tolist()
+    assert peak < 3 * len(text)
