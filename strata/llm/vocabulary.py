@@ -9,7 +9,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Between an ASCII letter or digit and ASCII punctuation no token spans both sides.
-_BORDER = re.compile(rb"(?<=[0-9A-Za-z])(?=[!-/:-@\[-`{-~])")
+#: The pattern begins with the rarer side, which is found faster.
+_BORDER = re.compile(rb"[!-/:-@\[-`{-~](?<=[0-9A-Za-z].)")
 #: The same after any letter.
 _LETTER_BORDER = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
 
@@ -37,34 +38,39 @@ class WordTokenizer:
         words = [self._words(text) for text in texts]
         missing = set(chain.from_iterable(words)) - self.ids.keys()
         if len(self.ids) + len(missing) > self.most_words:
-            self.ids = {}
-            missing = set(chain.from_iterable(words))
+            self.ids = {word: self.ids[word] for word in set(chain.from_iterable(words)) - missing}
         self._learn(missing)
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
     def _words(self, text: str) -> list[bytes]:
         raw = text.encode()
         # A special token's string holds punctuation and is case-sensitive: leave such texts as they are.
-        return raw.split() if b"<|" in raw else _BORDER.sub(b" ", raw.lower()).split()
+        return raw.split() if b"<|" in raw else _BORDER.sub(rb" \g<0>", raw.lower()).split()
 
     def _learn(self, words: set[bytes]) -> None:
         rest = iter(words)
-        while group := [w.decode() for w in islice(rest, 2048)]:
-            parts = {word: _LETTER_BORDER.sub(" ", word).split(" ") for word in group}
-            if any("<|" in word for word in group):
-                parts |= {word: [word] for word in group if "<|" in word}
-            new = {p for some in parts.values() for p in some if p.encode() not in self.ids}
-            letters = [p for p in new if p.isalpha()]
-            ids = self._one(" ".join(letters))
-            cuts = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(cuts) == len(letters):
-                self.ids.update((p.encode(), ids[a:b].tobytes()) for p, a, b in zip(letters, [0, *cuts], cuts))
-                new.difference_update(letters)
-            self.ids.update((p.encode(), self._one(p).tobytes()) for p in new)
-            self.ids.update((w.encode(), b"".join(self.ids[p.encode()] for p in some)) for w, some in parts.items())
+        while group := {w.decode(): w for w in islice(rest, 2048)}:
+            # Most words are letters only. They need no cutting and are encoded many at once.
+            self._learn_letters({text: word for text, word in group.items() if text.isalpha()})
+            parts = {text: _LETTER_BORDER.sub(" ", text).split(" ") for text, word in group.items() if word not in self.ids}
+            if any("<|" in text for text in parts):
+                parts |= {text: [text] for text in parts if "<|" in text}
+            new = {p: p.encode() for some in parts.values() for p in some}
+            self._learn_letters({p: word for p, word in new.items() if word not in self.ids and p.isalpha()})
+            self.ids.update((word, self._one(p).tobytes()) for p, word in new.items() if word not in self.ids)
+            self.ids.update((group[text], b"".join(self.ids[new[p]] for p in some)) for text, some in parts.items())
+
+    def _learn_letters(self, words: dict[str, bytes]) -> None:
+        """Encode words of letters as one text, unless its ids don't show where each ends."""
+        ids = self._one(" ".join(words))
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) == len(words):
+            ends, data = ends.tolist(), ids.tobytes()
+            self.ids.update(zip(words.values(), map(data.__getitem__, map(slice, [0, *ends], ends))))
 
     def _one(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # Without the places of tokens in the text, which take longer than the ids.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 _LOADED: dict[str, WordTokenizer] = {}

@@ -300,6 +300,18 @@ def test_cached_words_give_the_tokenizers_ids(word_tokenizer):
         assert words.encode([text])[0] == np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_words_of_letters_are_encoded_together_and_kept(word_tokenizer, monkeypatch):
+    words = WordTokenizer(word_tokenizer, most_words=40)
+    encoded, one = [], words._one
+    monkeypatch.setattr(words, "_one", lambda text: encoded.append(text) or one(text))
+    first = " ".join(f"é{c}ü" for c in "abcdefghijklmnopqrstuvwxyz")
+    words.encode([first])
+    assert len([text for text in encoded if text]) == 1
+    encoded.clear()
+    words.encode([first + " " + " ".join(f"{c}ß" for c in "abcdefghijklmnopqrstuvwxyz")])
+    assert not any("ü" in text for text in encoded)
+
+
 def test_empty_tables_give_no_rows(documents, word_tokenizer, tmp_path):
     none = documents([(1, "x")]).limit(0)
     for result in (exact_duplicates(none), similar_texts(none), pack_documents(none, word_tokenizer), mix_sources(none, {}), apply_quality_rules(none, none.select("doc_id")), score_quality(none, none.select("doc_id", F.lit(1).alias("quality"))), score_texts(none, F.lit(True)), find_personal_data(none), write_training_order(none, str(tmp_path / "none"), word_tokenizer)):
