@@ -42,8 +42,8 @@ def _widen(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _share(keys: np.ndarray, shares: int, salt: int = 0) -> np.ndarray:
-    return ((mix(keys + np.uint64(salt)) >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+def _share(keys: np.ndarray, shares: int) -> np.ndarray:
+    return ((mix(keys) >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
 
 
 def _joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -56,28 +56,49 @@ def _batch(schema: str, *row) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], kinds[t]) for v, t in zip(row, types)], list(names))
 
 
-def sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """The tokens of the texts (their words, then an end), the offsets of each text's first,
-    and per level, from 1 to ``order``: which tokens have the level's context, the key of that
-    context (the words before the token, one fewer than the level) and the word before it.
-    A text's start counts as a word; before it there is none."""
-    tokens = tokenise(texts)
-    first = tokens.first + np.arange(len(tokens.first))
-    starts = first[:-1] + np.arange(len(first) - 1)
-    line = np.full(first[-1] + len(starts), END)
-    line[starts] = START
-    inner = np.ones(len(line), bool)
-    inner[starts] = inner[starts + np.diff(first)] = False
-    line[inner] = tokens.hashes & WORD_BITS
-    at = np.delete(np.arange(len(line)), starts)
-    place = at - np.repeat(starts, np.diff(first))
-    levels, has, keys = [], np.arange(len(at)), np.zeros(len(at), np.uint64)
-    for level in range(1, order + 1):
-        before = np.where(place[has] >= level, line[at[has] - np.minimum(level, place[has])], NONE)
-        levels.append((has, keys, before))
-        more = before != NONE
-        has, keys = has[more], _joined(keys[more], before[more])
-    return line[at], first, levels
+class Line:
+    """The tokens of several texts (their words, then an end) in one line, a start before each
+    text. ``first`` has the offsets of each text's first token. A token's context on a level,
+    from 1 on, are the words before it, one fewer than the level. A text's start counts as a
+    word; before it there is none."""
+
+    def __init__(self, texts: pa.Array):
+        tokens = tokenise(texts)
+        self.first = tokens.first + np.arange(len(tokens.first))
+        sizes = np.diff(self.first) + 1
+        starts = self.first[:-1] + np.arange(len(sizes))
+        self.words = np.full(len(tokens.hashes) + 2 * len(sizes), END)
+        self.words[starts] = START
+        inner = np.ones(len(self.words), bool)
+        inner[starts] = inner[starts + sizes - 1] = False
+        self.words[inner] = tokens.hashes & WORD_BITS
+        self.place = np.arange(len(self.words)) - np.repeat(starts, sizes)
+
+    def turns(self, level: int, rounds: int) -> np.ndarray:
+        """The round that counts each token: on the first level by the token, then by its context.
+        All tokens are gone over for this in every round, so it costs less than the keys."""
+        spread = self.words
+        if level > 1:
+            spread = np.zeros(len(self.words), np.uint64)
+            for k in range(1, level):
+                spread[k:] = spread[k:] * _FACTOR + self.words[:-k]
+        return (spread * _FACTOR >> np.uint64(32)) * np.uint64(rounds) >> np.uint64(32)
+
+    def having(self, level: int) -> np.ndarray:
+        """Which tokens have the level's context."""
+        return self.place >= max(1, level - 1)
+
+    def contexts(self, level: int, at: np.ndarray) -> np.ndarray:
+        """The keys of the tokens' contexts."""
+        keys = np.zeros(len(at), np.uint64)
+        for k in range(1, level):
+            keys = _joined(keys, self.words[at - k])
+        return keys
+
+    def before(self, level: int, at: np.ndarray) -> np.ndarray:
+        """The word before each token's context."""
+        place = self.place[at]
+        return np.where(place >= level, self.words[at - np.minimum(level, place)], NONE)
 
 
 def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -88,6 +109,16 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return (order[at], *(np.add.reduceat(v[order], at) if len(at) else v for v in values))
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands, in order, and which of them each key is."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][: len(order)]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -117,12 +148,11 @@ def _count(order: int, shards: int, rounds: int, turn: int) -> Callable[[Iterato
         sizes = dict.fromkeys(held, 0)
         for batch in batches:
             for part in slices(batch):
-                tokens, _, levels = sequences(part["text"], order)
-                for level, (has, contexts, before) in enumerate(levels, 1):
-                    words = tokens[has]
-                    own = _share(words if level == 1 else contexts, rounds, 1) == turn
-                    before = before[own] if level < order else np.zeros(own.sum(), np.uint64)
-                    held[level].append((contexts[own], words[own], before, np.ones(len(before), np.uint64)))
+                line = Line(part["text"])
+                for level in held:
+                    at = np.flatnonzero((line.turns(level, rounds) == turn) & line.having(level))
+                    before = line.before(level, at) if level < order else np.zeros(len(at), np.uint64)
+                    held[level].append((line.contexts(level, at), line.words[at], before, np.ones(len(at), np.uint64)))
                     sizes[level] += len(before)
                     if sizes[level] > _FLUSH:
                         yield from flush(level, held[level])
@@ -269,9 +299,11 @@ class Model:
     tokens: int
     words: int
 
-    def _find(self, name: str, level: int, homes: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
-        """Counts of the keys, 0 where a key is absent; ``homes`` say in which round each was counted."""
-        part = _share(homes, self.rounds, 1) * self.shards + _share(keys, self.shards)
+    def _find(self, name: str, level: int, turns: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        """Counts of the keys, 0 where a key is absent; ``turns`` say in which round each was counted."""
+        part = turns.astype(np.int64) * self.shards + _share(keys, self.shards)
+        # Numbers of 16 bits are sorted much faster.
+        part = part.astype(np.min_scalar_type(self.rounds * self.shards))
         out = np.zeros((len(keys), width), np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(self.rounds * self.shards + 1))
@@ -285,23 +317,27 @@ class Model:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and the log10 probabilities by the smoothed word
         frequencies and by the model."""
-        tokens, first, levels = sequences(texts, len(self.taken))
-        words, word_at = np.unique(tokens, return_inverse=True)
-        kept, counts = self._find("total", 1, words, _joined(np.zeros(len(words), np.uint64), words), 2).T
+        line = Line(texts)
+        tokens = np.flatnonzero(line.having(1))
+        at, word_at = _distinct(line.words[tokens])
+        words = line.words[tokens[at]]
+        kept, counts = self._find("total", 1, line.turns(1, self.rounds)[tokens[at]], _joined(np.zeros(len(words), np.uint64), words), 2).T
         plain = np.log10((counts + 1) / (self.tokens + self.words + 1))
         chance = (np.maximum(kept - self.taken[0][np.minimum(kept, 3)], 0) / max(self.total, 1) + self.unseen / (self.words + 1))[word_at]
-        for level, (has, contexts, _) in enumerate(levels[1:], 2):
-            taken = self.taken[level - 1]
-            distinct, at = np.unique(contexts, return_inverse=True)
-            total, *kinds = self._find("total", level, distinct, distinct, 4).T
+        for level, taken in enumerate(self.taken[1:], 2):
+            has = np.flatnonzero(line.having(level)[tokens])
+            own = tokens[has]
+            contexts, turns = line.contexts(level, own), line.turns(level, self.rounds)[own]
+            distinct, at = _distinct(contexts)
+            total, *kinds = self._find("total", level, turns[distinct], contexts[distinct], 4).T
             left = np.where(total > 0, sum(d * k for d, k in zip(taken[1:], kinds)) / np.maximum(total, 1), 1.0)
             known = np.flatnonzero(total[at] > 0)
             kept = np.zeros(len(has), np.int64)
-            kept[known] = self._find("count", level, contexts[known], _joined(contexts[known], tokens[has[known]]), 1)[:, 0]
-            own = np.maximum(kept - taken[np.minimum(kept, 3)], 0) / np.maximum(total, 1)[at]
-            chance[has] = own + left[at] * chance[has]
-        add = lambda values: np.add.reduceat(values, first[:-1])
-        return np.diff(first), add((counts > 0)[word_at].astype(np.int64)), add(plain[word_at]), add(np.log10(chance))
+            kept[known] = self._find("count", level, turns[known], _joined(contexts[known], line.words[own[known]]), 1)[:, 0]
+            higher = np.maximum(kept - taken[np.minimum(kept, 3)], 0) / np.maximum(total, 1)[at]
+            chance[has] = higher + left[at] * chance[has]
+        add = lambda values: np.add.reduceat(values, line.first[:-1])
+        return np.diff(line.first), add((counts > 0)[word_at].astype(np.int64)), add(plain[word_at]), add(np.log10(chance))
 
 
 @lru_cache(maxsize=4096)

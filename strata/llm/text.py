@@ -26,7 +26,8 @@ LOWER[65:91] += 32
 AS_IS = np.arange(256, dtype=np.uint8)
 
 SLICE_BYTES = 1 << 21
-_BLOCK = 1 << 19
+#: Bytes hashed at once: their running sums fit a core's cache.
+_BLOCK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -86,12 +87,17 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         start = stop
 
 
+def _translated(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]``, in half the time."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+
+
 def tokenise(texts: pa.Array, classes: np.ndarray = WORDS, fold: np.ndarray = LOWER) -> Tokens:
     offsets, data = buffers(texts)
     n = len(data)
-    data = fold[data]
+    data = _translated(data, fold)
     kind = np.zeros(n + 2, np.uint8)
-    kind[1:-1] = classes[data]
+    kind[1:-1] = _translated(data, classes)
     edge = kind[1:] != kind[:-1]
     edge[offsets] = True
     starts = np.flatnonzero(edge & (kind[1:] != 0))

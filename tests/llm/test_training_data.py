@@ -234,6 +234,15 @@ def test_frequent_word_is_shared_out_and_merged(monkeypatch):
     assert max(held) <= 250
 
 
+def test_a_round_builds_the_contexts_of_its_own_share(monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"text": [prose(1, 5000)]})
+    built, contexts = [], kneser_ney.Line.contexts
+    monkeypatch.setattr(kneser_ney.Line, "contexts", lambda line, level, at: built.append((level, len(at))) or contexts(line, level, at))
+    for turn in range(8):
+        assert list(kneser_ney._count(3, 1, 8, turn)(iter([texts])))
+    assert [sum(n for level, n in built if level == wanted) for wanted in (1, 2, 3)] == [5001, 5001, 5000]
+
+
 def test_personal_data(documents):
     # Invented addresses and numbers.
     text = "Mail jo.x@mail.example.com, call +1 (555) 555-0100 or see 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111."
