@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import collect_vector, map_shared, scratch_folder, text_or_empty, write_shared
+from strata.llm.shared import among, collect_vector, sorted_ids, text_or_empty
 from strata.llm.text import AS_IS, WORDS, WORDS_AND_SYMBOLS, Tokens, mix, ngrams, slices, tokenise
 
 LINES = np.ones(256, np.uint8)
@@ -72,44 +72,12 @@ def _buckets(tokens: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate([tokens.hashes, pairs]) % np.uint64(buckets)).astype(np.int64), rows
 
 
-def _sorted_ids(docs: DataFrame) -> list[tuple[int, int, str]]:
-    """Write the distinct ids to shared files, each a sorted range of them. Returns the
-    least id, the largest id and the file of each range."""
-    folder = scratch_folder(docs.sparkSession)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = np.concatenate([np.empty(0, "<i8"), *(batch["doc_id"].to_numpy() for batch in batches)]).astype("<i8")
-        if len(ids):
-            path = f"{folder}/ids-{ids[0]}"
-            write_shared(path, iter([ids.tobytes()]))
-            yield pa.RecordBatch.from_pydict({"least": [int(ids[0])], "largest": [int(ids[-1])], "path": [path]})
-
-    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    ranges = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, "least long, largest long, path string")
-    return sorted(tuple(r) for r in ranges.collect())
-
-
-def _among(ids: pa.Array, ranges: list[tuple[int, int, str]], files: dict[str, np.ndarray]) -> np.ndarray:
-    """Which ids lie in the ranges' files. ``files`` keeps those mapped so far."""
-    found = ids.is_valid().to_numpy(zero_copy_only=False)
-    values = ids.fill_null(0).to_numpy()
-    at = np.searchsorted(np.array([r[0] for r in ranges], np.int64), values, "right") - 1
-    found &= at >= 0
-    for k in np.unique(at[found]):
-        path, rows = ranges[k][2], np.flatnonzero(found & (at == k))
-        if path not in files:
-            files[path] = map_shared(path, "<i8")
-        place = np.minimum(np.searchsorted(files[path], values[rows]), len(files[path]) - 1)
-        found[rows] = files[path][place] == values[rows]
-    return found
-
-
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
     """Each bucket's log-likelihood ratio between trusted documents and all documents.
 
     Both are counted in one reading of the texts, which stay where they are: only the
     trusted ids are sorted and shared."""
-    ranges = _sorted_ids(trusted)
+    ranges = sorted_ids(trusted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, files = np.zeros((2, buckets)), {}
@@ -117,7 +85,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> np.ndarray:
             for part in slices(batch):
                 at, rows = _buckets(tokenise(part["text"], WORDS_AND_SYMBOLS), buckets)
                 sums[0] += np.bincount(at, minlength=buckets)
-                sums[1] += np.bincount(at[_among(part["doc_id"], ranges, files)[rows]], minlength=buckets)
+                sums[1] += np.bincount(at[among(part["doc_id"], ranges, files)[rows]], minlength=buckets)
         chunks = np.array_split(sums.ravel(), 32)
         yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(32), pa.int32()), "values": [c.tobytes() for c in chunks]})
 

@@ -1,5 +1,5 @@
 """Helpers the operators share: scratch tables, files that every executor sees,
-and sums of vectors."""
+rows picked by such files, and sums of vectors."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,6 +75,51 @@ def map_shared(uri: str, dtype: np.dtype | str) -> np.ndarray:
         return np.memmap(copy, dtype, "r")
 
 
+def sorted_ids(docs: DataFrame) -> list[tuple[int, int, str]]:
+    """Write the distinct ids to shared files, each a sorted range of them. Returns the
+    least id, the largest id and the file of each range."""
+    folder = scratch_folder(docs.sparkSession)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = np.concatenate([np.empty(0, "<i8"), *(batch["doc_id"].to_numpy() for batch in batches)]).astype("<i8")
+        if len(ids):
+            path = f"{folder}/ids-{ids[0]}"
+            write_shared(path, iter([ids.tobytes()]))
+            yield pa.RecordBatch.from_pydict({"least": [int(ids[0])], "largest": [int(ids[-1])], "path": [path]})
+
+    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
+    ranges = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, "least long, largest long, path string")
+    return sorted(tuple(r) for r in ranges.collect())
+
+
+def among(ids: pa.Array, ranges: list[tuple[int, int, str]], files: dict[str, np.ndarray]) -> np.ndarray:
+    """Which ids lie in the ranges' files. ``files`` keeps those mapped so far."""
+    found = ids.is_valid().to_numpy(zero_copy_only=False)
+    values = ids.fill_null(0).to_numpy()
+    at = np.searchsorted(np.array([r[0] for r in ranges], np.int64), values, "right") - 1
+    found &= at >= 0
+    for k in np.unique(at[found]):
+        path, rows = ranges[k][2], np.flatnonzero(found & (at == k))
+        if path not in files:
+            files[path] = map_shared(path, "<i8")
+        place = np.minimum(np.searchsorted(files[path], values[rows]), len(files[path]) - 1)
+        found[rows] = files[path][place] == values[rows]
+    return found
+
+
+def rows_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id ``wanted`` has as well. They are picked where they
+    lie: only the wanted ids are sorted and shared, so other texts are never shuffled."""
+    ranges = sorted_ids(wanted)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files: dict[str, np.ndarray] = {}
+        for batch in batches:
+            yield batch.filter(pa.array(among(batch["doc_id"], ranges, files)))
+
+    return docs.mapInArrow(pick, docs.schema)
+
+
 def sum_vectors(parts: DataFrame, dtype: str = "<f8") -> DataFrame:
     """Add up vectors given as (chunk INT, values BINARY), one sum per chunk.
 

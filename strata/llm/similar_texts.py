@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.shared import stored, text_or_empty
+from strata.llm.shared import rows_among, stored, text_or_empty
 from strata.llm.text import mix, ngrams, slices, tokenise
 
 
@@ -216,6 +216,7 @@ def _links(clusters: DataFrame, known: DataFrame, docs: DataFrame, link: Callabl
     all blocks: any further link between components has such a set at one end."""
     members = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
     members = stored(members.select(F.col("node").alias("set_id"), F.col("label").alias("cell")).join(known.select("set_id", "doc_id", "n_shingles"), "set_id"))
+    docs = rows_among(docs, members)
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
     members = members.join(blocks, "cell").withColumn("j", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     centre = members.where("set_id = cell").withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import kneser_ney, quality_rules
+from strata.llm import similar_texts as similar
 from strata.llm.chat_windows import format_conversations, read_conversations
 from strata.llm.exact_duplicates import exact_duplicates
 from strata.llm.kneser_ney import discounts, score_texts, train
@@ -20,6 +21,7 @@ from strata.llm.packing import pack_documents, pack_histogram
 from strata.llm.personal_data import find_personal_data
 from strata.llm.quality_classifier import score_quality
 from strata.llm.quality_rules import apply_quality_rules
+from strata.llm.shared import rows_among
 from strata.llm.similar_texts import similar_texts
 from strata.llm.token_shards import permute, read_from, write_training_order
 from strata.llm.vocabulary import WordTokenizer
@@ -77,6 +79,23 @@ def test_similar_texts_match_all_pairs(documents):
         assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_only_texts_of_clusters_are_moved(documents, monkeypatch):
+    """Texts that resemble no other never reach a join."""
+    rows = [*((i, prose(i, 80)) for i in range(40)), (100, prose(3, 80) + " end"), (None, prose(5, 80))]
+    picked = []
+    monkeypatch.setattr(similar, "rows_among", lambda docs, wanted: picked.append(rows_among(docs, wanted)) or picked[-1])
+    found = {r.doc_id: r.component_id for r in similar_texts(documents(rows)).collect()}
+    assert found[100] == 3 and sorted(r.doc_id for r in picked[0].collect()) == [3, 100]
+
+
+def test_rows_are_picked_where_they_lie(spark, documents, monkeypatch):
+    docs = documents([(1, "a"), (1, "b"), (-5, None), (None, "c"), (9, "d")])
+    wanted = spark.createDataFrame([(1,), (1,), (-5,), (None,), (7,)], "doc_id long")
+    monkeypatch.setattr(type(docs), "join", lambda *args: pytest.fail("rows were joined"))
+    assert sorted(((r.doc_id, r.text) for r in rows_among(docs, wanted).collect()), key=str) == [(-5, None), (1, "a"), (1, "b")]
+    assert rows_among(docs, wanted.where("false")).count() == 0
+
+
 def test_packing_places_every_token_once(documents, word_tokenizer):
     found = pack_documents(documents(ODD), word_tokenizer, size=64).collect()
     tokens = WordTokenizer(word_tokenizer).tokenizer
