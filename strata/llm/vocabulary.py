@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Between an ASCII letter or digit and ASCII punctuation no token spans both sides.
@@ -35,17 +37,22 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [self._words(text) for text in texts]
-        missing = set(chain.from_iterable(words)) - self.ids.keys()
+        split = pc.ascii_split_whitespace(pa.array([self._spaced(text) for text in texts], pa.large_string()))
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+        missing = set(distinct) - self.ids.keys()
         if len(self.ids) + len(missing) > self.most_words:
-            self.ids = {word: self.ids[word] for word in set(chain.from_iterable(words)) - missing}
+            self.ids = {word: self.ids[word] for word in set(distinct) - missing}
         self._learn(missing)
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        ids = pa.array([self.ids[word] for word in distinct], pa.large_binary()).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
-    def _words(self, text: str) -> list[bytes]:
+    def _spaced(self, text: str) -> bytes:
         raw = text.encode()
         # A special token's string holds punctuation and is case-sensitive: leave such texts as they are.
-        return raw.split() if b"<|" in raw else _BORDER.sub(rb" \g<0>", raw.lower()).split()
+        return raw if b"<|" in raw else _BORDER.sub(rb" \g<0>", raw.lower())
 
     def _learn(self, words: set[bytes]) -> None:
         rest = iter(words)
