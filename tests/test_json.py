@@ -55,6 +55,19 @@ def test_bridge_skips_bad_platform_ids(spark):
     assert pairs == [(13, 1)]
 
 
+def test_typed_games_hold_platform_ids_without_their_elements(spark):
+    typed = {r["bronze_id"]: r["platform_ids"] for r in C.parse_game_rows(_bronze(spark)).select("bronze_id", "platform_ids").collect()}
+    assert typed[8] == [1, None, None, 1] and typed[1] is None
+
+
+def test_fields_of_other_types_do_not_blank_the_rest(spark):
+    # Made-up record whose values have types that its fields don't expect.
+    text = '{"id": 5, "name": 7, "rating": "x", "ratings_count": 99999999999, "released": 5, "platforms": [3, {"platform": 4}, {"platform": {"id": 6}}]}'
+    row = C.parse_game_rows(spark.createDataFrame([(1, 5, text, datetime(2026, 1, 1))], _bronze(spark).schema)).first()
+    assert (row["reason"], row["api_id"], row["name"], row["platform_ids"]) == (None, 5, "7", [None, None, 6])
+    assert row["rating"] is row["ratings_count"] is row["released"] is None
+
+
 def test_constraint_report_counts(spark):
     got = {(r["check_name"], r["column_name"]): r["violations"] for r in C.silver_constraint_report(_bronze(spark)).collect()}
     # null api_id: text id, absent id, malformed x2, float id, null id; null name: explicit null + malformed x2
