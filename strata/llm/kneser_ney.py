@@ -214,12 +214,12 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bucket = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
     wanted = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
     low, stop = ends[bucket].astype(np.int64), ends[bucket + 1].astype(np.int64)
-    high = stop.copy()
-    while (low < high).any():
-        middle = (low + high) >> 1
-        less = (low < high) & (rest[np.minimum(middle, n - 1)] < wanted)
-        high = np.where(less | (low >= high), high, middle)
-        low = np.where(less, middle + 1, low)
+    # Step over the smaller keys of each bucket, in halving steps from its largest size on.
+    step = 1 << int((stop - low).max(initial=0)).bit_length() >> 1
+    while step:
+        to = low + step
+        low += ((to <= stop) & (rest.take(to - 1, mode="clip") < wanted)) * np.int64(step)
+        step >>= 1
     found = np.flatnonzero(low < stop)
     found = found[rest[low[found]] == wanted[found]]
     out = np.zeros((len(keys), width), np.int64)
@@ -333,7 +333,10 @@ class Model:
             left = np.where(total > 0, sum(d * k for d, k in zip(taken[1:], kinds)) / np.maximum(total, 1), 1.0)
             known = np.flatnonzero(total[at] > 0)
             kept = np.zeros(len(has), np.int64)
-            kept[known] = self._find("count", level, turns[known], _joined(contexts[known], line.words[own[known]]), 1)[:, 0]
+            # Distinct keys in ascending order: repeats cost nothing, and tables are read from front to back.
+            whole = _joined(contexts[known], line.words[own[known]])
+            distinct, again = _distinct(whole)
+            kept[known] = self._find("count", level, turns[known[distinct]], whole[distinct], 1)[again, 0]
             higher = np.maximum(kept - taken[np.minimum(kept, 3)], 0) / np.maximum(total, 1)[at]
             chance[has] = higher + left[at] * chance[has]
         add = lambda values: np.add.reduceat(values, line.first[:-1])
@@ -343,7 +346,8 @@ class Model:
 @lru_cache(maxsize=4096)
 def _mapped(uri: str) -> np.ndarray:
     try:
-        return map_shared(uri, np.uint8)
+        # As a plain array: each cut of a memory map as such takes many times longer.
+        return map_shared(uri, np.uint8).view(np.ndarray)
     except FileNotFoundError:  # nothing of this shard was seen
         return np.empty(0, np.uint8)
 
@@ -387,7 +391,7 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 3) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=1 << 20):  # the fastest of the sizes tried
                 tokens, known, plain, own = model.score(part["text"])
                 columns = [part["doc_id"], part["held_out"], pa.array(tokens), pa.array(known), pa.array(np.full(len(tokens), model.tokens)), pa.array(plain), pa.array(own)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

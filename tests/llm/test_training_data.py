@@ -262,6 +262,26 @@ def test_a_round_builds_the_contexts_of_its_own_share(monkeypatch):
     assert [sum(n for level, n in built if level == wanted) for wanted in (1, 2, 3)] == [5001, 5001, 5000]
 
 
+def test_a_repeated_sequence_is_looked_up_once(documents, monkeypatch):
+    model = train(documents([(1, "a b c a b d")]))
+    asked, look_up = [], kneser_ney.look_up
+    monkeypatch.setattr(kneser_ney, "look_up", lambda table, keys: asked.extend(keys.tolist()) or look_up(table, keys))
+    one = model.score(pa.array(["a b c"]))
+    once, asked[:] = len(asked), []
+    many = model.score(pa.array(["a b c"] * 500))
+    assert len(asked) == once and many[3] == pytest.approx(np.repeat(one[3], 500))
+
+
+def test_tables_find_every_key_and_no_other():
+    for n in (0, 1, 2, 7, 8, 1000):
+        keys = np.unique(np.random.default_rng(n).integers(0, 1 << 64, n, np.uint64))
+        counts = np.arange(1, len(keys) + 1)[:, None]
+        table = np.frombuffer(b"".join(kneser_ney.pack_table(keys, counts)), np.uint8)
+        near = keys ^ np.uint64(1 << 40)
+        assert kneser_ney.look_up(table, keys).tolist() == counts.tolist()
+        assert not kneser_ney.look_up(table, near[~np.isin(near, keys)]).any()
+
+
 def test_personal_data(documents):
     # Invented addresses and numbers.
     text = "Mail jo.x@mail.example.com, call +1 (555) 555-0100 or see 10.0.0.1 and 999.1.1.1; card 4111 1111 1111 1111."
