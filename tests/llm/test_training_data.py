@@ -262,6 +262,17 @@ def test_a_round_builds_the_contexts_of_its_own_share(monkeypatch):
     assert [sum(n for level, n in built if level == wanted) for wanted in (1, 2, 3)] == [5001, 5001, 5000]
 
 
+def test_sequences_are_passed_on_once_and_merged_in_parts(tmp_path, monkeypatch):
+    """Memory holds a part of a shard, and one row per sequence for all its lengths."""
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(20_000))]})
+    assert sum(len(r["words"]) // 6 for b in kneser_ney._count(3, 1, 1, 0)(iter([texts])) for r in b.to_pylist()) == 20_001
+    rows = list(kneser_ney._count(3, 1, 1, 0, parts=4)(iter([texts])))
+    held, merged = [], kneser_ney._merged
+    monkeypatch.setattr(kneser_ney, "_merged", lambda parts: held.append(sum(len(p[0]) for p in parts)) or merged(parts))
+    assert list(kneser_ney._write_counts(str(tmp_path), 3, 1, 0)(iter(rows)))
+    assert sum(held) == 20_001 and max(held) < 6_000
+
+
 def test_a_repeated_sequence_is_looked_up_once(documents, monkeypatch):
     model = train(documents([(1, "a b c a b d")]))
     asked, look_up = [], kneser_ney.look_up
